@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.functions import timefmt
-from candlewatch.operators import detectors, features, listings, patterns, ranking, scores, summaries
-from candlewatch.schema import SERIES_KEYS
-from candlewatch.session import use_utc
+from candlewatch.operators import detectors, features, listings, patterns, quality, ranking, scores, summaries
+from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
+from candlewatch.session import new_run_dir, use_utc
 from candlewatch.sources import bars as bars_mod
-from candlewatch.sources.tables import read_candles
+from candlewatch.sources import csv_datasets, csv_lines, upsert
+from candlewatch.sources.tables import read_candles, read_table
+from candlewatch.streaming import causal_stream
 
 KEYS = list(SERIES_KEYS)
 
@@ -299,3 +301,159 @@ def method_ranking(spark, tables_dir):
 
 def overall_ranking(spark, tables_dir):
     return ranking.overall_ranking(ranking.method_totals(_features(spark, tables_dir)))
+
+
+def anomaly_ranking_run(spark, tables_dir):
+    """Full ranking run: persist the feature table, write per-series method counts and
+    per-method rankings, and rank every series of the candle table by its total.
+
+    Series with 30 or fewer feature rows (or none) are ranked with zero counts and
+    status ``too_short`` while the others go on.
+    """
+    run = new_run_dir(spark, "anomaly_ranking_run")
+    bars = _bars(spark, tables_dir)
+    feats = features.prepared_features(bars)
+    feats.write.parquet(f"{run}/features")
+    stored = spark.read.parquet(f"{run}/features")
+    ranking.method_totals(stored).write.parquet(f"{run}/method_totals")
+    totals = spark.read.parquet(f"{run}/method_totals")
+    ranking.to_long(totals).write.parquet(f"{run}/method_counts")
+    ranking.method_ranking(totals).write.parquet(f"{run}/method_ranking")
+    series = bars.select(*KEYS).distinct()
+    return ranking.ranking_with_status(series, totals)
+
+
+def trading_pattern_report(spark, tables_dir):
+    """Per-series pattern profile; also writes the hourly profile and the volatility clusters."""
+    run = new_run_dir(spark, "trading_pattern_report")
+    feats = _features(spark, tables_dir)
+    feats.write.parquet(f"{run}/features")
+    stored = spark.read.parquet(f"{run}/features")
+    patterns.hourly_profile(stored).write.parquet(f"{run}/hourly_profile")
+    patterns.volatility_clusters(stored).write.parquet(f"{run}/volatility_clusters")
+    return patterns.trading_pattern_profile(stored)
+
+
+# --- data quality and the current-bar table ------------------------------------------------------
+
+
+def bar_quality_audit(spark, tables_dir):
+    """Per-series counts of repeats, revisions, late rows, bad bars and time gaps."""
+    use_utc(spark)
+    return quality.bar_quality_audit(read_candles(spark, tables_dir))
+
+
+def candle_upsert(spark, tables_dir, batches: int = 4):
+    """Merge the delivered candles into a current-bar table in ``batches`` arrival-ordered slices.
+
+    Each slice is merged into the snapshot written by the previous one, so the
+    final snapshot shows the incremental path; the result is that snapshot.
+    """
+    use_utc(spark)
+    candles = read_candles(spark, tables_dir)
+    run = new_run_dir(spark, "candle_upsert")
+    lo, hi = candles.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    lo, hi = lo or 0, hi or 0
+    micros = F.unix_micros(F.col("received_at"))
+    slice_no = F.least(F.lit(batches - 1), F.floor((micros - F.lit(lo)) * F.lit(batches) / F.lit(hi - lo + 1)).cast("int"))
+    sliced = candles.withColumn("_slice", slice_no)
+    previous = None
+    for i in range(batches):
+        out = f"{run}/snapshot-{i}"
+        upsert.upsert_snapshot(spark, previous, sliced.filter(F.col("_slice") == i).drop("_slice"), out)
+        previous = out
+    return spark.read.parquet(previous).select(*upsert.MERGED_COLUMNS)
+
+
+# --- CSV datasets --------------------------------------------------------------------------------
+
+
+def csv_candle_sink(spark, tables_dir):
+    """Write current bars as a CSV dataset (header, one folder per symbol) and read it back."""
+    out = new_run_dir(spark, "csv_candle_sink")
+    bars = _bars(spark, tables_dir)
+    cols = [*KEYS, "timestamp", *BAR_VALUES]
+    csv_datasets.write_bars_csv(bars.select(*cols), out)
+    return csv_datasets.read_bars_csv(spark, out, cols)
+
+
+def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
+    """Write current bars with their local wall-clock column as CSV (one folder per symbol) and read it back."""
+    out = new_run_dir(spark, "local_time_export")
+    bars = csv_datasets.local_datetime_backfill(_bars(spark, tables_dir), zone)
+    cols = [*KEYS, "timestamp", timefmt.LOCAL_DATETIME_COLUMN, *BAR_VALUES]
+    csv_datasets.write_bars_csv(bars.select(*cols), out)
+    return csv_datasets.read_bars_csv(spark, out, cols)
+
+
+def local_datetime_backfill(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
+    """Delivered candles with the local wall-clock column right after ``timestamp`` (added once)."""
+    use_utc(spark)
+    return csv_datasets.local_datetime_backfill(read_candles(spark, tables_dir), zone)
+
+
+# --- raw CSV exports ------------------------------------------------------------------------------
+
+
+def _csv_tables(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "candle_files"), read_table(spark, tables_dir, "csv_lines")
+
+
+def csv_candle_scan(spark, tables_dir, path: str | None = None):
+    """Typed rows of one export (by default the first registered path that has lines)."""
+    files, lines = _csv_tables(spark, tables_dir)
+    if path is None:
+        first = files.join(lines.select("path").distinct(), "path", "left_semi").agg(F.min("path")).first()
+        path = first[0] if first else ""
+    return csv_lines.csv_candle_scan(lines, path)
+
+
+def symbol_file_scan(spark, tables_dir):
+    """All registered exports in one scan, labelled with venue and symbol."""
+    files, lines = _csv_tables(spark, tables_dir)
+    return csv_lines.symbol_file_scan(files, lines)
+
+
+def file_ingest_status(spark, tables_dir):
+    """One status row per registered export: missing, malformed, too_short or ok."""
+    files, lines = _csv_tables(spark, tables_dir)
+    return csv_lines.file_status(files, lines)
+
+
+def csv_candle_ingest(spark, tables_dir):
+    """Ingest usable exports into a candle table partitioned by symbol, with a status report beside it."""
+    files, lines = _csv_tables(spark, tables_dir)
+    run = new_run_dir(spark, "csv_candle_ingest")
+    rows = csv_lines.csv_candle_rows(files, lines).select(*KEYS, "timestamp", *BAR_VALUES)
+    rows.write.partitionBy("symbol").parquet(f"{run}/candles")
+    csv_lines.file_status(files, lines).write.parquet(f"{run}/file_status")
+    return spark.read.parquet(f"{run}/candles").select(*KEYS, "timestamp", *BAR_VALUES)
+
+
+def symbol_status_counts(spark, tables_dir):
+    """Per registered export and method: status and anomaly count (zeros unless the file is ok)."""
+    files, lines = _csv_tables(spark, tables_dir)
+    status = csv_lines.file_status(files, lines)
+    rows = csv_lines.csv_candle_rows(files, lines)
+    totals = ranking.method_totals(csv_lines.file_features(rows), keys=csv_lines.FILE_KEY)
+    joined = status.join(totals.drop("feature_rows"), "path", "left")
+    ok = F.col("status") == "ok"
+    counts = joined.select(
+        "path", "venue", "symbol", "status",
+        *[F.when(ok, F.coalesce(F.col(m), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(m) for m in METHODS],
+    )
+    return ranking.to_long(counts, keys=("path", "venue", "symbol", "status"))
+
+
+# --- streaming -------------------------------------------------------------------------------------
+
+
+def stream_causal_scores(spark, tables_dir, max_files_per_trigger: int = 1):
+    """Score the candle table as a stream with per-series state and return the appended sink rows."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_causal_scores")
+    # A glob that matches exactly the candle table, so a single-file table can be a stream source.
+    source = f"{tables_dir.rstrip('/')}/[c]andles.parquet"
+    causal_stream.run_causal_stream(spark, source, f"{run}/sink", f"{run}/checkpoint", max_files_per_trigger=max_files_per_trigger)
+    return causal_stream.read_scored(spark, f"{run}/sink")

@@ -69,7 +69,7 @@ def headers(csv_lines: DataFrame) -> DataFrame:
     head = head.dropDuplicates(["path"])
     counts = csv_lines.groupBy("path").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
     per_file = counts.join(head, "path", "left")
-    pos = {c: F.coalesce(F.array_position(F.col("_header"), c), F.lit(0)) for c in REQUIRED_COLUMNS}
+    pos = {c: F.coalesce(F.array_position(F.col("_header"), c), F.lit(0)).cast("int") for c in REQUIRED_COLUMNS}
     has_all = F.lit(True)
     for c in REQUIRED_COLUMNS:
         has_all = has_all & (pos[c] > 0)
