@@ -21,10 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -191,6 +193,8 @@ def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK) ->
     """Streaming DataFrame of ``venue, symbol, timestamp, realtime_anomaly_score, realtime_anomaly_flag``."""
     if lookback < 2:
         raise ValueError("lookback must be at least 2 so that a sample deviation exists")
+    # Ship this module's state machine with the task, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cols = candles.select("venue", "symbol", "timestamp", "open", "high", "low", "close", "volume", "received_at")
     return cols.groupBy("venue", "symbol").applyInPandasWithState(
         _score_group(lookback), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -227,4 +231,4 @@ def run_causal_stream(spark: SparkSession, source: str, sink_dir: str, checkpoin
 
 def read_scored(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The scored rows appended so far."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir).select(*[f.name for f in OUTPUT_SCHEMA.fields]).withColumn("timestamp", F.col("timestamp"))
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir).select(*[f.name for f in OUTPUT_SCHEMA.fields])

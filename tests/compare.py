@@ -58,11 +58,11 @@ def _close(a, b, rel=1e-6, abs_tol=1e-9):
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, max_report: int = 5) -> None:
+def assert_same(spark_df, expected: pd.DataFrame, max_report: int = 5, abs_tol: float = 1e-9) -> None:
     """The Spark result and ``expected`` hold the same rows (floats to a relative 1e-6; null and NaN alike)."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     g, e = _rows(got, got.columns), _rows(expected, expected.columns)
-    bad = [(x, y) for x, y in zip(g, e) if not all(_close(a, b) for a, b in zip(x, y))]
+    bad = [(x, y) for x, y in zip(g, e) if not all(_close(a, b, abs_tol=abs_tol) for a, b in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
