@@ -18,7 +18,7 @@ from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, use_utc
 from candlewatch.sources import bars as bars_mod
 from candlewatch.sources import csv_datasets, csv_lines, upsert
-from candlewatch.sources.tables import read_candles, read_table
+from candlewatch.sources.tables import clustered_for_write, read_candles, read_table
 from candlewatch.streaming import causal_stream
 
 KEYS = list(SERIES_KEYS)
@@ -343,7 +343,7 @@ def bar_quality_audit(spark, tables_dir):
     return quality.bar_quality_audit(read_candles(spark, tables_dir))
 
 
-def candle_upsert(spark, tables_dir, batches: int = 4):
+def candle_upsert(spark, tables_dir, batches: int = 2):
     """Merge the delivered candles into a current-bar table in ``batches`` arrival-ordered slices.
 
     Each slice is merged into the snapshot written by the previous one, so the
@@ -426,7 +426,7 @@ def csv_candle_ingest(spark, tables_dir):
     files, lines = _csv_tables(spark, tables_dir)
     run = new_run_dir(spark, "csv_candle_ingest")
     rows = csv_lines.csv_candle_rows(files, lines).select(*KEYS, "timestamp", *BAR_VALUES)
-    rows.write.partitionBy("symbol").parquet(f"{run}/candles")
+    clustered_for_write(rows, "symbol", ["venue", "timestamp"]).write.partitionBy("symbol").parquet(f"{run}/candles")
     csv_lines.file_status(files, lines).write.parquet(f"{run}/file_status")
     return spark.read.parquet(f"{run}/candles").select(*KEYS, "timestamp", *BAR_VALUES)
 

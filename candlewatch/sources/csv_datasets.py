@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from candlewatch.functions.timefmt import DEFAULT_LOCAL_ZONE, LOCAL_DATETIME_COLUMN, local_datetime
 from candlewatch.schema import BAR_VALUES
+from candlewatch.sources.tables import clustered_for_write
 
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
@@ -29,7 +30,8 @@ _TYPES = {
 def write_bars_csv(bars: DataFrame, out_dir: str, partition_col: str = "symbol") -> None:
     """Write ``bars`` as CSV with a header and no index column, one folder per ``partition_col``, replacing ``out_dir``."""
     (
-        bars.write.mode("overwrite")
+        clustered_for_write(bars, partition_col, [c for c in ("venue", "timestamp") if c in bars.columns])
+        .write.mode("overwrite")
         .partitionBy(partition_col)
         .option("header", True)
         .option("timestampNTZFormat", NTZ_FORMAT)

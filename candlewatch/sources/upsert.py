@@ -30,9 +30,11 @@ def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, keys: Seq
 def upsert_snapshot(spark: SparkSession, previous_dir: str | None, deliveries: DataFrame, out_dir: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Merge ``deliveries`` into the snapshot at ``previous_dir`` and write the result to ``out_dir``.
 
-    The snapshot is partitioned by ``symbol``; the written table is returned as read back.
+    The merge output is hash-partitioned on the bar key by its aggregate, so the
+    snapshot files are balanced whatever the share of one series; each file is
+    sorted by key.  The written table is returned as read back.
     """
     current = spark.read.parquet(previous_dir) if previous_dir else None
     merged = merge_deliveries(current, deliveries, keys)
-    merged.write.mode("errorifexists").partitionBy("symbol").parquet(out_dir)
+    merged.sortWithinPartitions(*keys, "timestamp").write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*keys, "timestamp", *BAR_VALUES, "received_at")
