@@ -354,6 +354,128 @@ SELECT r.venue, r.symbol, r.raw_rows, r.bars, r.raw_rows - d.distinct_rows AS re
        b.null_bars, b.zero_volume_bars, b.zero_close_bars, b.inverted_bars, CAST(g.gap_minutes AS BIGINT) AS gap_minutes, b.first_ts, b.last_ts
 FROM raw r JOIN dist d USING (venue, symbol) JOIN bar_stats b USING (venue, symbol) JOIN gap_sum g USING (venue, symbol)"""
 
+# The five method totals per series over its feature rows (flags, not bars).
+_PLONG_CTE = PERCENTILE_LONG_CTE.replace("long AS (", "plong AS (", 1)
+TOTALS_CTE = f"""{SCORED_CTE}, {IQR_CTE}{VOLATILITY_CTE},
+{_PLONG_CTE},
+pthr AS (SELECT {KEYS}, feature, quantile_cont(value, 0.95) AS threshold FROM plong GROUP BY ALL),
+pct_n AS (
+  SELECT l.venue, l.symbol, count(*) FILTER (WHERE coalesce(NOT isnan(t.threshold) AND l.value > t.threshold, false)) AS percentile
+  FROM plong l JOIN pthr t USING (venue, symbol, feature) GROUP BY l.venue, l.symbol
+),
+iqr_n AS (SELECT {KEYS}, count(*) FILTER (WHERE is_outlier) AS iqr FROM iqr GROUP BY ALL),
+vol_n AS (SELECT {KEYS}, count(*) FILTER (WHERE price_flag AND volume_flag) AS volatility FROM volflags GROUP BY ALL),
+comp_n AS (SELECT {KEYS}, count(*) AS feature_rows, count(*) FILTER (WHERE is_anomaly) AS composite FROM composite GROUP BY ALL),
+rt_n AS (SELECT {KEYS}, count(*) FILTER (WHERE realtime_anomaly_score > 0.7) AS realtime FROM causal GROUP BY ALL),
+totals AS (
+  SELECT venue, symbol, c.feature_rows, i.iqr, v.volatility, p.percentile, c.composite, r.realtime
+  FROM comp_n c JOIN iqr_n i USING (venue, symbol) JOIN vol_n v USING (venue, symbol)
+       JOIN pct_n p USING (venue, symbol) JOIN rt_n r USING (venue, symbol)
+),
+zeroed AS (
+  SELECT venue, symbol, feature_rows,
+         {", ".join(f"CASE WHEN feature_rows <= 30 THEN 0 ELSE {m} END AS {m}" for m in ("iqr", "volatility", "percentile", "composite", "realtime"))}
+  FROM totals
+)"""
+
+_METHOD_UNPIVOT = " UNION ALL ".join(
+    f"SELECT venue, symbol, '{m}' AS method, CAST({m} AS BIGINT) AS anomaly_count FROM {{src}}"
+    for m in ("iqr", "volatility", "percentile", "composite", "realtime")
+)
+METHOD_COUNTS_SQL = f"WITH {TOTALS_CTE} " + _METHOD_UNPIVOT.format(src="totals")
+METHOD_RANKING_SQL = f"""WITH {TOTALS_CTE}, long_counts AS ({_METHOD_UNPIVOT.format(src="zeroed")})
+SELECT method, CAST(row_number() OVER (PARTITION BY method ORDER BY anomaly_count DESC, symbol, venue) AS INTEGER) AS rank,
+       venue, symbol, anomaly_count
+FROM long_counts"""
+OVERALL_RANKING_SQL = f"""WITH {TOTALS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY iqr + volatility + percentile + composite + realtime DESC, symbol, venue) AS INTEGER) AS rank,
+       venue, symbol, CAST(iqr + volatility + percentile + composite + realtime AS BIGINT) AS total,
+       CAST(iqr AS BIGINT) AS iqr, CAST(volatility AS BIGINT) AS volatility, CAST(percentile AS BIGINT) AS percentile,
+       CAST(composite AS BIGINT) AS composite, CAST(realtime AS BIGINT) AS realtime
+FROM zeroed"""
+ANOMALY_RANKING_RUN_SQL = f"""WITH {TOTALS_CTE},
+every_series AS (SELECT DISTINCT venue, symbol FROM candles),
+run AS (
+  SELECT s.venue, s.symbol, CASE WHEN coalesce(z.feature_rows, 0) <= 30 THEN 'too_short' ELSE 'ok' END AS status,
+         {", ".join(f"CAST(coalesce(z.{m}, 0) AS BIGINT) AS {m}_count" for m in ("iqr", "volatility", "percentile", "composite", "realtime"))}
+  FROM every_series s LEFT JOIN zeroed z USING (venue, symbol)
+)
+SELECT CAST(row_number() OVER (ORDER BY iqr_count + volatility_count + percentile_count + composite_count + realtime_count DESC, symbol, venue) AS INTEGER) AS rank,
+       venue, symbol, status, iqr_count + volatility_count + percentile_count + composite_count + realtime_count AS total,
+       iqr_count, volatility_count, percentile_count, composite_count, realtime_count
+FROM run"""
+
+_LABEL = "strftime(epoch_ms({0}), '%Y-%m-%d %H:%M:%S')"
+_TIME = "strftime(epoch_ms({0}), '%H:%M:%S')"
+RECENT_OUTLIERS_SQL = f"""WITH {FEATURES_CTE}, {IQR_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY venue, symbol, "column" ORDER BY timestamp DESC) AS rk FROM iqr WHERE is_outlier)
+SELECT venue, symbol, "column", CAST(rk AS INTEGER) AS rank, timestamp, {_LABEL.format("timestamp")} AS datetime_label, value
+FROM ranked WHERE rk <= 5"""
+RECENT_PERCENTILE_ANOMALIES_SQL = f"""WITH {FEATURES_CTE}, {PERCENTILE_LONG_CTE},
+thr AS (SELECT {KEYS}, feature, quantile_cont(value, 0.95) AS threshold FROM long GROUP BY ALL),
+flags AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.venue, l.symbol, l.feature ORDER BY l.timestamp DESC) AS rk
+  FROM long l JOIN thr t USING (venue, symbol, feature)
+  WHERE coalesce(NOT isnan(t.threshold) AND l.value > t.threshold, false)
+)
+SELECT venue, symbol, feature, CAST(rk AS INTEGER) AS rank, timestamp, {_LABEL.format("timestamp")} AS datetime_label
+FROM flags WHERE rk <= 3"""
+TOP_COMPOSITE_SCORES_SQL = f"""WITH {SCORED_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY venue, symbol ORDER BY anomaly_score DESC, timestamp) AS rk FROM scored)
+SELECT venue, symbol, CAST(rk AS INTEGER) AS rank, timestamp, {_LABEL.format("timestamp")} AS datetime_label,
+       anomaly_score, price_change_abs, volume_change_abs
+FROM ranked WHERE rk <= 5"""
+RECENT_CAUSAL_ANOMALIES_SQL = f"""WITH {SCORED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY venue, symbol ORDER BY timestamp DESC) AS rk FROM causal WHERE realtime_anomaly_score > 0.7
+)
+SELECT venue, symbol, CAST(rk AS INTEGER) AS rank, timestamp, {_LABEL.format("timestamp")} AS datetime_label, realtime_anomaly_score
+FROM ranked WHERE rk <= 5"""
+RECENT_CLUSTERS_SQL = f"""WITH {FEATURES_CTE}{CLUSTERS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY venue, symbol ORDER BY start_idx DESC) AS rk FROM clusters)
+SELECT venue, symbol, CAST(rk AS INTEGER) AS rank, start_idx, end_idx, {_TIME.format("start_time")} AS start_label,
+       {_TIME.format("end_time")} AS end_label, n_bars
+FROM ranked WHERE rk <= 3"""
+SERIES_WITH_THRESHOLDS_SQL = f"""WITH {SCORED_CTE}
+SELECT venue, symbol, timestamp, 'price_change_abs' AS metric, price_change_abs AS value,
+       quantile_cont(price_change_abs, 0.95) OVER (PARTITION BY venue, symbol) AS threshold FROM scored
+UNION ALL
+SELECT venue, symbol, timestamp, 'volume', volume, quantile_cont(volume, 0.95) OVER (PARTITION BY venue, symbol) FROM scored
+UNION ALL
+SELECT venue, symbol, timestamp, 'anomaly_score', anomaly_score, 0.7 FROM scored"""
+SCORE_HISTOGRAM_SQL = f"""WITH {SCORED_CTE},
+fin AS (SELECT venue, symbol, anomaly_score AS x FROM scored WHERE isfinite(anomaly_score)),
+rng AS (
+  SELECT venue, symbol,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM fin GROUP BY ALL
+),
+binned AS (
+  SELECT f.venue, f.symbol, CAST(least(30, floor((f.x - r.lo) / ((r.hi - r.lo) / 30)) + 1) AS INTEGER) AS bin
+  FROM fin f JOIN rng r USING (venue, symbol)
+),
+counts AS (SELECT venue, symbol, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT r.venue, r.symbol, CAST(b.b AS INTEGER) AS bin, r.lo + (b.b - 1) * (r.hi - r.lo) / 30 AS lower, r.lo + b.b * (r.hi - r.lo) / 30 AS upper,
+       coalesce(c.n, 0) AS n
+FROM rng r CROSS JOIN range(1, 31) b(b) LEFT JOIN counts c ON c.venue = r.venue AND c.symbol = r.symbol AND c.bin = b.b"""
+TRADING_PATTERN_REPORT_SQL = f"""WITH {FEATURES_CTE}{CLUSTERS_CTE},
+prof AS (
+  SELECT venue, symbol, count(*) AS feature_rows,
+    CASE WHEN count(*) >= 2 AND count(*) FILTER (WHERE NOT (isfinite(price_change_abs) AND isfinite(volume_change_abs))) = 0
+              AND var_samp(price_change_abs) > 0 AND var_samp(volume_change_abs) > 0
+         THEN greatest(-1.0, least(1.0, corr(price_change_abs, volume_change_abs))) END AS price_volume_corr,
+    quantile_cont(price_change_abs, 0.9) AS high_vol_threshold
+  FROM feat GROUP BY venue, symbol
+),
+cc AS (SELECT venue, symbol, count(*) AS cluster_count FROM clusters GROUP BY ALL)
+SELECT p.venue, p.symbol, p.feature_rows, p.price_volume_corr, p.high_vol_threshold, coalesce(cc.cluster_count, 0) AS cluster_count
+FROM prof p LEFT JOIN cc USING (venue, symbol)"""
+LOCAL_DATETIME_SQL = (
+    "SELECT venue, symbol, timestamp, "
+    "CAST(timezone('Asia/Seoul', make_timestamp(timestamp * 1000)::TIMESTAMPTZ) AS TIMESTAMP) AS datetime_kst FROM candles"
+)
+
 # Queries whose result the statements above describe, by query name.
 _STATEMENTS = {
     "hl_spread": HL_SPREAD_SQL,
@@ -399,6 +521,19 @@ _STATEMENTS = {
     "volatility_clusters": VOLATILITY_CLUSTERS_SQL,
     "cluster_count": CLUSTER_COUNT_SQL,
     "bar_quality_audit": BAR_QUALITY_AUDIT_SQL,
+    "method_counts": METHOD_COUNTS_SQL,
+    "method_ranking": METHOD_RANKING_SQL,
+    "overall_ranking": OVERALL_RANKING_SQL,
+    "anomaly_ranking_run": ANOMALY_RANKING_RUN_SQL,
+    "recent_outliers": RECENT_OUTLIERS_SQL,
+    "recent_percentile_anomalies": RECENT_PERCENTILE_ANOMALIES_SQL,
+    "top_composite_scores": TOP_COMPOSITE_SCORES_SQL,
+    "recent_causal_anomalies": RECENT_CAUSAL_ANOMALIES_SQL,
+    "recent_clusters": RECENT_CLUSTERS_SQL,
+    "series_with_thresholds": SERIES_WITH_THRESHOLDS_SQL,
+    "score_histogram": SCORE_HISTOGRAM_SQL,
+    "trading_pattern_report": TRADING_PATTERN_REPORT_SQL,
+    "local_datetime": LOCAL_DATETIME_SQL,
 }
 
 
