@@ -4,6 +4,11 @@
 single task.  :func:`rank_rows` instead range-partitions the rows on the sort
 order, numbers each partition locally, and adds the row counts of the earlier
 partitions: the only data brought together is one count per partition and group.
+
+The input is read three times (to sample the range bounds, to count each
+partition and to number the rows), so it is checkpointed first: the plan that
+produces it runs once, and the checkpoint in the session's shared checkpoint
+folder survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewatch.session import checkpoint_dir
+
 # monotonically_increasing_id() puts the partition id in the upper 31 bits and the
 # row position within the partition in the lower 33 bits.
 _POSITION_BITS = (1 << 33) - 1
@@ -24,15 +31,20 @@ def rank_rows(
     group_cols: Sequence[str] = (),
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, 3 ... in ``order`` within each group of ``group_cols``.
 
     ``order`` must make rows unique (end it with the table's key) so that ranks are
     repeatable.  Groups are expected to be few (such as the five anomaly methods);
     the per-partition offsets table has at most ``partitions + groups`` rows and is
-    broadcast.
+    broadcast.  With ``materialize`` (the default) ``df`` is checkpointed first;
+    pass ``False`` when it is already a stored table.
     """
     spark = df.sparkSession
+    if materialize:
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
     sort_cols = [F.col(g).asc() for g in group_cols] + list(order)

@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -89,24 +88,35 @@ def _change(cur, prev):
     return None if r is None else r - 1.0
 
 
+def _safe_div(a, b):
+    """IEEE division: ``x / 0`` is a signed infinity and ``0 / 0`` or NaN operands give NaN."""
+    try:
+        return a / b
+    except ZeroDivisionError:
+        return math.nan if (a == 0 or math.isnan(a)) else math.copysign(math.inf, a) * math.copysign(1.0, b)
+
+
 def _finite(values):
     return all(v is not None and math.isfinite(v) for v in values)
 
 
-def _window_stat(history, n, stat):
-    if len(history) < n:
-        return None
-    window = history[-n:]
-    if not _finite(window):
-        return None
-    arr = np.asarray(window, dtype=float)
-    return float(arr.std(ddof=1)) if stat == "std" else float(arr.mean())
+def _rolling_complete(history):
+    """True when every rolling window ending at the newest value is full and finite.
+
+    A rolling statistic exists exactly when its window holds ``n`` finite values,
+    and the longest window covers the shorter ones, so only the newest ``HISTORY``
+    values need checking; the statistics themselves are not needed to decide
+    whether a bar is a complete feature row.
+    """
+    return len(history) >= HISTORY and _finite(history[-HISTORY:])
 
 
 def _baseline(values):
-    arr = np.asarray(values, dtype=float)
-    with np.errstate(all="ignore"):
-        return float(arr.mean()), float(arr.std(ddof=1))
+    """Mean and sample deviation (IEEE rules: an infinity gives an infinite mean and a NaN deviation)."""
+    n = len(values)
+    mean = sum(values) / n
+    var = sum((x - mean) * (x - mean) for x in values) / (n - 1)
+    return mean, math.sqrt(var)
 
 
 class _SeriesState:
@@ -147,10 +157,9 @@ class _SeriesState:
         spread = _ratio(h - lo, c) if (h is not None and lo is not None and c is not None) else None
         self.changes = (self.changes + [price_change])[-HISTORY:]
         self.volumes = (self.volumes + [v])[-HISTORY:]
-        rolling = []
-        for n in ROLLING_WINDOWS:
-            rolling += [_window_stat(self.changes, n, "std"), _window_stat(self.volumes, n, "mean"), _window_stat(self.volumes, n, "std")]
-        row = [o, h, lo, c, v, price_change, spread, volume_change, turnover, turnover_change, *rolling]
+        if not (_rolling_complete(self.changes) and _rolling_complete(self.volumes)):
+            return None
+        row = (o, h, lo, c, v, price_change, spread, volume_change, turnover, turnover_change)
         if any(x is None for x in row):
             return None
         pca = abs(price_change)
@@ -158,10 +167,9 @@ class _SeriesState:
         if self.feature_rows >= self.lookback:
             p_mean, p_std = _baseline(self.base_price)
             v_mean, v_std = _baseline(self.base_volume)
-            with np.errstate(all="ignore"):
-                z_price = abs(pca - p_mean) / (p_std + CAUSAL_EPSILON)
-                z_volume = abs(v - v_mean) / (v_std + CAUSAL_EPSILON)
-                combined = (z_price * CAUSAL_PRICE_WEIGHT + z_volume * CAUSAL_VOLUME_WEIGHT) / CAUSAL_DIVISOR
+            z_price = _safe_div(abs(pca - p_mean), p_std + CAUSAL_EPSILON)
+            z_volume = _safe_div(abs(v - v_mean), v_std + CAUSAL_EPSILON)
+            combined = (z_price * CAUSAL_PRICE_WEIGHT + z_volume * CAUSAL_VOLUME_WEIGHT) / CAUSAL_DIVISOR
             score = 1.0 if (math.isnan(combined) or combined > 1.0) else float(combined)
         self.feature_rows += 1
         self.base_price = (self.base_price + [pca])[-self.lookback:]
@@ -172,7 +180,10 @@ class _SeriesState:
 def _score_group(lookback):
     def score(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         venue, symbol = key
-        batch = pd.concat(list(pdfs), ignore_index=True)
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        batch = pd.concat(frames, ignore_index=True)
         batch = batch.sort_values(["received_at", "timestamp"], kind="mergesort")
         st = _SeriesState(state.get if state.exists else None, lookback)
         out = []
