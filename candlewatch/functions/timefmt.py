@@ -42,3 +42,8 @@ def datetime_label(ms: Column) -> Column:
 def time_label(ms: Column) -> Column:
     """``HH:mm:ss`` text of the UTC instant."""
     return F.date_format(utc_wall_clock(ms), TIME_LABEL_FORMAT)
+
+
+def local_datetime_in(ms: Column, zone: Column) -> Column:
+    """Wall-clock time at the instant in the IANA zone named by the column ``zone`` (null zone: null)."""
+    return F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(ms))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.functions import timefmt
+from candlewatch.functions.joins import join_reference
 from candlewatch.operators import detectors, features, listings, patterns, quality, ranking, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, use_utc
@@ -457,3 +458,17 @@ def stream_causal_scores(spark, tables_dir, max_files_per_trigger: int = 1):
     source = f"{tables_dir.rstrip('/')}/[c]andles.parquet"
     causal_stream.run_causal_stream(spark, source, f"{run}/sink", f"{run}/checkpoint", max_files_per_trigger=max_files_per_trigger)
     return causal_stream.read_scored(spark, f"{run}/sink")
+
+
+# --- venue-local time --------------------------------------------------------------------------------
+
+
+def venue_local_datetime(spark, tables_dir):
+    """Each current bar's wall-clock time in its own venue's home zone (``venues.zone``).
+
+    Venues missing from the venue table keep a null zone and a null local time.
+    """
+    bars = _bars(spark, tables_dir)
+    venues = read_table(spark, tables_dir, "venues").select("venue", "zone")
+    joined = join_reference(bars.select(*KEYS, "timestamp"), venues, ["venue"])
+    return joined.select(*KEYS, "timestamp", "zone", timefmt.local_datetime_in(F.col("timestamp"), F.col("zone")).alias("local_datetime"))

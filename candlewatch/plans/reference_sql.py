@@ -1,7 +1,7 @@
 """Plain SQL statements of what the bar, feature, detector and summary queries return.
 
 They are written for DuckDB over the parquet tables registered as views under
-their own names (``candles``, ``candle_files``, ``csv_lines``) and serve as an
+their own names (``candles``, ``candle_files``, ``csv_lines``, ``venues``) and serve as an
 independent statement of each result: the tests run them next to the Spark jobs
 and compare.  They are not used by the jobs themselves.
 """
@@ -476,6 +476,12 @@ LOCAL_DATETIME_SQL = (
     "CAST(timezone('Asia/Seoul', make_timestamp(timestamp * 1000)::TIMESTAMPTZ) AS TIMESTAMP) AS datetime_kst FROM candles"
 )
 
+VENUE_LOCAL_DATETIME_SQL = (
+    f"WITH {BARS_CTE} SELECT b.venue, b.symbol, b.timestamp, v.zone, "
+    "CAST(timezone(v.zone, make_timestamp(b.timestamp * 1000)::TIMESTAMPTZ) AS TIMESTAMP) AS local_datetime "
+    "FROM bars b LEFT JOIN venues v ON v.venue = b.venue"
+)
+
 # Queries whose result the statements above describe, by query name.
 _STATEMENTS = {
     "hl_spread": HL_SPREAD_SQL,
@@ -534,6 +540,7 @@ _STATEMENTS = {
     "score_histogram": SCORE_HISTOGRAM_SQL,
     "trading_pattern_report": TRADING_PATTERN_REPORT_SQL,
     "local_datetime": LOCAL_DATETIME_SQL,
+    "venue_local_datetime": VENUE_LOCAL_DATETIME_SQL,
 }
 
 
