@@ -92,3 +92,35 @@ def test_local_datetime_backfill_is_idempotent(spark):
     twice = csv_datasets.local_datetime_backfill(once)
     assert once.columns == ["venue", "symbol", "timestamp", "datetime_kst", "open"] == twice.columns
     assert str(once.first().datetime_kst) == "2024-01-02 00:00:00"
+
+
+def test_status_counts_of_a_usable_export_equal_the_candle_path(spark, tmp_path):
+    import random
+
+    from candlewatch.operators import ranking
+    from candlewatch.operators.features import prepared_features
+    from candlewatch.plans import jobs
+    from candlewatch.schema import METHODS
+
+    # Made-up export for the test: 120 bars, header reordered, one repeated line and two swapped neighbours.
+    rnd = random.Random(3)
+    price, bars = 50.0, []
+    for i in range(120):
+        price *= 1 + rnd.gauss(0, 0.02)
+        bars.append((1735689600000 + i * 60000, price, price * 1.01, price * 0.98, price * (1 + rnd.gauss(0, 0.005)), abs(rnd.gauss(10, 3))))
+    text = [f"{c},{t},{v},{o},{h},{lo}" for t, o, h, lo, c, v in bars]
+    text.insert(40, text[39])
+    text[60], text[61] = text[61], text[60]
+    lines = [("good.csv", i + 1, l) for i, l in enumerate(["close,timestamp,volume,open,high,low", *text])]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    spark.createDataFrame([("good.csv", "v", "GOOD"), ("gone.csv", "v", "GONE")], "path string, venue string, symbol string").write.parquet(
+        str(tmp_path / "candle_files.parquet")
+    )
+    got = {(r.path, r.method): (r.status, r.anomaly_count) for r in jobs.symbol_status_counts(spark, str(tmp_path)).collect()}
+    frame = spark.createDataFrame(
+        [("v", "GOOD", *b) for b in bars], "venue string, symbol string, timestamp bigint, open double, high double, low double, close double, volume double"
+    )
+    want = ranking.method_totals(prepared_features(frame)).first()
+    assert {m: got[("good.csv", m)] for m in METHODS} == {m: ("ok", want[m]) for m in METHODS}
+    assert {m: got[("gone.csv", m)] for m in METHODS} == {m: ("missing", 0) for m in METHODS}
+    assert sum(want[m] for m in METHODS) > 0
