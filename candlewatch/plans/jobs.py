@@ -320,7 +320,8 @@ def anomaly_ranking_run(spark, tables_dir):
     totals = spark.read.parquet(f"{run}/method_totals")
     ranking.to_long(totals).write.parquet(f"{run}/method_counts")
     ranking.method_ranking(totals).write.parquet(f"{run}/method_ranking")
-    series = bars.select(*KEYS).distinct()
+    # Every series of the candle table, also those without feature rows; a keys-only distinct with a map-side step.
+    series = read_candles(spark, tables_dir).select(*KEYS).distinct()
     return ranking.ranking_with_status(series, totals)
 
 
@@ -422,21 +423,35 @@ def file_ingest_status(spark, tables_dir):
     return csv_lines.file_status(files, lines)
 
 
+def _parsed_once(spark, files, lines, run):
+    """Parse the export lines once into ``run/typed_lines`` and derive validity and usable rows from it."""
+    csv_lines.typed_lines(lines).write.parquet(f"{run}/typed_lines")
+    typed = spark.read.parquet(f"{run}/typed_lines")
+    validity = csv_lines.file_validity(lines, typed)
+    return typed, validity, csv_lines.csv_candle_rows(files, lines, typed, validity)
+
+
 def csv_candle_ingest(spark, tables_dir):
-    """Ingest usable exports into a candle table partitioned by symbol, with a status report beside it."""
+    """Ingest usable exports into a candle table partitioned by symbol, with a status report beside it.
+
+    The lines are parsed once into a stored table; the candle rows (with their
+    file and line number) and the status report are both derived from it.
+    """
     files, lines = _csv_tables(spark, tables_dir)
     run = new_run_dir(spark, "csv_candle_ingest")
-    rows = csv_lines.csv_candle_rows(files, lines).select(*KEYS, "timestamp", *BAR_VALUES)
+    typed, validity, rows = _parsed_once(spark, files, lines, run)
+    rows = rows.select("path", "line_no", *KEYS, "timestamp", *BAR_VALUES)
     clustered_for_write(rows, "symbol", ["venue", "timestamp"]).write.partitionBy("symbol").parquet(f"{run}/candles")
-    csv_lines.file_status(files, lines).write.parquet(f"{run}/file_status")
-    return spark.read.parquet(f"{run}/candles").select(*KEYS, "timestamp", *BAR_VALUES)
+    stored = spark.read.parquet(f"{run}/candles")
+    csv_lines.file_status(files, lines, typed, validity, stored).write.parquet(f"{run}/file_status")
+    return stored.select(*KEYS, "timestamp", *BAR_VALUES)
 
 
 def symbol_status_counts(spark, tables_dir):
     """Per registered export and method: status and anomaly count (zeros unless the file is ok)."""
     files, lines = _csv_tables(spark, tables_dir)
-    status = csv_lines.file_status(files, lines)
-    rows = csv_lines.csv_candle_rows(files, lines)
+    typed, validity, rows = _parsed_once(spark, files, lines, new_run_dir(spark, "symbol_status_counts"))
+    status = csv_lines.file_status(files, lines, typed, validity, rows)
     totals = ranking.method_totals(csv_lines.file_features(rows), keys=csv_lines.FILE_KEY)
     joined = status.join(totals.drop("feature_rows"), "path", "left")
     ok = F.col("status") == "ok"

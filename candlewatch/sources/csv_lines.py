@@ -93,19 +93,24 @@ def typed_lines(csv_lines: DataFrame) -> DataFrame:
     return joined.select("path", "line_no", *typed, valid.alias("fields_ok"))
 
 
-def file_validity(csv_lines: DataFrame) -> DataFrame:
-    """Per file with lines: ``data_lines``, ``header_ok`` and ``fields_ok`` (every required field valid)."""
+def file_validity(csv_lines: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Per file with lines: ``data_lines``, ``header_ok`` and ``fields_ok`` (every required field valid).
+
+    ``typed`` is the output of :func:`typed_lines` when the caller has already stored it.
+    """
     heads = headers(csv_lines)
-    bad = typed_lines(csv_lines).groupBy("path").agg(F.count_if(~F.col("fields_ok")).alias("_bad"))
+    typed = typed_lines(csv_lines) if typed is None else typed
+    bad = typed.groupBy("path").agg(F.count_if(~F.col("fields_ok")).alias("_bad"))
     return heads.join(bad, "path", "left").select(
         "path", "data_lines", "header_ok", (F.col("header_ok") & (F.coalesce(F.col("_bad"), F.lit(0)) == 0)).alias("fields_ok")
     )
 
 
-def usable_lines(csv_lines: DataFrame) -> DataFrame:
+def usable_lines(csv_lines: DataFrame, typed: DataFrame | None = None, validity: DataFrame | None = None) -> DataFrame:
     """Typed data lines of usable files only."""
-    rows = typed_lines(csv_lines)
-    good = file_validity(csv_lines).filter(F.col("fields_ok")).select("path")
+    rows = typed_lines(csv_lines) if typed is None else typed
+    validity = file_validity(csv_lines, rows) if validity is None else validity
+    good = validity.filter(F.col("fields_ok")).select("path")
     return rows.join(good, "path", "left_semi").drop("fields_ok")
 
 
@@ -122,9 +127,9 @@ def symbol_file_scan(candle_files: DataFrame, csv_lines: DataFrame) -> DataFrame
     return rows.join(registry, "path").select("path", "line_no", "venue", "symbol", *REQUIRED_COLUMNS)
 
 
-def csv_candle_rows(candle_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+def csv_candle_rows(candle_files: DataFrame, csv_lines: DataFrame, typed: DataFrame | None = None, validity: DataFrame | None = None) -> DataFrame:
     """Candle rows of every usable registered export: ``path, line_no, venue, symbol`` and the six columns."""
-    rows = usable_lines(csv_lines)
+    rows = usable_lines(csv_lines, typed, validity)
     registry = candle_files.select("path", "venue", "symbol")
     return rows.join(registry, "path").select("path", "line_no", "venue", "symbol", *REQUIRED_COLUMNS)
 
@@ -135,14 +140,22 @@ def file_features(candle_rows: DataFrame) -> DataFrame:
     return prepared_features(bars, FILE_KEY)
 
 
-def file_status(candle_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+def file_status(
+    candle_files: DataFrame,
+    csv_lines: DataFrame,
+    typed: DataFrame | None = None,
+    validity: DataFrame | None = None,
+    rows: DataFrame | None = None,
+) -> DataFrame:
     """One row per registered file: ``path, venue, symbol, status, data_lines``.
 
     ``missing`` (no lines), ``malformed`` (a required column absent or a required
     field not valid), ``too_short`` (at most 30 feature rows), otherwise ``ok``.
+    ``typed``, ``validity`` and ``rows`` may be passed in when already stored, so
+    that the lines are parsed once per job.
     """
-    validity = file_validity(csv_lines)
-    rows = csv_candle_rows(candle_files, csv_lines)
+    validity = file_validity(csv_lines, typed) if validity is None else validity
+    rows = csv_candle_rows(candle_files, csv_lines, typed, validity) if rows is None else rows
     feature_rows = file_features(rows).groupBy("path").agg(F.count(F.lit(1)).alias("_feature_rows"))
     registry = candle_files.select("path", "venue", "symbol")
     j = registry.join(validity, "path", "left").join(feature_rows, "path", "left")
