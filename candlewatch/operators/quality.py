@@ -3,14 +3,15 @@
 Three stacked aggregations, each with a map-side partial step: distinct whole
 rows with their multiplicity, then bars (repeats, revisions, lateness and the
 current version), then series.  A bar delivered many times is collapsed before
-any shuffle, and no step orders a series.
+any shuffle, and no step orders a series.  The gap report lists each outage and so
+needs the bars of a series in time order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewatch.functions.arith import nan_to_null
@@ -57,3 +58,22 @@ def bar_quality_audit(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS) ->
         "first_ts",
         "last_ts",
     )
+
+
+def gap_report(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """One row per outage of a series: ``gap_start`` and ``gap_end`` (first and last missing minute) and ``missing_minutes``.
+
+    ``bars`` holds one row per ``(keys, timestamp)`` (current bars).  An outage is
+    a pair of consecutive bars more than one minute apart; the missing minutes of
+    a series sum to its ``gap_minutes`` in :func:`bar_quality_audit`.
+    """
+    w = Window.partitionBy(*keys).orderBy("timestamp")
+    step = F.lit(BAR_MILLIS)
+    with_prev = bars.select(*keys, "timestamp", F.lag("timestamp").over(w).alias("_prev"))
+    missing = (F.floor((F.col("timestamp") - F.col("_prev")) / step) - 1).cast("long")
+    return with_prev.filter(missing > 0).select(
+        *keys,
+        (F.col("_prev") + step).alias("gap_start"),
+        (F.col("timestamp") - step).alias("gap_end"),
+        missing.alias("missing_minutes"),
+    )

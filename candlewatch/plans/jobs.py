@@ -487,3 +487,14 @@ def venue_local_datetime(spark, tables_dir):
     venues = read_table(spark, tables_dir, "venues").select("venue", "zone")
     joined = join_reference(bars.select(*KEYS, "timestamp"), venues, ["venue"])
     return joined.select(*KEYS, "timestamp", "zone", timefmt.local_datetime_in(F.col("timestamp"), F.col("zone")).alias("local_datetime"))
+
+
+def venue_hourly_profile(spark, tables_dir):
+    """Hourly profile of the feature rows by the hour of day in each venue's home zone."""
+    zones = read_table(spark, tables_dir, "venues")
+    return patterns.venue_hourly_profile(_features(spark, tables_dir), zones)
+
+
+def gap_report(spark, tables_dir):
+    """Each outage of each series: first and last missing minute and how many minutes are missing."""
+    return quality.gap_report(_bars(spark, tables_dir))

@@ -482,6 +482,21 @@ VENUE_LOCAL_DATETIME_SQL = (
     "FROM bars b LEFT JOIN venues v ON v.venue = b.venue"
 )
 
+VENUE_HOURLY_PROFILE_SQL = f"""WITH {FEATURES_CTE},
+local AS (
+  SELECT f.*, v.zone, CAST(hour(timezone(v.zone, make_timestamp(f.timestamp * 1000)::TIMESTAMPTZ)) AS INTEGER) AS local_hour
+  FROM feat f LEFT JOIN venues v ON v.venue = f.venue
+)
+SELECT venue, symbol, zone, local_hour,
+       round_even(avg(volume), 4) AS volume_mean, round_even(stddev_samp(volume), 4) AS volume_std,
+       round_even(avg(price_change_abs), 4) AS price_change_mean, round_even(stddev_samp(price_change_abs), 4) AS price_change_std,
+       round_even(avg(hl_spread), 4) AS spread_mean
+FROM local GROUP BY ALL"""
+GAP_REPORT_SQL = f"""WITH {BARS_CTE},
+steps AS (SELECT venue, symbol, timestamp, lag(timestamp) OVER ({SERIES}) AS prev FROM bars)
+SELECT venue, symbol, prev + 60000 AS gap_start, timestamp - 60000 AS gap_end, (timestamp - prev) // 60000 - 1 AS missing_minutes
+FROM steps WHERE (timestamp - prev) // 60000 - 1 > 0"""
+
 # Queries whose result the statements above describe, by query name.
 _STATEMENTS = {
     "hl_spread": HL_SPREAD_SQL,
@@ -541,6 +556,8 @@ _STATEMENTS = {
     "trading_pattern_report": TRADING_PATTERN_REPORT_SQL,
     "local_datetime": LOCAL_DATETIME_SQL,
     "venue_local_datetime": VENUE_LOCAL_DATETIME_SQL,
+    "venue_hourly_profile": VENUE_HOURLY_PROFILE_SQL,
+    "gap_report": GAP_REPORT_SQL,
 }
 
 

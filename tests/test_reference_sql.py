@@ -20,7 +20,7 @@ from compare import assert_same, duckdb_frame
 
 STATEMENTS = reference_sql()
 # Four-decimal rounding of a mean that sits on a half may go either way with summation order.
-ABS_TOLERANCE = {"hourly_profile": 1.01e-4}
+ABS_TOLERANCE = {"hourly_profile": 1.01e-4, "venue_hourly_profile": 1.01e-4}
 
 
 @pytest.fixture(scope="module")

@@ -205,3 +205,16 @@ def test_lookback_below_two_is_rejected(spark, lookback):
     feats = prepared_features(_bars(spark, _series("v", "A", 40, 14)))
     with pytest.raises(ValueError):
         scores.causal_score(feats, lookback=lookback)
+
+
+def test_gap_report_adds_up_to_the_audit(spark, data_dir):
+    import os
+
+    from candlewatch.plans import jobs
+
+    tables = os.path.join(data_dir, "sf0.001")
+    gaps = jobs.gap_report(spark, tables).groupBy("venue", "symbol").agg(F.sum("missing_minutes").alias("g"), F.min("missing_minutes").alias("m"))
+    audit = jobs.bar_quality_audit(spark, tables).select("venue", "symbol", "gap_minutes")
+    rows = audit.join(gaps, ["venue", "symbol"], "left").collect()
+    assert any(r.g for r in rows)
+    assert all((r.g or 0) == r.gap_minutes and (r.m is None or r.m >= 1) for r in rows)
