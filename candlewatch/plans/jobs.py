@@ -348,8 +348,9 @@ def bar_quality_audit(spark, tables_dir):
 def candle_upsert(spark, tables_dir, batches: int = 2):
     """Merge the delivered candles into a current-bar table in ``batches`` arrival-ordered slices.
 
-    Each slice is merged into the snapshot written by the previous one, so the
-    final snapshot shows the incremental path; the result is that snapshot.
+    The table is partitioned by bar date; each slice is merged into it in place,
+    rewriting only the dates the slice touches (late bars touch a few recent dates).
+    The result is the final table.
     """
     use_utc(spark)
     candles = read_candles(spark, tables_dir)
@@ -359,12 +360,10 @@ def candle_upsert(spark, tables_dir, batches: int = 2):
     micros = F.unix_micros(F.col("received_at"))
     slice_no = F.least(F.lit(batches - 1), F.floor((micros - F.lit(lo)) * F.lit(batches) / F.lit(hi - lo + 1)).cast("int"))
     sliced = candles.withColumn("_slice", slice_no)
-    previous = None
+    table = f"{run}/bars"
     for i in range(batches):
-        out = f"{run}/snapshot-{i}"
-        upsert.upsert_snapshot(spark, previous, sliced.filter(F.col("_slice") == i).drop("_slice"), out)
-        previous = out
-    return spark.read.parquet(previous).select(*upsert.MERGED_COLUMNS)
+        upsert.merge_into(spark, table, sliced.filter(F.col("_slice") == i).drop("_slice"), f"{run}/staging-{i}", exists=i > 0)
+    return upsert.read_bar_table(spark, table).select(*upsert.MERGED_COLUMNS)
 
 
 # --- CSV datasets --------------------------------------------------------------------------------

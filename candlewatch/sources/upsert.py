@@ -4,8 +4,12 @@ The merged table holds one row per ``(venue, symbol, timestamp)``: the delivery
 with the greatest ``received_at``.  Merging is a partial/final hash aggregate
 over the union of the table and the new deliveries, so it is independent of
 input order and of how deliveries are split into batches, and merging a table
-with itself changes nothing.  Each merge writes a new snapshot folder; earlier
-snapshots are left in place for readers that still use them.
+with itself changes nothing.
+
+Two ways to keep the table: :func:`upsert_snapshot` writes each merge as a new
+snapshot folder (earlier snapshots stay for readers that still use them), and
+:func:`merge_into` keeps one table partitioned by bar date and rewrites only the
+dates a batch touches, which is what a large table needs.
 """
 
 from __future__ import annotations
@@ -13,7 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from candlewatch.functions.timefmt import utc_wall_clock
 from candlewatch.schema import BAR_VALUES, SERIES_KEYS
 from candlewatch.sources.bars import latest_deliveries
 
@@ -38,3 +45,62 @@ def upsert_snapshot(spark: SparkSession, previous_dir: str | None, deliveries: D
     merged = merge_deliveries(current, deliveries, keys)
     merged.sortWithinPartitions(*keys, "timestamp").write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*keys, "timestamp", *BAR_VALUES, "received_at")
+
+
+# --- a current-bar table updated in place, one bar date at a time ------------------------------
+
+# Partition column of the current-bar table: the UTC date of the bar.
+DATE_COLUMN = "bar_date"
+
+TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("venue", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("timestamp", T.LongType()),
+        *[T.StructField(v, T.DoubleType()) for v in BAR_VALUES],
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField(DATE_COLUMN, T.DateType()),
+    ]
+)
+
+
+def with_bar_date(df: DataFrame) -> DataFrame:
+    """Add the UTC date of each bar's ``timestamp``."""
+    return df.withColumn(DATE_COLUMN, F.to_date(utc_wall_clock(F.col("timestamp"))))
+
+
+def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-bar table at ``table_dir`` (partition column included)."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
+
+
+def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, staging_dir: str, exists: bool) -> None:
+    """Merge ``deliveries`` into the bar table at ``table_dir``, rewriting only the bar dates they touch.
+
+    The table is partitioned by ``bar_date``.  Its rows are read only for the dates
+    present in ``deliveries`` (a semi join on the partition column, which Spark
+    turns into dynamic partition pruning), merged with the deliveries by the
+    latest-``received_at`` rule, written to ``staging_dir`` (a new folder) and then
+    written over the table with dynamic partition overwrite, which replaces those
+    dates and leaves every other date untouched.  The cost of a merge therefore
+    follows the dates a batch touches, not the size of the table.  Re-running a
+    merge with the same deliveries gives the same table.
+    """
+    cols = [*SERIES_KEYS, "timestamp", *BAR_VALUES, "received_at"]
+    batch = with_bar_date(deliveries.select(*cols))
+    if exists:
+        touched = batch.select(DATE_COLUMN).distinct()
+        current = read_bar_table(spark, table_dir).join(touched, DATE_COLUMN, "left_semi")
+        both = current.select(*cols, DATE_COLUMN).unionByName(batch)
+    else:
+        both = batch
+    merged = with_bar_date(latest_deliveries(both.drop(DATE_COLUMN)).select(*cols))
+    ordered = merged.repartitionByRange(F.col(DATE_COLUMN), *[F.col(k) for k in SERIES_KEYS], F.col("timestamp"))
+    ordered.sortWithinPartitions(DATE_COLUMN, *SERIES_KEYS, "timestamp").write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(staging_dir)
+    staged = read_bar_table(spark, staging_dir)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_COLUMN)
+        .parquet(table_dir)
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from candlewatch.sources import bars, upsert
 from candlewatch.sources.bars import current_bars
 
@@ -50,3 +52,47 @@ def test_projection_requires_columns(spark):
         assert "close" in str(e)
     else:
         raise AssertionError("missing column not reported")
+
+
+def _dated_rows():
+    """Made-up deliveries over three bar dates, with a repeat and a later revision."""
+    day = 86_400_000
+    base = 1_735_689_600_000  # 2025-01-01 00:00 UTC
+    rows = []
+    for d in range(3):
+        for m in range(4):
+            ts = base + d * day + m * 60000
+            rows.append(("v", "S", ts, 1.0, 2.0, 0.5, 1.0 + d + m / 10, 10.0, T0 + dt.timedelta(days=d, minutes=m)))
+    rows.append(rows[0])
+    rows.append(("v", "S", base + day, 1.0, 2.0, 0.5, 9.9, 11.0, T0 + dt.timedelta(days=5)))
+    return rows
+
+
+def _files(path):
+    import os
+
+    return {os.path.join(r, f) for r, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+
+
+def test_merge_into_rewrites_only_touched_dates(spark, tmp_path):
+    df = spark.createDataFrame(_dated_rows(), SCHEMA)
+    whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
+    upsert.merge_into(spark, whole, df, str(tmp_path / "s0"), exists=False)
+    expected = sorted(map(tuple, upsert.merge_deliveries(None, df).collect()), key=str)
+    got = sorted(map(tuple, upsert.read_bar_table(spark, whole).select(*upsert.MERGED_COLUMNS).collect()), key=str)
+    assert got == expected
+    # Merging in two batches, the late revision last, gives the same table.
+    early = df.filter(F.col("received_at") < T0 + dt.timedelta(days=4))
+    upsert.merge_into(spark, split, early, str(tmp_path / "s1"), exists=False)
+    before = _files(split)
+    upsert.merge_into(spark, split, df.filter(F.col("received_at") >= T0 + dt.timedelta(days=4)), str(tmp_path / "s2"), exists=True)
+    after = _files(split)
+    got_split = sorted(map(tuple, upsert.read_bar_table(spark, split).select(*upsert.MERGED_COLUMNS).collect()), key=str)
+    assert got_split == expected
+    # Only the revised bar's date was rewritten.
+    changed = {p.split("bar_date=")[1].split("/")[0] for p in before ^ after}
+    assert changed == {"2025-01-02"}
+    # Merging the same deliveries again changes nothing.
+    upsert.merge_into(spark, whole, df, str(tmp_path / "s3"), exists=True)
+    again = sorted(map(tuple, upsert.read_bar_table(spark, whole).select(*upsert.MERGED_COLUMNS).collect()), key=str)
+    assert again == expected
