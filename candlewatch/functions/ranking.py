@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from candlewatch.session import checkpoint_dir
 
+# Rows a ranking task numbers when the partition count is left to rank_rows.
+ROWS_PER_TASK = 1_000_000
+
 # monotonically_increasing_id() puts the partition id in the upper 31 bits and the
 # row position within the partition in the lower 33 bits.
 _POSITION_BITS = (1 << 33) - 1
@@ -39,13 +42,15 @@ def rank_rows(
     repeatable.  Groups are expected to be few (such as the five anomaly methods);
     the per-partition offsets table has at most ``partitions + groups`` rows and is
     broadcast.  With ``materialize`` (the default) ``df`` is checkpointed first;
-    pass ``False`` when it is already a stored table.
+    pass ``False`` when it is already a stored table.  Without ``num_partitions``
+    the rows are cut into pieces of about ``ROWS_PER_TASK`` rows, counted on the
+    stored input.
     """
     spark = df.sparkSession
     if materialize:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(1, -(-df.count() // ROWS_PER_TASK))
     group_cols = list(group_cols)
     sort_cols = [F.col(g).asc() for g in group_cols] + list(order)
     tagged = (
