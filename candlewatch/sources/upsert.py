@@ -82,7 +82,8 @@ def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, stagi
     turns into dynamic partition pruning), merged with the deliveries by the
     latest-``received_at`` rule, written to ``staging_dir`` (a new folder) and then
     written over the table with dynamic partition overwrite, which replaces those
-    dates and leaves every other date untouched.  The cost of a merge therefore
+    dates and leaves every other date untouched.  With ``exists`` false the table
+    is created from the deliveries directly.  The cost of a merge therefore
     follows the dates a batch touches, not the size of the table.  Re-running a
     merge with the same deliveries gives the same table.
     """
@@ -96,7 +97,12 @@ def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, stagi
         both = batch
     merged = with_bar_date(latest_deliveries(both.drop(DATE_COLUMN)).select(*cols))
     ordered = merged.repartitionByRange(F.col(DATE_COLUMN), *[F.col(k) for k in SERIES_KEYS], F.col("timestamp"))
-    ordered.sortWithinPartitions(DATE_COLUMN, *SERIES_KEYS, "timestamp").write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(staging_dir)
+    ordered = ordered.sortWithinPartitions(DATE_COLUMN, *SERIES_KEYS, "timestamp")
+    if not exists:
+        # Nothing is read from the table yet, so the merge can be written to it directly.
+        ordered.write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(table_dir)
+        return
+    ordered.write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(staging_dir)
     staged = read_bar_table(spark, staging_dir)
     (
         staged.write.mode("overwrite")
