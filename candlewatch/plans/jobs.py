@@ -417,9 +417,14 @@ def symbol_file_scan(spark, tables_dir):
 
 
 def file_ingest_status(spark, tables_dir):
-    """One status row per registered export: missing, malformed, too_short or ok."""
+    """One status row per registered export: missing, malformed, too_short or ok.
+
+    The lines are parsed once into a stored table that the validity check, the
+    usable rows and the feature-row counts all read.
+    """
     files, lines = _csv_tables(spark, tables_dir)
-    return csv_lines.file_status(files, lines)
+    typed, validity, rows = _parsed_once(spark, files, lines, new_run_dir(spark, "file_ingest_status"))
+    return csv_lines.file_status(files, lines, typed, validity, rows)
 
 
 def _parsed_once(spark, files, lines, run):
