@@ -296,6 +296,11 @@ def method_counts(spark, tables_dir):
     return ranking.method_counts(_features(spark, tables_dir))
 
 
+def venue_method_counts(spark, tables_dir):
+    """Per venue and method: series with feature rows, their feature rows and their summed anomaly count."""
+    return ranking.venue_method_counts(_features(spark, tables_dir))
+
+
 def method_ranking(spark, tables_dir):
     return ranking.method_ranking(ranking.method_totals(_features(spark, tables_dir)))
 

@@ -497,6 +497,18 @@ steps AS (SELECT venue, symbol, timestamp, lag(timestamp) OVER ({SERIES}) AS pre
 SELECT venue, symbol, prev + 60000 AS gap_start, timestamp - 60000 AS gap_end, (timestamp - prev) // 60000 - 1 AS missing_minutes
 FROM steps WHERE (timestamp - prev) // 60000 - 1 > 0"""
 
+VENUE_METHOD_COUNTS_SQL = f"""WITH {TOTALS_CTE},
+per_venue AS (
+  SELECT venue, count(*) AS series, sum(feature_rows) AS feature_rows,
+         {", ".join(f"sum({m}) AS {m}" for m in ("iqr", "volatility", "percentile", "composite", "realtime"))}
+  FROM totals GROUP BY venue
+)
+""" + " UNION ALL ".join(
+    f"SELECT venue, '{m}' AS method, CAST(series AS BIGINT) AS series, CAST(feature_rows AS BIGINT) AS feature_rows, "
+    f"CAST({m} AS BIGINT) AS anomaly_count FROM per_venue"
+    for m in ("iqr", "volatility", "percentile", "composite", "realtime")
+)
+
 # Queries whose result the statements above describe, by query name.
 _STATEMENTS = {
     "hl_spread": HL_SPREAD_SQL,
@@ -558,6 +570,7 @@ _STATEMENTS = {
     "venue_local_datetime": VENUE_LOCAL_DATETIME_SQL,
     "venue_hourly_profile": VENUE_HOURLY_PROFILE_SQL,
     "gap_report": GAP_REPORT_SQL,
+    "venue_method_counts": VENUE_METHOD_COUNTS_SQL,
 }
 
 
