@@ -195,7 +195,8 @@ def _score_group(lookback):
             if s is not None:
                 out.append((venue, symbol, ts, s, s > CAUSAL_FLAG_THRESHOLD))
         state.update(st.as_tuple())
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
     return score
 
