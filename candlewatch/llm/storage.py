@@ -38,6 +38,11 @@ def free_name(taken: list[str], wanted: str) -> str:
     return wanted
 
 
+def neutral_names(df: DataFrame, *kept: str) -> DataFrame:
+    """``df`` with its columns renamed by position, but for ``kept``, so that no added column can clash with them."""
+    return df.toDF(*[name if name in kept else f"column_{i}" for i, name in enumerate(df.columns)])
+
+
 def add_columns(
     df: DataFrame,
     source: str,
