@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -197,13 +198,14 @@ def settle_shard(table: pa.Table, length: int) -> pa.Table:
     each repeated window, and one with its document for each window that was found only once here.
     """
     width = 8 + length + length - GRAM
-    settled = np.concatenate([np.frombuffer(v.as_py(), dtype="<i8").reshape(-1, 4) for v in table["settled"]])
+    unpack = zstandard.ZstdDecompressor().decompress
+    settled = np.concatenate([np.frombuffer(unpack(v.as_py()), dtype="<i8").reshape(4, -1).T for v in table["settled"]])
     keys, facts, lists, prefixes = [], [], [], []
     for shared, rest, fact in zip(*[table[c].to_pylist() for c in ("shared", "rest", "facts")]):
-        shared = np.frombuffer(shared, dtype="<u2")
+        shared = np.frombuffer(unpack(shared), dtype="<u2")
         if len(shared):
-            keys.append(front_decode(shared, rest, width))
-            facts.append(np.frombuffer(fact, dtype="<i8").reshape(-1, 7))
+            keys.append(front_decode(shared, unpack(rest), width))
+            facts.append(np.frombuffer(unpack(fact), dtype="<i8").reshape(7, -1).T)
             raw = keys[-1].tobytes()
             lists.append([raw[i : i + width] for i in range(0, len(raw), width)])
             prefixes.append(shared.tolist())
@@ -296,7 +298,8 @@ def sorted_runs(texts: list[tuple[int, int, bytes, np.ndarray]], length: int) ->
         a, b = np.searchsorted(shard, [target, target + 1])
         shared, rest = front_code(keys[a:b])
         own = settled[settled_shard == target].astype("<i8")
-        yield int(target), shared.tobytes(), rest, facts[a:b].tobytes(), own.tobytes()
+        parts = shared.tobytes(), rest, facts[a:b].T.tobytes(), own.T.tobytes()  # by column, which packs better
+        yield int(target), *map(zstandard.ZstdCompressor(level=3).compress, parts)
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -309,18 +312,19 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, shard_rows: int = SH
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [anchors(np.frombuffer(t, np.uint8), length)[3] for t in batch.column(2).cast(pa.binary()).to_pylist()]
-            row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-            columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.concatenate(grams).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "gram"])
+            texts = batch.column(2).cast(pa.binary()).to_pylist()
+            grams, counts = zip(*[np.unique(anchors(np.frombuffer(t, np.uint8), length)[3], return_counts=True) for t in texts])
+            row = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+            columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(counts))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "gram", "n"])
 
-    grams = stored(keyed.mapInArrow(list_grams, "doc_id long, text_key long, gram long"), "repeats-grams")
-    counts = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "repeats-counts")
+    grams = stored(keyed.mapInArrow(list_grams, "doc_id long, text_key long, gram long, n long"), "repeats-grams")
+    counts = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"), "repeats-counts")
     shards = max(1, -(-(counts.agg(F.sum("n")).first()[0] or 0) // shard_rows))
     parts = F.ceil(F.col("n") / shard_rows)
     part = F.pmod(F.xxhash64("doc_id", "text_key"), parts)
     targets = (
-        grams.distinct().join(counts, "gram")
+        grams.drop("n").join(counts, "gram")
         .select("doc_id", "text_key", F.array("gram", F.pmod(F.xxhash64("gram", part), F.lit(shards)), (parts > 1).cast("long")).alias("target"))
         .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("target")).alias("targets"))
     )
