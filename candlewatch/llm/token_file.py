@@ -24,7 +24,8 @@ END_ID = 1
 #: Ids from which a segment of a file is closed; a document is never split.
 SEGMENT_IDS = 1 << 19
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
+_JOINED_WORDS = 1000
 _RANK_BITS = 512
 
 
@@ -88,33 +89,59 @@ class PackedIds:
 class WordEncoder:
     """Ids of texts under a tokenizer that never joins text across white space, one word at a time.
 
-    Words repeat, so each is encoded once and remembered.  The tokenizer ignores case.
+    Words repeat, so each is encoded once and its ids are remembered as bytes.  The tokenizer ignores case, and its
+    last token of each run of letters carries the mark ``</w>``.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, dtype="<u4") for c in coded]
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
-        # A stop or comma after an ASCII letter is always a token sequence of its own.
-        ended = {w for w in words if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-        new = list((words - ended | {w[:-1] for w in ended} | {b".", b","}) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = tuple(coded.ids)
+        # A stop or comma after a letter is always a token of its own, if lower case leaves the letter one.
+        listed = list(words)
+        texts = b" ".join(listed).decode().split(" ")
+        ended = [w for w, t in zip(listed, texts) if w[-1] in b".," and t[-2:-1].lower().isalpha()]
+        plain = dict(zip(texts, listed))
         for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+            text = word.decode()
+            del plain[text]
+            if word[:-1] not in self.known:
+                plain[text[:-1]] = word[:-1]
+        plain |= {".": b".", ",": b","}
+        letters = list(filter(str.isalpha, plain))
+        others = list(plain.keys() - set(letters))
+        for at in range(0, len(letters), _JOINED_WORDS):
+            # Many words in one text are much faster than one by one, and the marks tell them apart again.
+            part = letters[at : at + _JOINED_WORDS]
+            ids = self._encode_each([" ".join(part)])[0]
+            last = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(last) == len(part):
+                content = ids.tobytes()
+                self.known.update(zip([plain[t] for t in part], [content[a:b] for a, b in zip([0, *last], last)]))
+            else:  # lower case can turn a letter into a letter and a sign
+                others += part
+        self.known.update(zip([plain[t] for t in others], [ids.tobytes() for ids in self._encode_each(others)]))
+        self.known.update([(word, self.known[word[:-1]] + self.known[word[-1:]]) for word in ended])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.lower().split() for text in texts]
         needed = set(chain.from_iterable(split))
-        if missing := needed - self.known.keys():
+        if missing := needed.difference(self.known):
             self._learn(missing)
-            if missing := needed - self.known.keys():  # forgotten to make room
+            if missing := needed.difference(self.known):  # forgotten to make room
                 self._learn(missing)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.uint32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
