@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from candlewatch.llm.storage import add_columns, neutral_names, stored, text_batches
+from candlewatch.llm.storage import neutral_names, stored, text_batches
 
 LENGTH = 200
 GRAM = 32
@@ -368,11 +368,12 @@ def removed_spans(ranges: np.ndarray, length: int) -> np.ndarray:
     return np.stack([ranges[head, 0], end[np.append(head[1:], len(end)) - 1]], axis=1)
 
 
-def with_kept_bytes(docs: DataFrame, length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def with_kept_bytes(docs: DataFrame, length: int = LENGTH, shard_rows: int = SHARD_ROWS, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``.
 
     ``docs`` has doc_id and text; other columns pass through, but for those with the three added names.  Null texts
-    count as empty.  Repeated rows are repeats of each other, so all of their bytes go if there are ``length`` or more.
+    count as empty.  With ``as_text``, ``kept`` is a string, and a character that the cut leaves incomplete goes too.
+    Repeated rows are repeats of each other, so all of their bytes go if there are ``length`` or more.
     """
     text_batches(docs.sparkSession)
     id_key = F.coalesce("doc_id", F.lit(-(1 << 63)))
@@ -385,7 +386,7 @@ def with_kept_bytes(docs: DataFrame, length: int = LENGTH, shard_rows: int = SHA
     joined = docs.drop("repeat_ranges").join(spans, (id_key == F.col("span_doc_id")) & (F.xxhash64(docs["text"]) == F.col("span_text_key")), "left")
     joined = joined.drop("span_doc_id", "span_text_key")
     names = joined.columns
-    added = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
+    added = StructType([StructField("kept", StringType() if as_text else BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
     schema = StructType([joined.schema[n] for n in names if n.lower() not in {"repeat_ranges", *added.names}] + list(added))
     carried = schema.names[:-3]
 
@@ -400,7 +401,8 @@ def with_kept_bytes(docs: DataFrame, length: int = LENGTH, shard_rows: int = SHA
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(len(text) - len(kept[-1]))
                 count.append(len(spans))
-            columns = [batch.column(n) for n in carried] + [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(count, pa.int64())]
+            texts = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else None
+            columns = [batch.column(n) for n in carried] + [texts if as_text else pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(count, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return joined.mapInArrow(run, schema)
@@ -421,10 +423,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character that the cut leaves incomplete goes too.  Texts without repeats, null ones included, stay as they are.
     """
     plain = neutral_names(docs, "doc_id", "text", "n_chars")
-    decode = lambda values: [pa.array([(v or b"").decode("utf-8", "ignore") for v in values], pa.string())]
-    cut = add_columns(with_kept_bytes(plain, length), "kept", StructType([StructField("clean_text", StringType())]), decode)
+    cut = with_kept_bytes(plain, length, as_text=True)
     shorter = F.col("n_removed") > 0
-    changed = {"text": F.when(shorter, F.col("clean_text")).otherwise(F.col("text"))}
+    changed = {"text": F.when(shorter, F.col("kept")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(shorter, F.length("clean_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(shorter, F.length("kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cut.select(*[changed.get(name, F.col(name)).alias(name) for name in plain.columns]).toDF(*docs.columns)
