@@ -46,6 +46,11 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def decoded(encoding: tiktoken.Encoding, ids: list[np.ndarray]) -> pa.Array:
+    """The bytes of all tokens of each list of ids, one after the other."""
+    return pa.array([encoding.decode_bytes(i.tolist()) for i in ids], pa.binary())
+
+
 def chunk_spans(text: str, size: int) -> list[tuple[int, int]]:
     """Start and end of each chunk; a chunk ends at the first word end past the next chunk's start."""
     spans = []
@@ -76,23 +81,30 @@ def stitch(starts: list[int], ends: list[np.ndarray], counts: list[np.ndarray],
     return np.concatenate(out) if out else np.empty(0, dtype="<u4")
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS, with_content: bool = False) -> DataFrame:
     """Token ids of every whole text.
 
     ``docs`` has doc_id and text; further columns are ignored.  Returns one row for each input row: doc_id and
     ``ids``, the ids as little-endian unsigned 32-bit integers in one binary value.  A null or empty text has no ids.
-    Strings that look like special tokens are ordinary text.
+    Strings that look like special tokens are ordinary text.  ``with_content`` adds the bytes that the ids decode to.
     """
     spark = text_batches(docs.sparkSession)
     shared = spark.sparkContext.broadcast(ranks)
     docs = docs.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    kinds = "doc_id long, ids binary" + ", content binary" * with_content
+
+    def result(doc_ids: pa.Array, ids: list[np.ndarray]) -> dict[str, pa.Array]:
+        columns = {"doc_id": doc_ids, "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+        if with_content:
+            columns["content"] = decoded(_encoding(shared.value), ids)
+        return columns
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(t or ""), dtype="<u4").tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [np.array(encoding.encode_ordinary(t or ""), dtype="<u4") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_pydict(result(batch.column(0), ids))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,23 +129,21 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHA
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "key", "start", "ends", "counts", "ids"])
 
     def join_chunks(table: pa.Table) -> pa.Table:
-        table = table.sort_by("start")
         starts = np.array(table["start"].to_pylist())
         # Rows repeated in the input bring each chunk several times.
-        firsts = np.flatnonzero(np.append(True, starts[1:] != starts[:-1]))
+        starts, firsts, copies = np.unique(starts, return_index=True, return_counts=True)
         read = lambda name, kind: [np.frombuffer(table[name][int(i)].as_py(), dtype=kind) for i in firsts]
-        ids = stitch(starts[firsts].tolist(), read("ends", "<i8"), read("counts", "<i8"), read("ids", "<u4"))
-        copies = int((starts == 0).sum())
-        return pa.table({"doc_id": table["doc_id"][:copies], "ids": pa.array([ids.tobytes()] * copies, pa.binary())})
+        ids = stitch(starts.tolist(), read("ends", "<i8"), read("counts", "<i8"), read("ids", "<u4"))
+        return pa.table(result(table["doc_id"][: copies[0]], [ids] * int(copies[0])))
 
-    short = docs.where(~is_long).mapInArrow(whole, "doc_id long, ids binary")
+    short = docs.where(~is_long).mapInArrow(whole, kinds)
     chunks = (
         docs.where(is_long).select("doc_id", "text", F.xxhash64("text").alias("key"))
         .mapInArrow(cut, "doc_id long, key long, start long, chunk string")
         .repartition("doc_id", "key", "start")
         .mapInArrow(encode_chunks, "doc_id long, key long, start long, ends binary, counts binary, ids binary")
     )
-    return short.union(chunks.groupBy("doc_id", "key").applyInArrow(join_chunks, "doc_id long, ids binary"))
+    return short.union(chunks.groupBy("doc_id", "key").applyInArrow(join_chunks, kinds))
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -143,15 +153,15 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in batches:
-            content = [encoding.decode_bytes(np.frombuffer(v or b"", dtype="<u4").tolist()) for v in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(content, pa.binary())], names=["doc_id", "ids", "content"])
+            content = decoded(encoding, [np.frombuffer(v or b"", dtype="<u4") for v in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns, content], names=["doc_id", "ids", "content"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, content binary")
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode every text, and return doc_id, n_tokens, ids_sha256 and decoded_sha256."""
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_documents(docs, ranks, with_content=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -38,3 +38,5 @@ def test_decoding_gives_the_text_back(spark, ranks):
     got = {r.doc_id: r.decoded_sha256 for r in byte_bpe.encoding_digests(docs, ranks).collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
     assert byte_bpe.encoding_digests(docs.limit(0), ranks).count() == 0
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, chunk_chars=50), ranks)
+    assert {r.doc_id: bytes(r.content).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(texts)}
