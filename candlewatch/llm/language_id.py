@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -135,16 +135,18 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Fit on at most ``sample_docs`` rows (doc_id, text, lang) of each language; rows with a null are left out.
+    """Fit on about ``sample_docs`` rows (doc_id, text, lang) of each language, or all if it has fewer.
+
+    Rows with a null text or lang are left out.
 
     Tasks count trigram buckets, so what reaches the driver is bounded by languages times buckets.
     """
     text_batches(labelled.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("lang", "text")
-    )
+    known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # Each id has its place between 0 and 1, so texts are chosen where they lie and none is moved.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31)
+    sample = known.join(sizes, "lang").where(place * F.col("n") < sample_docs).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
