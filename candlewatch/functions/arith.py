@@ -30,7 +30,7 @@ def finite_or_null(c: Column) -> Column:
 
 def ratio(a: Column, b: Column) -> Column:
     """``a / b``; ``±inf`` for a non-zero ``a`` over zero; null for 0/0 or a null side."""
-    return F.when(b != 0, F.try_divide(a, b)).when(a != 0, F.signum(a) * F.lit(INF))
+    return F.when(b != 0, F.try_divide(a, b)).when((b == 0) & (a != 0), F.signum(a) * F.lit(INF))
 
 
 def relative_change(current: Column, previous: Column) -> Column:

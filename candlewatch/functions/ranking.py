@@ -5,10 +5,10 @@ single task.  :func:`rank_rows` instead range-partitions the rows on the sort
 order, numbers each partition locally, and adds the row counts of the earlier
 partitions: the only data brought together is one count per partition and group.
 
-The input is read three times (to sample the range bounds, to count each
-partition and to number the rows), so it is checkpointed first: the plan that
-produces it runs once, and the checkpoint in the session's shared checkpoint
-folder survives the loss of an executor.
+The rows are checkpointed with their partition and their position in it, and both
+the counts and the ranks come from that one copy.  Each range partitioning samples
+its own bounds, so counts taken from a second one would belong to other partitions.
+The input is checkpointed too, as sampling and partitioning both read it.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ def rank_rows(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)))
     )
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     part_key = ["_part", *group_cols]
     counts = tagged.groupBy(*part_key).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")

@@ -135,9 +135,15 @@ def local_datetime(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
 # --- feature table -----------------------------------------------------------------
 
 
-def prepared_features(spark, tables_dir):
-    """The feature table: complete rows with changes, spread, turnover and rolling statistics."""
-    return _features(spark, tables_dir)
+def prepared_features(spark, tables_dir, output_dir: str | None = None):
+    """Store the feature table and read it back: changes, spread, turnover and rolling statistics of complete rows.
+
+    ``output_dir`` is replaced if it exists; by default every run has a folder of its own.
+    """
+    out = output_dir or new_run_dir(spark, "prepared_features")
+    built = _features(spark, tables_dir)
+    built.write.mode("overwrite").parquet(out)
+    return spark.read.schema(built.schema).parquet(out)
 
 
 def row_index(spark, tables_dir):
@@ -374,18 +380,24 @@ def candle_upsert(spark, tables_dir, batches: int = 2):
 # --- CSV datasets --------------------------------------------------------------------------------
 
 
-def csv_candle_sink(spark, tables_dir):
-    """Write current bars as a CSV dataset (header, one folder per symbol) and read it back."""
-    out = new_run_dir(spark, "csv_candle_sink")
+def csv_candle_sink(spark, tables_dir, output_dir: str | None = None):
+    """Write current bars as a CSV dataset (header, one folder per symbol) and read it back.
+
+    Earlier output in ``output_dir`` is replaced; by default every run has a folder of its own.
+    """
+    out = output_dir or new_run_dir(spark, "csv_candle_sink")
     bars = _bars(spark, tables_dir)
     cols = [*KEYS, "timestamp", *BAR_VALUES]
     csv_datasets.write_bars_csv(bars.select(*cols), out)
     return csv_datasets.read_bars_csv(spark, out, cols)
 
 
-def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
-    """Write current bars with their local wall-clock column as CSV (one folder per symbol) and read it back."""
-    out = new_run_dir(spark, "local_time_export")
+def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE, output_dir: str | None = None):
+    """Write current bars with their local wall-clock column as CSV (one folder per symbol) and read it back.
+
+    Earlier output in ``output_dir`` is replaced; by default every run has a folder of its own.
+    """
+    out = output_dir or new_run_dir(spark, "local_time_export")
     bars = csv_datasets.local_datetime_backfill(_bars(spark, tables_dir), zone)
     cols = [*KEYS, "timestamp", timefmt.LOCAL_DATETIME_COLUMN, *BAR_VALUES]
     csv_datasets.write_bars_csv(bars.select(*cols), out)
@@ -407,11 +419,11 @@ def _csv_tables(spark, tables_dir):
 
 
 def csv_candle_scan(spark, tables_dir, path: str | None = None):
-    """Typed rows of one export (by default the first registered path that has lines)."""
+    """Typed rows of one export (by default the first registered one that is usable)."""
     files, lines = _csv_tables(spark, tables_dir)
     if path is None:
-        first = files.join(lines.select("path").distinct(), "path", "left_semi").agg(F.min("path")).first()
-        path = first[0] if first else ""
+        usable = csv_lines.file_validity(lines).filter("fields_ok")
+        path = files.join(usable, "path", "left_semi").agg(F.min("path")).first()[0]
     return csv_lines.csv_candle_scan(lines, path)
 
 
@@ -451,7 +463,7 @@ def csv_candle_ingest(spark, tables_dir):
     typed, validity, rows = _parsed_once(spark, files, lines, run)
     rows = rows.select("path", "line_no", *KEYS, "timestamp", *BAR_VALUES)
     clustered_for_write(rows, "symbol", ["venue", "timestamp"]).write.partitionBy("symbol").parquet(f"{run}/candles")
-    stored = spark.read.parquet(f"{run}/candles")
+    stored = spark.read.schema(rows.schema).parquet(f"{run}/candles")
     csv_lines.file_status(files, lines, typed, validity, stored).write.parquet(f"{run}/file_status")
     return stored.select(*KEYS, "timestamp", *BAR_VALUES)
 
@@ -474,13 +486,15 @@ def symbol_status_counts(spark, tables_dir):
 # --- streaming -------------------------------------------------------------------------------------
 
 
-def stream_causal_scores(spark, tables_dir, max_files_per_trigger: int = 1):
-    """Score the candle table as a stream with per-series state and return the appended sink rows."""
+def stream_causal_scores(spark, tables_dir, slice_rows: int = causal_stream.SLICE_ROWS):
+    """Score the candle table as a stream with per-series state and return the appended sink rows.
+
+    The candles are fed in arrival order in slices of about ``slice_rows`` rows, however the table is cut into files.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "stream_causal_scores")
-    # A glob that matches exactly the candle table, so a single-file table can be a stream source.
-    source = f"{tables_dir.rstrip('/')}/[c]andles.parquet"
-    causal_stream.run_causal_stream(spark, source, f"{run}/sink", f"{run}/checkpoint", max_files_per_trigger=max_files_per_trigger)
+    causal_stream.write_arrival_slices(read_candles(spark, tables_dir), f"{run}/arrivals", slice_rows)
+    causal_stream.run_causal_stream(spark, f"{run}/arrivals", f"{run}/sink", f"{run}/checkpoint", max_files_per_trigger=1)
     return causal_stream.read_scored(spark, f"{run}/sink")
 
 

@@ -14,8 +14,8 @@ FEATURE_ORDER = "PARTITION BY venue, symbol ORDER BY row_idx"
 
 
 def _div(a: str, b: str) -> str:
-    """a / b; signed infinity for a non-zero a over zero; null for 0/0."""
-    return f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({a}) <> 0 THEN sign({a}) * 'inf'::DOUBLE END)"
+    """a / b; signed infinity for a non-zero a over zero; null for 0/0 or a null side."""
+    return f"(CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) WHEN ({b}) = 0 AND ({a}) <> 0 THEN sign({a}) * 'inf'::DOUBLE END)"
 
 
 def _nan_null(c: str) -> str:

@@ -50,12 +50,12 @@ def is_number_text(field: Column) -> Column:
 
 
 def parse_double(field: Column) -> Column:
-    return F.when(is_number_text(field), field.cast("double"))
+    return F.when(is_number_text(field), field.try_cast("double"))
 
 
 def parse_millis(field: Column) -> Column:
-    """Epoch milliseconds from plain or exponent text, kept exact through a decimal."""
-    return F.when(is_number_text(field), field.cast("decimal(38,6)").cast("long"))
+    """Epoch milliseconds from plain or exponent text, kept exact through a decimal; null if out of range."""
+    return F.when(is_number_text(field), field.try_cast("decimal(38,6)").try_cast("long"))
 
 
 def split_lines(csv_lines: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def typed_lines(csv_lines: DataFrame) -> DataFrame:
     valid = F.lit(True)
     for c in REQUIRED_COLUMNS:
         t = F.coalesce(texts[c], F.lit(""))
-        valid = valid & (is_null_text(t) | is_number_text(t))
+        parsed = parse_millis(t) if c == "timestamp" else parse_double(t)
+        valid = valid & (is_null_text(t) | parsed.isNotNull())
     typed = [parse_millis(texts["timestamp"]).alias("timestamp")] + [parse_double(texts[c]).alias(c) for c in BAR_VALUES]
     return joined.select("path", "line_no", *typed, valid.alias("fields_ok"))
 
@@ -115,8 +116,14 @@ def usable_lines(csv_lines: DataFrame, typed: DataFrame | None = None, validity:
 
 
 def csv_candle_scan(csv_lines: DataFrame, path: str) -> DataFrame:
-    """Typed rows of one export, in line order; an unusable file yields no rows."""
+    """Typed rows of one export, in line order.
+
+    Raises ValueError if the file has no lines, lacks a required column or has other text in a number field.
+    """
     one = csv_lines.filter(F.col("path") == F.lit(path))
+    state = file_validity(one).first()
+    if state is None or not state.fields_ok:
+        raise ValueError(f"{path}: {'no such export' if state is None else 'unusable export'}")
     return usable_lines(one).select("line_no", *REQUIRED_COLUMNS).orderBy("line_no")
 
 

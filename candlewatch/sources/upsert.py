@@ -78,8 +78,7 @@ def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, stagi
     """Merge ``deliveries`` into the bar table at ``table_dir``, rewriting only the bar dates they touch.
 
     The table is partitioned by ``bar_date``.  Its rows are read only for the dates
-    present in ``deliveries`` (a semi join on the partition column, which Spark
-    turns into dynamic partition pruning), merged with the deliveries by the
+    present in ``deliveries``, merged with the deliveries by the
     latest-``received_at`` rule, written to ``staging_dir`` (a new folder) and then
     written over the table with dynamic partition overwrite, which replaces those
     dates and leaves every other date untouched.  With ``exists`` false the table
@@ -90,8 +89,9 @@ def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, stagi
     cols = [*SERIES_KEYS, "timestamp", *BAR_VALUES, "received_at"]
     batch = with_bar_date(deliveries.select(*cols))
     if exists:
-        touched = batch.select(DATE_COLUMN).distinct()
-        current = read_bar_table(spark, table_dir).join(touched, DATE_COLUMN, "left_semi")
+        # The calendar bounds the number of dates, and literal dates always prune the scan.
+        dates = [row[0] for row in batch.select(DATE_COLUMN).distinct().collect()]
+        current = read_bar_table(spark, table_dir).filter(F.col(DATE_COLUMN).isin(dates))
         both = current.select(*cols, DATE_COLUMN).unionByName(batch)
     else:
         both = batch

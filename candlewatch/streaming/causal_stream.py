@@ -26,6 +26,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -65,6 +66,9 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+#: Rows of one micro-batch when a stored table is fed as a stream.
+SLICE_ROWS = 500_000
+
 
 def _value(x):
     if x is None:
@@ -213,6 +217,27 @@ def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK) ->
     )
 
 
+def write_arrival_slices(candles: DataFrame, folder: str, slice_rows: int = SLICE_ROWS) -> None:
+    """Write ``candles`` to ``folder`` as one file for each slice of arrival time, oldest first.
+
+    A file stream takes files in the order in which they were written, so each slice is a micro-batch and later
+    rows never come before earlier ones.  Rows received at the same time share a slice.  Rows without an arrival
+    time come first.
+    """
+    arrival = F.unix_micros("received_at")
+    slices = max(1, -(-candles.count() // slice_rows))
+    cuts = candles.agg(F.percentile_approx(arrival, [i / slices for i in range(1, slices)])).first()[0] if slices > 1 else []
+    edges = [None, *sorted(set(cuts or [])), None]
+    columns = candles.select(*CANDLE_SCHEMA.names)
+    for low, high in zip(edges, edges[1:]):
+        part = columns
+        if low is not None:
+            part = part.filter(arrival > low)
+        if high is not None:
+            part = part.filter(arrival.isNull() | (arrival <= high) if low is None else arrival <= high)
+        part.coalesce(1).write.mode("append").parquet(folder)
+
+
 def read_candle_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Candle parquet files under ``source`` as a stream."""
     reader = spark.readStream.schema(CANDLE_SCHEMA)

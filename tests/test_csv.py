@@ -48,9 +48,18 @@ def test_scan_binds_by_header(tables):
 
 
 @pytest.mark.parametrize("path", ["bad/no_close.csv", "bad/text.csv", "never/arrived.csv"])
-def test_scan_of_unusable_file_is_empty(tables, path):
+def test_scan_of_unusable_file_fails(tables, path):
     _, lines = tables
-    assert csv_lines.csv_candle_scan(lines, path).count() == 0
+    with pytest.raises(ValueError, match=path):
+        csv_lines.csv_candle_scan(lines, path)
+
+
+def test_out_of_range_number_spoils_only_its_file(spark):
+    head = "timestamp,open,high,low,close,volume"
+    rows = [("big.csv", 1, head), ("big.csv", 2, "1e30,1,1,1,1,1"), ("ok.csv", 1, head), ("ok.csv", 2, "60000,1,1,1,1,1")]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    assert {r.path: r.fields_ok for r in csv_lines.file_validity(lines).collect()} == {"big.csv": False, "ok.csv": True}
+    assert [r.path for r in csv_lines.usable_lines(lines).collect()] == ["ok.csv"]
 
 
 def test_symbol_file_scan_keeps_rows_with_bad_text(tables):

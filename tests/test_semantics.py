@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from candlewatch.functions.arith import ratio
 from candlewatch.functions.joins import join_reference
 from candlewatch.functions.ranking import rank_rows
 from candlewatch.operators import detectors, listings, patterns, scores
@@ -162,6 +163,18 @@ def test_rank_rows_matches_a_full_sort(spark):
     assert got == want
 
 
+def test_ranks_are_consecutive_over_many_partitions(spark):
+    rows = spark.range(300_000, numPartitions=8).select("id", F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    ranked = rank_rows(rows, [F.col("v").asc()], num_partitions=5).toPandas().sort_values("v")
+    assert ranked["rank"].tolist() == list(range(1, 300_001))
+
+
+def test_ratio_with_null_and_zero(spark):
+    rows = spark.createDataFrame([(1.0, None), (1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0), (3.0, 2.0)], "a double, b double")
+    got = [r[0] for r in rows.select(ratio(F.col("a"), F.col("b"))).collect()]
+    assert got == [None, float("inf"), float("-inf"), None, None, 1.5]
+
+
 def test_change_sample_is_bounded_distinct_and_repeatable(spark):
     rows = _series("v", "A", 700, 10) + _series("v", "B", 100, 11) + _series("v", "C", 20, 12)
     feats = prepared_features(_bars(spark, rows))

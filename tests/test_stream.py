@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from candlewatch.plans import jobs
 from candlewatch.operators.features import prepared_features
 from candlewatch.operators.scores import causal_anomalies
 from candlewatch.schema import CANDLE_SCHEMA
@@ -88,3 +89,11 @@ def test_stream_resumes_after_stop(spark, tmp_path):
     got = _rows_of(causal_stream.read_scored(spark, sink))
     assert got == _batch_expected(spark, rows)
     assert len(got) == len({(v, s, t) for v, s, t, _, _ in got})
+
+
+def test_scores_do_not_depend_on_the_files_of_the_table(spark, data_dir, tmp_path):
+    candles = spark.read.parquet(f"{data_dir}/sf0.001/candles.parquet")
+    candles.repartition(8, "timestamp").write.parquet(f"{tmp_path}/candles.parquet")
+    whole = jobs.stream_causal_scores(spark, f"{data_dir}/sf0.001").collect()
+    hashed = jobs.stream_causal_scores(spark, str(tmp_path), slice_rows=700).collect()
+    assert len(whole) > 100 and sorted(map(tuple, whole)) == sorted(map(tuple, hashed))
