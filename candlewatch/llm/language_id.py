@@ -144,9 +144,10 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     text_batches(labelled.sparkSession)
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    # Each id has its place between 0 and 1, so texts are chosen where they lie and none is moved.
+    # Each id has its place between 0 and 1, so texts are chosen where they lie and none is moved.  The table of
+    # sizes has one row for each language.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31)
-    sample = known.join(sizes, "lang").where(place * F.col("n") < sample_docs).select("lang", "text")
+    sample = known.join(F.broadcast(sizes), "lang").where(place * F.col("n") < sample_docs).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
