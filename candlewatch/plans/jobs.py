@@ -5,6 +5,10 @@
 session to UTC, builds its plan from the library operators and returns the
 result without collecting it.  Jobs that must write datasets do so under a
 fresh folder below the output root (see :mod:`candlewatch.session`).
+
+Jobs over the feature table take ``features_dir``: a folder in which
+:func:`prepared_features` has stored it.  Without one they build the features
+from the candles.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 
 from candlewatch.functions import timefmt
 from candlewatch.functions.joins import join_reference
-from candlewatch.operators import detectors, features, listings, patterns, quality, ranking, scores, summaries
+from candlewatch.functions.ranking import rank_rows
+from candlewatch.operators import alerts, detectors, features, listings, patterns, quality, ranking, rollup, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, use_utc
 from candlewatch.sources import bars as bars_mod
-from candlewatch.sources import csv_datasets, csv_lines, upsert
+from candlewatch.sources import csv_datasets, csv_lines, text_files, upsert
 from candlewatch.sources.tables import clustered_for_write, read_candles, read_table
 from candlewatch.streaming import causal_stream
 
@@ -30,7 +35,10 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars_mod.current_bars(read_candles(spark, tables_dir))
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> DataFrame:
+    if features_dir:
+        use_utc(spark)
+        return spark.read.parquet(features_dir)
     return features.prepared_features(_bars(spark, tables_dir))
 
 
@@ -146,173 +154,173 @@ def prepared_features(spark, tables_dir, output_dir: str | None = None):
     return spark.read.schema(built.schema).parquet(out)
 
 
-def row_index(spark, tables_dir):
+def row_index(spark, tables_dir, features_dir: str | None = None):
     """Zero-based position of each feature row within its series."""
-    return _features(spark, tables_dir).select(*KEYS, "timestamp", "row_idx")
+    return _features(spark, tables_dir, features_dir).select(*KEYS, "timestamp", "row_idx")
 
 
 # --- detectors ---------------------------------------------------------------------------
 
 
-def zscore_outliers(spark, tables_dir):
-    return detectors.zscore_outliers(_features(spark, tables_dir))
+def zscore_outliers(spark, tables_dir, columns=detectors.OUTLIER_COLUMNS, z: float = 3.0, features_dir: str | None = None):
+    return detectors.zscore_outliers(_features(spark, tables_dir, features_dir), columns=columns, z=z)
 
 
-def iqr_outliers(spark, tables_dir):
-    return detectors.iqr_outliers(_features(spark, tables_dir))
+def iqr_outliers(spark, tables_dir, columns=detectors.OUTLIER_COLUMNS, k: float = 1.5, features_dir: str | None = None):
+    return detectors.iqr_outliers(_features(spark, tables_dir, features_dir), columns=columns, k=k)
 
 
-def flagged_rows(spark, tables_dir):
-    return detectors.flagged_rows(_features(spark, tables_dir))
+def flagged_rows(spark, tables_dir, features_dir: str | None = None):
+    return detectors.flagged_rows(_features(spark, tables_dir, features_dir))
 
 
-def price_volatility_anomalies(spark, tables_dir):
-    return detectors.price_volatility_anomalies(_features(spark, tables_dir))
+def price_volatility_anomalies(spark, tables_dir, k: float = 2.5, features_dir: str | None = None):
+    return detectors.price_volatility_anomalies(_features(spark, tables_dir, features_dir), k=k)
 
 
-def volume_volatility_anomalies(spark, tables_dir):
-    return detectors.volume_volatility_anomalies(_features(spark, tables_dir))
+def volume_volatility_anomalies(spark, tables_dir, k: float = 2.5, features_dir: str | None = None):
+    return detectors.volume_volatility_anomalies(_features(spark, tables_dir, features_dir), k=k)
 
 
-def joint_volatility_anomalies(spark, tables_dir):
-    return detectors.joint_volatility_anomalies(_features(spark, tables_dir))
+def joint_volatility_anomalies(spark, tables_dir, k: float = 2.5, features_dir: str | None = None):
+    return detectors.joint_volatility_anomalies(_features(spark, tables_dir, features_dir), k=k)
 
 
-def percentile_anomalies(spark, tables_dir):
-    return detectors.percentile_anomalies(_features(spark, tables_dir))
+def percentile_anomalies(spark, tables_dir, p: float = 95, features_dir: str | None = None):
+    return detectors.percentile_anomalies(_features(spark, tables_dir, features_dir), p=p)
 
 
-def approx_percentile_anomalies(spark, tables_dir):
-    return detectors.approx_percentile_anomalies(_features(spark, tables_dir))
+def approx_percentile_anomalies(spark, tables_dir, p: float = 95, accuracy: int = 10000, features_dir: str | None = None):
+    return detectors.approx_percentile_anomalies(_features(spark, tables_dir, features_dir), p=p, accuracy=accuracy)
 
 
-def high_volatility_bars(spark, tables_dir):
-    return detectors.high_volatility_bars(_features(spark, tables_dir))
+def high_volatility_bars(spark, tables_dir, q: float = 0.9, features_dir: str | None = None):
+    return detectors.high_volatility_bars(_features(spark, tables_dir, features_dir), q=q)
 
 
-def rolling_minmax_scale(spark, tables_dir):
-    return scores.rolling_minmax_scale(_features(spark, tables_dir))
+def rolling_minmax_scale(spark, tables_dir, features_dir: str | None = None):
+    return scores.rolling_minmax_scale(_features(spark, tables_dir, features_dir))
 
 
-def composite_score(spark, tables_dir):
-    return scores.composite_score(_features(spark, tables_dir))
+def composite_score(spark, tables_dir, features_dir: str | None = None):
+    return scores.composite_score(_features(spark, tables_dir, features_dir))
 
 
-def composite_anomalies(spark, tables_dir):
-    return scores.composite_anomalies(_features(spark, tables_dir))
+def composite_anomalies(spark, tables_dir, features_dir: str | None = None):
+    return scores.composite_anomalies(_features(spark, tables_dir, features_dir))
 
 
-def trailing_baseline(spark, tables_dir):
-    return scores.trailing_baseline(_features(spark, tables_dir))
+def trailing_baseline(spark, tables_dir, lookback: int = scores.CAUSAL_LOOKBACK, features_dir: str | None = None):
+    return scores.trailing_baseline(_features(spark, tables_dir, features_dir), lookback=lookback)
 
 
-def causal_score(spark, tables_dir):
-    return scores.causal_score(_features(spark, tables_dir))
+def causal_score(spark, tables_dir, lookback: int = scores.CAUSAL_LOOKBACK, features_dir: str | None = None):
+    return scores.causal_score(_features(spark, tables_dir, features_dir), lookback=lookback)
 
 
-def causal_anomalies(spark, tables_dir):
-    return scores.causal_anomalies(_features(spark, tables_dir))
+def causal_anomalies(spark, tables_dir, lookback: int = scores.CAUSAL_LOOKBACK, features_dir: str | None = None):
+    return scores.causal_anomalies(_features(spark, tables_dir, features_dir), lookback=lookback)
 
 
 # --- patterns ---------------------------------------------------------------------------------
 
 
-def volatility_clusters(spark, tables_dir):
-    return patterns.volatility_clusters(_features(spark, tables_dir))
+def volatility_clusters(spark, tables_dir, q: float = 0.9, min_length: int = patterns.CLUSTER_MIN_LENGTH, include_open: bool = False, features_dir: str | None = None):
+    return patterns.volatility_clusters(_features(spark, tables_dir, features_dir), q=q, min_length=min_length, include_open=include_open)
 
 
-def cluster_count(spark, tables_dir):
-    return patterns.cluster_count(_features(spark, tables_dir))
+def cluster_count(spark, tables_dir, q: float = 0.9, min_length: int = patterns.CLUSTER_MIN_LENGTH, include_open: bool = False, features_dir: str | None = None):
+    return patterns.cluster_count(_features(spark, tables_dir, features_dir), q=q, min_length=min_length, include_open=include_open)
 
 
-def hourly_profile(spark, tables_dir):
-    return patterns.hourly_profile(_features(spark, tables_dir))
+def hourly_profile(spark, tables_dir, features_dir: str | None = None):
+    return patterns.hourly_profile(_features(spark, tables_dir, features_dir))
 
 
-def price_volume_correlation(spark, tables_dir):
-    return patterns.price_volume_correlation(_features(spark, tables_dir))
+def price_volume_correlation(spark, tables_dir, features_dir: str | None = None):
+    return patterns.price_volume_correlation(_features(spark, tables_dir, features_dir))
 
 
-def hourly_anomaly_counts(spark, tables_dir):
-    return patterns.hourly_anomaly_counts(_features(spark, tables_dir))
+def hourly_anomaly_counts(spark, tables_dir, features_dir: str | None = None):
+    return patterns.hourly_anomaly_counts(_features(spark, tables_dir, features_dir))
 
 
-def score_histogram(spark, tables_dir):
-    return patterns.score_histogram(_features(spark, tables_dir))
+def score_histogram(spark, tables_dir, bins: int = patterns.HISTOGRAM_BINS, features_dir: str | None = None):
+    return patterns.score_histogram(_features(spark, tables_dir, features_dir), bins=bins)
 
 
-def series_with_thresholds(spark, tables_dir):
-    return patterns.series_with_thresholds(_features(spark, tables_dir))
+def series_with_thresholds(spark, tables_dir, features_dir: str | None = None):
+    return patterns.series_with_thresholds(_features(spark, tables_dir, features_dir))
 
 
 # --- summaries -------------------------------------------------------------------------------
 
 
-def outlier_summary(spark, tables_dir):
-    return summaries.outlier_summary(_features(spark, tables_dir))
+def outlier_summary(spark, tables_dir, method: str = "iqr", features_dir: str | None = None):
+    return summaries.outlier_summary(_features(spark, tables_dir, features_dir), method=method)
 
 
-def volatility_summary(spark, tables_dir):
-    return summaries.volatility_summary(_features(spark, tables_dir))
+def volatility_summary(spark, tables_dir, k: float = 2.5, features_dir: str | None = None):
+    return summaries.volatility_summary(_features(spark, tables_dir, features_dir), k=k)
 
 
-def percentile_summary(spark, tables_dir):
-    return summaries.percentile_summary(_features(spark, tables_dir))
+def percentile_summary(spark, tables_dir, p: float = 95, features_dir: str | None = None):
+    return summaries.percentile_summary(_features(spark, tables_dir, features_dir), p=p)
 
 
-def composite_summary(spark, tables_dir):
-    return summaries.composite_summary(_features(spark, tables_dir))
+def composite_summary(spark, tables_dir, features_dir: str | None = None):
+    return summaries.composite_summary(_features(spark, tables_dir, features_dir))
 
 
-def causal_summary(spark, tables_dir):
-    return summaries.causal_summary(_features(spark, tables_dir))
+def causal_summary(spark, tables_dir, features_dir: str | None = None):
+    return summaries.causal_summary(_features(spark, tables_dir, features_dir))
 
 
 # --- listings ----------------------------------------------------------------------------------
 
 
-def recent_outliers(spark, tables_dir):
-    return listings.recent_outliers(_features(spark, tables_dir))
+def recent_outliers(spark, tables_dir, features_dir: str | None = None):
+    return listings.recent_outliers(_features(spark, tables_dir, features_dir))
 
 
-def recent_percentile_anomalies(spark, tables_dir):
-    return listings.recent_percentile_anomalies(_features(spark, tables_dir))
+def recent_percentile_anomalies(spark, tables_dir, features_dir: str | None = None):
+    return listings.recent_percentile_anomalies(_features(spark, tables_dir, features_dir))
 
 
-def top_composite_scores(spark, tables_dir):
-    return listings.top_composite_scores(_features(spark, tables_dir))
+def top_composite_scores(spark, tables_dir, features_dir: str | None = None):
+    return listings.top_composite_scores(_features(spark, tables_dir, features_dir))
 
 
-def recent_clusters(spark, tables_dir):
-    return listings.recent_clusters(_features(spark, tables_dir))
+def recent_clusters(spark, tables_dir, features_dir: str | None = None):
+    return listings.recent_clusters(_features(spark, tables_dir, features_dir))
 
 
-def recent_causal_anomalies(spark, tables_dir):
-    return listings.recent_causal_anomalies(_features(spark, tables_dir))
+def recent_causal_anomalies(spark, tables_dir, features_dir: str | None = None):
+    return listings.recent_causal_anomalies(_features(spark, tables_dir, features_dir))
 
 
-def change_sample(spark, tables_dir):
-    return listings.change_sample(_features(spark, tables_dir))
+def change_sample(spark, tables_dir, n: int = 500, seed: int = listings.CHANGE_SAMPLE_SEED, features_dir: str | None = None):
+    return listings.change_sample(_features(spark, tables_dir, features_dir), n=n, seed=seed)
 
 
 # --- rankings -------------------------------------------------------------------------------------
 
 
-def method_counts(spark, tables_dir):
-    return ranking.method_counts(_features(spark, tables_dir))
+def method_counts(spark, tables_dir, features_dir: str | None = None):
+    return ranking.method_counts(_features(spark, tables_dir, features_dir))
 
 
-def venue_method_counts(spark, tables_dir):
+def venue_method_counts(spark, tables_dir, features_dir: str | None = None):
     """Per venue and method: series with feature rows, their feature rows and their summed anomaly count."""
-    return ranking.venue_method_counts(_features(spark, tables_dir))
+    return ranking.venue_method_counts(_features(spark, tables_dir, features_dir))
 
 
-def method_ranking(spark, tables_dir):
-    return ranking.method_ranking(ranking.method_totals(_features(spark, tables_dir)))
+def method_ranking(spark, tables_dir, features_dir: str | None = None):
+    return ranking.method_ranking(ranking.method_totals(_features(spark, tables_dir, features_dir)))
 
 
-def overall_ranking(spark, tables_dir):
-    return ranking.overall_ranking(ranking.method_totals(_features(spark, tables_dir)))
+def overall_ranking(spark, tables_dir, features_dir: str | None = None):
+    return ranking.overall_ranking(ranking.method_totals(_features(spark, tables_dir, features_dir)))
 
 
 def anomaly_ranking_run(spark, tables_dir):
@@ -356,9 +364,11 @@ def bar_quality_audit(spark, tables_dir):
     return quality.bar_quality_audit(read_candles(spark, tables_dir))
 
 
-def candle_upsert(spark, tables_dir, batches: int = 2):
+def candle_upsert(spark, tables_dir, batches: int = 2, table_dir: str | None = None):
     """Merge the delivered candles into a current-bar table in ``batches`` arrival-ordered slices.
 
+    ``table_dir`` is the table to merge into, created if there is none; by default every run has a table of its own.
+
     The table is partitioned by bar date; each slice is merged into it in place,
     rewriting only the dates the slice touches (late bars touch a few recent dates).
     The result is the final table.
@@ -371,9 +381,10 @@ def candle_upsert(spark, tables_dir, batches: int = 2):
     micros = F.unix_micros(F.col("received_at"))
     slice_no = F.least(F.lit(batches - 1), F.floor((micros - F.lit(lo)) * F.lit(batches) / F.lit(hi - lo + 1)).cast("int"))
     sliced = candles.withColumn("_slice", slice_no)
-    table = f"{run}/bars"
+    table = table_dir or f"{run}/bars"
+    exists = upsert.bar_table_exists(spark, table)
     for i in range(batches):
-        upsert.merge_into(spark, table, sliced.filter(F.col("_slice") == i).drop("_slice"), f"{run}/staging-{i}", exists=i > 0)
+        upsert.merge_into(spark, table, sliced.filter(F.col("_slice") == i).drop("_slice"), f"{run}/staging-{i}", exists=exists or i > 0)
     return upsert.read_bar_table(spark, table).select(*upsert.MERGED_COLUMNS)
 
 
@@ -395,10 +406,17 @@ def csv_candle_sink(spark, tables_dir, output_dir: str | None = None):
 def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE, output_dir: str | None = None):
     """Write current bars with their local wall-clock column as CSV (one folder per symbol) and read it back.
 
-    Earlier output in ``output_dir`` is replaced; by default every run has a folder of its own.
+    Candles that already carry that column keep it.  Earlier output in ``output_dir`` is replaced; by default every
+    run has a folder of its own.
     """
     out = output_dir or new_run_dir(spark, "local_time_export")
-    bars = csv_datasets.local_datetime_backfill(_bars(spark, tables_dir), zone)
+    use_utc(spark)
+    candles = read_candles(spark, tables_dir)
+    given = [c for c in candles.columns if c == timefmt.LOCAL_DATETIME_COLUMN]
+    bars = bars_mod.current_bars(candles, carried=given)
+    if given:
+        bars = bars.withColumn(given[0], F.col(given[0]).try_cast("timestamp_ntz"))
+    bars = csv_datasets.local_datetime_backfill(bars, zone)
     cols = [*KEYS, "timestamp", timefmt.LOCAL_DATETIME_COLUMN, *BAR_VALUES]
     csv_datasets.write_bars_csv(bars.select(*cols), out)
     return csv_datasets.read_bars_csv(spark, out, cols)
@@ -446,9 +464,11 @@ def file_ingest_status(spark, tables_dir):
 
 def _parsed_once(spark, files, lines, run):
     """Parse the export lines once into ``run/typed_lines`` and derive validity and usable rows from it."""
-    csv_lines.typed_lines(lines).write.parquet(f"{run}/typed_lines")
+    csv_lines.headers(lines).write.parquet(f"{run}/headers")
+    heads = spark.read.parquet(f"{run}/headers")
+    csv_lines.typed_lines(lines, heads).write.parquet(f"{run}/typed_lines")
     typed = spark.read.parquet(f"{run}/typed_lines")
-    validity = csv_lines.file_validity(lines, typed)
+    validity = csv_lines.file_validity(lines, typed, heads)
     return typed, validity, csv_lines.csv_candle_rows(files, lines, typed, validity)
 
 
@@ -468,21 +488,59 @@ def csv_candle_ingest(spark, tables_dir):
     return stored.select(*KEYS, "timestamp", *BAR_VALUES)
 
 
-def symbol_status_counts(spark, tables_dir):
-    """Per registered export and method: status and anomaly count (zeros unless the file is ok)."""
-    files, lines = _csv_tables(spark, tables_dir)
-    typed, validity, rows = _parsed_once(spark, files, lines, new_run_dir(spark, "symbol_status_counts"))
+def _export_counts(spark, files, lines, run):
+    """Status and the five anomaly counts of every registered export; all zeros unless its status is ok."""
+    typed, validity, rows = _parsed_once(spark, files, lines, run)
     status = csv_lines.file_status(files, lines, typed, validity, rows)
     totals = ranking.method_totals(csv_lines.file_features(rows), keys=csv_lines.FILE_KEY)
     joined = status.join(totals.drop("feature_rows"), "path", "left")
     ok = F.col("status") == "ok"
-    counts = joined.select(
+    return joined.select(
         "path", "venue", "symbol", "status",
         *[F.when(ok, F.coalesce(F.col(m), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(m) for m in METHODS],
     )
+
+
+def symbol_status_counts(spark, tables_dir):
+    """Per registered export and method: status and anomaly count (zeros unless the file is ok)."""
+    files, lines = _csv_tables(spark, tables_dir)
+    counts = _export_counts(spark, files, lines, new_run_dir(spark, "symbol_status_counts"))
     return ranking.to_long(counts, keys=("path", "venue", "symbol", "status"))
 
 
+def export_folder_ranking(spark, files: DataFrame, folder: str, output_dir: str | None = None):
+    """Rank the CSV exports in ``folder`` by their anomalies over all five methods.
+
+    ``files`` registers them (``path`` below the folder, ``venue``, ``symbol``).  Files that are missing, malformed or
+    too short rank with zeros; unregistered ones are ignored.  The ranking within each method is written to
+    ``method_ranking`` below ``output_dir``, replacing an earlier one; by default every run has a folder of its own.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "export_folder_ranking")
+    lines = text_files.read_text_files(spark, folder, f"{run}/lines")
+    _export_counts(spark, files, lines, run).write.parquet(f"{run}/counts")
+    counts = spark.read.parquet(f"{run}/counts")
+    ties = [F.col(c).asc() for c in ("symbol", "venue", "path")]
+    by_method = rank_rows(ranking.to_long(counts, keys=("path", "venue", "symbol", "status")), [F.col("anomaly_count").desc(), *ties], ["method"])
+    by_method.write.mode("overwrite").parquet(f"{output_dir or run}/method_ranking")
+    ranked = rank_rows(ranking.with_total(counts), [F.col("total").desc(), *ties])
+    return ranked.select("rank", "path", "venue", "symbol", "status", "total", *METHODS)
+
+
+def export_local_time_rewrite(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE, output_dir: str | None = None):
+    """Write every CSV export anew with its local time after ``timestamp``, and return the lines of the new files.
+
+    Files of an earlier run in ``output_dir`` are replaced; by default every run has a folder of its own.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "export_local_time_rewrite")
+    out = output_dir or f"{run}/exports"
+    csv_lines.with_local_time_field(read_table(spark, tables_dir, "csv_lines"), zone).write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    text_files.write_text_files(lines, out)
+    return lines
+
+
 # --- streaming -------------------------------------------------------------------------------------
 
 
@@ -512,12 +570,41 @@ def venue_local_datetime(spark, tables_dir):
     return joined.select(*KEYS, "timestamp", "zone", timefmt.local_datetime_in(F.col("timestamp"), F.col("zone")).alias("local_datetime"))
 
 
-def venue_hourly_profile(spark, tables_dir):
+def venue_hourly_profile(spark, tables_dir, features_dir: str | None = None):
     """Hourly profile of the feature rows by the hour of day in each venue's home zone."""
     zones = read_table(spark, tables_dir, "venues")
-    return patterns.venue_hourly_profile(_features(spark, tables_dir), zones)
+    return patterns.venue_hourly_profile(_features(spark, tables_dir, features_dir), zones)
 
 
 def gap_report(spark, tables_dir):
     """Each outage of each series: first and last missing minute and how many minutes are missing."""
     return quality.gap_report(_bars(spark, tables_dir))
+
+
+# --- alerts and longer bars ---------------------------------------------------------------------------
+
+
+def anomaly_event_table(spark, tables_dir, features_dir: str | None = None):
+    """Every bar that at least one of the five methods flags, with the flag of each method."""
+    return alerts.anomaly_event_table(_features(spark, tables_dir, features_dir))
+
+
+def alert_aftermath(spark, tables_dir, horizons=alerts.HORIZONS, features_dir: str | None = None):
+    """How far prices move after alerts and after calm bars, per series and horizon."""
+    return alerts.alert_aftermath(_features(spark, tables_dir, features_dir), horizons)
+
+
+def market_wide_anomalies(spark, tables_dir, features_dir: str | None = None):
+    """How many series raise an alert in the same minute."""
+    return alerts.market_wide_anomalies(_features(spark, tables_dir, features_dir))
+
+
+def alert_revision_audit(spark, tables_dir):
+    """Every alert, and whether later revisions of the bars kept it, retracted it or raised it anew."""
+    use_utc(spark)
+    return alerts.alert_revision_audit(read_candles(spark, tables_dir))
+
+
+def bar_rollup(spark, tables_dir, minutes=rollup.INTERVAL_MINUTES):
+    """Current bars rolled up to longer bars."""
+    return rollup.bar_rollup(_bars(spark, tables_dir), minutes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.functions.arith import nan_to_null
-from candlewatch.schema import BAR_VALUES, CANDLE_COLUMNS, SERIES_KEYS, require_columns
+from candlewatch.schema import BAR_VALUES, SERIES_KEYS, require_columns
 
 
 def ohlcv_projection(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -37,26 +37,27 @@ def complete_rows(candles: DataFrame) -> DataFrame:
     return candles.filter(cond)
 
 
-def latest_deliveries(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_nan: bool = False) -> DataFrame:
+def latest_deliveries(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_nan: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """One row per ``(keys, timestamp)``: the delivery with the greatest ``received_at``.
 
     Each value is taken with ``max_by(value, received_at)``.  Every column makes the
     same choice because the choice depends on ``received_at`` alone, so the values
     of one row are never mixed with another's, and the aggregate stays a
-    partial/final hash aggregate with fixed-width buffers.
+    partial/final hash aggregate with fixed-width buffers.  Further columns named in
+    ``carried`` come from the same delivery.
     """
     require_columns(candles, [*keys, "timestamp", *BAR_VALUES, "received_at"], "candle table")
     order = F.col("received_at")
-    aggs = [F.max_by(F.col(v), order).alias(v) for v in BAR_VALUES]
+    aggs = [F.max_by(F.col(v), order).alias(v) for v in (*BAR_VALUES, *carried)]
     merged = candles.groupBy(*keys, "timestamp").agg(*aggs, F.max(order).alias("received_at"))
     if keep_nan:
-        return merged.select(*keys, "timestamp", *BAR_VALUES, "received_at")
-    return merged.select(*keys, "timestamp", *[nan_to_null(F.col(v)).alias(v) for v in BAR_VALUES], "received_at")
+        return merged.select(*keys, "timestamp", *BAR_VALUES, *carried, "received_at")
+    return merged.select(*keys, "timestamp", *[nan_to_null(F.col(v)).alias(v) for v in BAR_VALUES], *carried, "received_at")
 
 
-def current_bars(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def current_bars(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, carried: Sequence[str] = ()) -> DataFrame:
     """Current bars: latest delivery per ``(keys, timestamp)``, NaN as null, without ``received_at``."""
-    return latest_deliveries(candles, keys).drop("received_at")
+    return latest_deliveries(candles, keys, carried=carried).drop("received_at")
 
 
 def first_line_bars(rows: DataFrame, keys: Sequence[str], order_col: str = "line_no") -> DataFrame:
@@ -64,6 +65,3 @@ def first_line_bars(rows: DataFrame, keys: Sequence[str], order_col: str = "line
     order = F.col(order_col)
     aggs = [F.min_by(F.col(v), order).alias(v) for v in BAR_VALUES]
     return rows.groupBy(*keys, "timestamp").agg(*aggs).select(*keys, "timestamp", *BAR_VALUES)
-
-
-CANDLE_COLUMN_ORDER = CANDLE_COLUMNS

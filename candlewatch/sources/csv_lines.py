@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewatch.functions.timefmt import DEFAULT_LOCAL_ZONE, LOCAL_DATETIME_COLUMN
 from candlewatch.operators.features import prepared_features
 from candlewatch.sources.bars import first_line_bars
 from candlewatch.schema import BAR_VALUES
@@ -76,13 +77,14 @@ def headers(csv_lines: DataFrame) -> DataFrame:
     return per_file.select("path", "data_lines", *[pos[c].alias(f"_pos_{c}") for c in REQUIRED_COLUMNS], has_all.alias("header_ok"))
 
 
-def typed_lines(csv_lines: DataFrame) -> DataFrame:
+def typed_lines(csv_lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Every data line of a file whose header names all required columns, with raw texts and typed values.
 
     Columns: ``path, line_no``, the six typed columns, and ``fields_ok`` (all six texts valid).
+    ``heads`` is the output of :func:`headers` when the caller has already stored it.
     """
     parts = split_lines(csv_lines).filter(F.col("line_no") > 1)
-    heads = headers(csv_lines).filter(F.col("header_ok"))
+    heads = (headers(csv_lines) if heads is None else heads).filter(F.col("header_ok"))
     joined = parts.join(heads, "path")
     texts = {c: F.try_element_at(F.col("fields"), F.col(f"_pos_{c}")) for c in REQUIRED_COLUMNS}
     valid = F.lit(True)
@@ -94,13 +96,14 @@ def typed_lines(csv_lines: DataFrame) -> DataFrame:
     return joined.select("path", "line_no", *typed, valid.alias("fields_ok"))
 
 
-def file_validity(csv_lines: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+def file_validity(csv_lines: DataFrame, typed: DataFrame | None = None, heads: DataFrame | None = None) -> DataFrame:
     """Per file with lines: ``data_lines``, ``header_ok`` and ``fields_ok`` (every required field valid).
 
-    ``typed`` is the output of :func:`typed_lines` when the caller has already stored it.
+    ``typed`` and ``heads`` are the outputs of :func:`typed_lines` and :func:`headers` when the caller has already
+    stored them.
     """
-    heads = headers(csv_lines)
-    typed = typed_lines(csv_lines) if typed is None else typed
+    heads = headers(csv_lines) if heads is None else heads
+    typed = typed_lines(csv_lines, heads) if typed is None else typed
     bad = typed.groupBy("path").agg(F.count_if(~F.col("fields_ok")).alias("_bad"))
     return heads.join(bad, "path", "left").select(
         "path", "data_lines", "header_ok", (F.col("header_ok") & (F.coalesce(F.col("_bad"), F.lit(0)) == 0)).alias("fields_ok")
@@ -173,3 +176,45 @@ def file_status(
         .otherwise(F.lit("ok"))
     )
     return j.select("path", "venue", "symbol", status.alias("status"), F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"))
+
+
+def _local_time_text(field: Column, zone: str) -> Column:
+    """Wall-clock time in ``zone`` with its offset, from epoch milliseconds as text; empty if there is no such date."""
+    micros = F.when(is_number_text(field), (field.try_cast("decimal(18,3)") * 1000).cast("long"))
+    # Two days beyond the years 1 to 9999: whatever the zone, the year of the local time decides.
+    micros = F.when(micros.between(-62135769600000000, 253402473600000000), micros)
+    utc = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=micros.cast("decimal(24,6)") / F.lit(1000000))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    offset = F.abs(local - utc)
+    hours, minutes, seconds = [F.extract(F.lit(unit), offset).cast("int") for unit in ("HOUR", "MINUTE", "SECOND")]
+    fraction = F.pmod(micros, F.lit(1000000))
+    text = F.concat(
+        F.substring(local.cast("string"), 1, 19),
+        F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise(""),
+        F.when(local < utc, "-").otherwise("+"),
+        F.format_string("%02d:%02d", hours, minutes),
+        F.when(seconds > 0, F.format_string(":%02d", seconds)).otherwise(""),
+    )
+    return F.coalesce(F.when(F.year(local).between(1, 9999), text), F.lit(""))
+
+
+def with_local_time_field(csv_lines: DataFrame, zone: str = DEFAULT_LOCAL_ZONE) -> DataFrame:
+    """The same lines with the local time as a new field after ``timestamp``; all other characters stay.
+
+    Files whose header lacks ``timestamp`` or already names the new field, and lines too short to hold a timestamp,
+    come back unchanged.
+    """
+    names = split_fields(F.col("line"))
+    heads = csv_lines.filter("line_no = 1").dropDuplicates(["path"]).filter(~F.array_contains(names, LOCAL_DATETIME_COLUMN))
+    heads = heads.select("path", F.array_position(names, "timestamp").cast("int").alias("_at")).filter("_at > 0")
+    joined = csv_lines.join(heads, "path", "left")
+    raw = F.split(F.regexp_replace("line", r"\r$", ""), ",", -1)
+    added = F.when(F.col("line_no") == 1, F.lit(LOCAL_DATETIME_COLUMN)).otherwise(
+        _local_time_text(F.try_element_at(split_fields(F.col("line")), F.col("_at")), zone)
+    )
+    changed = F.concat(
+        F.array_join(F.slice(raw, F.lit(1), F.col("_at")), ","), F.lit(","), added,
+        F.when(F.size(raw) > F.col("_at"), F.concat(F.lit(","), F.array_join(F.slice(raw, F.col("_at") + 1, F.size(raw)), ","))).otherwise(""),
+        F.when(F.col("line").endswith("\r"), "\r").otherwise(""),
+    )
+    return joined.select("path", "line_no", F.when(F.size(raw) >= F.col("_at"), changed).otherwise(F.col("line")).alias("line"))

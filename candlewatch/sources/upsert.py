@@ -6,8 +6,6 @@ over the union of the table and the new deliveries, so it is independent of
 input order and of how deliveries are split into batches, and merging a table
 with itself changes nothing.
 
-Two ways to keep the table: :func:`upsert_snapshot` writes each merge as a new
-snapshot folder (earlier snapshots stay for readers that still use them), and
 :func:`merge_into` keeps one table partitioned by bar date and rewrites only the
 dates a batch touches, which is what a large table needs.
 """
@@ -34,19 +32,6 @@ def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, keys: Seq
     return latest_deliveries(both, keys).select(*cols)
 
 
-def upsert_snapshot(spark: SparkSession, previous_dir: str | None, deliveries: DataFrame, out_dir: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Merge ``deliveries`` into the snapshot at ``previous_dir`` and write the result to ``out_dir``.
-
-    The merge output is hash-partitioned on the bar key by its aggregate, so the
-    snapshot files are balanced whatever the share of one series; each file is
-    sorted by key.  The written table is returned as read back.
-    """
-    current = spark.read.parquet(previous_dir) if previous_dir else None
-    merged = merge_deliveries(current, deliveries, keys)
-    merged.sortWithinPartitions(*keys, "timestamp").write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*keys, "timestamp", *BAR_VALUES, "received_at")
-
-
 # --- a current-bar table updated in place, one bar date at a time ------------------------------
 
 # Partition column of the current-bar table: the UTC date of the bar.
@@ -74,6 +59,12 @@ def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
 
 
+def bar_table_exists(spark: SparkSession, table_dir: str) -> bool:
+    """Whether there is anything at ``table_dir``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def merge_into(spark: SparkSession, table_dir: str, deliveries: DataFrame, staging_dir: str, exists: bool) -> None:
     """Merge ``deliveries`` into the bar table at ``table_dir``, rewriting only the bar dates they touch.
 

@@ -19,13 +19,12 @@ checkpoint.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -38,7 +37,7 @@ from candlewatch.operators.scores import (
     CAUSAL_PRICE_WEIGHT,
     CAUSAL_VOLUME_WEIGHT,
 )
-from candlewatch.schema import CANDLE_SCHEMA, ROLLING_WINDOWS
+from candlewatch.schema import CANDLE_SCHEMA, ROLLING_WINDOWS, SERIES_KEYS
 
 HISTORY = max(ROLLING_WINDOWS)
 
@@ -188,7 +187,7 @@ def _score_group(lookback):
         if not frames:
             return
         batch = pd.concat(frames, ignore_index=True)
-        batch = batch.sort_values(["received_at", "timestamp"], kind="mergesort")
+        batch = batch.sort_values(["received_at", "timestamp"], kind="mergesort", na_position="first")
         st = _SeriesState(state.get if state.exists else None, lookback)
         out = []
         for row in batch.itertuples(index=False):
@@ -223,19 +222,26 @@ def write_arrival_slices(candles: DataFrame, folder: str, slice_rows: int = SLIC
     A file stream takes files in the order in which they were written, so each slice is a micro-batch and later
     rows never come before earlier ones.  Rows received at the same time share a slice.  Rows without an arrival
     time come first.
+
+    A row that is no newer than an earlier row of its series in the slice would be dropped by the scorer, so it is not
+    written.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
     """
     arrival = F.unix_micros("received_at")
     slices = max(1, -(-candles.count() // slice_rows))
     cuts = candles.agg(F.percentile_approx(arrival, [i / slices for i in range(1, slices)])).first()[0] if slices > 1 else []
     edges = [None, *sorted(set(cuts or [])), None]
-    columns = candles.select(*CANDLE_SCHEMA.names)
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("received_at", "timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    received = F.col("received_at")
     for low, high in zip(edges, edges[1:]):
-        part = columns
+        part = candles.select(*CANDLE_SCHEMA.names)
         if low is not None:
-            part = part.filter(arrival > low)
+            part = part.filter(received > F.timestamp_micros(F.lit(low)))
         if high is not None:
-            part = part.filter(arrival.isNull() | (arrival <= high) if low is None else arrival <= high)
-        part.coalesce(1).write.mode("append").parquet(folder)
+            until = received <= F.timestamp_micros(F.lit(high))
+            part = part.filter(received.isNull() | until if low is None else until)
+        newest = part.withColumn("_newest", F.max("timestamp").over(earlier))
+        fresh = newest.filter("_newest is null or timestamp > _newest").drop("_newest")
+        fresh.repartition(1).write.mode("append").parquet(folder)
 
 
 def read_candle_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

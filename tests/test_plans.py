@@ -19,6 +19,8 @@ WRITERS = {
     "stream_causal_scores",
     "file_ingest_status",
     "symbol_status_counts",
+    "export_folder_ranking",
+    "export_local_time_rewrite",
 }
 # Rankings gather one count per partition (and group) into a single partition to compute offsets; that table is
 # bounded by the partition count, not by the data.
