@@ -11,15 +11,14 @@ for each block, so the benchmark may grow without any task or the driver holding
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from candlewatch.llm.storage import add_columns, free_name, text_batches
 
@@ -27,8 +26,12 @@ from candlewatch.llm.storage import add_columns, free_name, text_batches
 WINDOW_WORDS = 10
 #: Words of test items in one broadcast block.
 BLOCK_WORDS = 1_000_000
-#: Stands for a null item_id: its words count as hits, but it cannot be listed.
+#: Stands for a null item_id inside a block.
 NO_ITEM = -(1 << 63)
+#: A match: the item, its first word there and in the document, and its number of words.
+MATCH = StructType([StructField(name, LongType()) for name in ("item_id", "item_word", "word", "n_words")])
+#: The words of ``words`` as a pattern for texts whose case is left alone.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _TABLE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -125,31 +128,46 @@ def shard_matches(documents: list[list[bytes]], block: ItemBlock, window: int) -
     return document, np.stack([item[head], place[head], inside, length], axis=1)
 
 
+def match_lists(document: np.ndarray, rows: np.ndarray, size: int) -> pa.Array:
+    """The matches of each of ``size`` documents, from what ``shard_matches`` returned."""
+    order = np.argsort(document, kind="stable")
+    bounds = np.searchsorted(document[order], np.arange(size + 1)).astype(np.int32)
+    item, *places = np.ascontiguousarray(rows[order].T)
+    columns = [pa.array(item, mask=item == NO_ITEM), *map(pa.array, places)]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(columns, names=MATCH.names))
+
+
 def with_matches(
     docs: DataFrame, benchmark: DataFrame, column: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """``docs`` with ``column``: the matches of each text as rows of four 64-bit integers in one binary value."""
+    """``docs`` with ``column``: the longest matches of each text as an array of ``MATCH``."""
     spark = text_batches(docs.sparkSession)
-    docs = docs.withColumn(column, F.lit(b""))
+    docs = docs.withColumn(column, F.array().cast(ArrayType(MATCH)))
     for block in item_blocks(benchmark, window, block_words):
         shared = spark.sparkContext.broadcast(block)
-        carried = free_name(docs.columns, "earlier_matches")
+        found = free_name(docs.columns, "block_matches")
 
         def search(texts: list[bytes | None], shared=shared) -> list[pa.Array]:
-            document, rows = shard_matches([words(t) for t in texts], shared.value, window)
-            order = np.argsort(document, kind="stable")
-            bounds = np.searchsorted(document[order], np.arange(len(texts) + 1))
-            rows = rows[order].astype("<i8")
-            return [pa.array([rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())]
-
-        docs = add_columns(docs.withColumnRenamed(column, carried), "text", StructType([StructField(column, BinaryType())]), search)
-        docs = docs.withColumn(column, F.concat(F.col(carried), F.col(column))).drop(carried)
+            return [match_lists(*shard_matches([words(t) for t in texts], shared.value, window), len(texts))]
+
+        docs = add_columns(docs, "text", StructType([StructField(found, ArrayType(MATCH))]), search)
+        docs = docs.withColumn(column, F.concat(F.col(column), F.col(found))).drop(found)
     return docs
 
 
-def read_matches(value: bytes | None) -> np.ndarray:
-    """Rows (item_id, word in the item, word in the document, number of words)."""
-    return np.frombuffer(value or b"", dtype="<i8").reshape(-1, 4)
+def covered_words(matches: Column) -> Column:
+    """Number of document words inside at least one match."""
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["word"].alias("start"), (m["word"] + m["n_words"]).alias("end"))))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(
+        spans,
+        F.struct(zero.alias("end"), zero.alias("n")),
+        lambda seen, span: F.struct(
+            F.greatest(seen["end"], span["end"]).alias("end"),
+            (seen["n"] + F.greatest(zero, span["end"] - F.greatest(span["start"], seen["end"]))).alias("n"),
+        ),
+        lambda seen: seen["n"],
+    )
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -158,29 +176,23 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text; further columns are ignored.  Returns one row
     for each input row: doc_id, n_words, n_hit (words inside an occurrence of a window), n_items (items with such
     windows), items_sha256 (of their ids, sorted as strings and joined by commas) and contaminated.  Null texts and
-    texts without words have no hits; repeated items count once for each item_id.
+    texts without words have no hits; repeated items count once for each item_id.  Words of an item without an id
+    count as hits, but it is not listed.
     """
-    found = with_matches(docs.select("doc_id", "text"), benchmark, "matches", window, block_words)
-    counts = add_columns(
-        found, "text", StructType([StructField("n_words", LongType())]), lambda texts: [pa.array([len(words(t)) for t in texts], pa.int64())]
-    ).select("doc_id", "n_words", "matches")
-
-    def summarise(values: Iterable[bytes | None]) -> list[pa.Array]:
-        hit, items, digest = [], [], []
-        for rows in map(read_matches, values):
-            spans = rows[np.argsort(rows[:, 2], kind="stable")][:, 2:]
-            end = np.maximum.accumulate(spans.sum(axis=1)) if len(spans) else np.empty(0, dtype=np.int64)
-            hit.append(int((end - np.maximum(spans[:, 0], np.append(0, end[:-1])[: len(end)])).clip(0).sum()))
-            ids = sorted(map(str, set(rows[:, 0].tolist()) - {NO_ITEM}))
-            items.append(len(ids))
-            digest.append(hashlib.sha256(",".join(ids).encode()).hexdigest())
-        return [pa.array(hit, pa.int64()), pa.array(items, pa.int64()), pa.array(digest, pa.string())]
-
-    added = StructType([StructField("n_hit", LongType()), StructField("n_items", LongType()), StructField("items_sha256", StringType())])
-    return add_columns(counts, "matches", added, summarise).drop("matches").withColumn("contaminated", F.col("n_hit") > 0)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    counted = docs.select("doc_id", "text", n_words.alias("n_words"))
+    items = F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return (
+        with_matches(counted, benchmark, "matches", window, block_words)
+        .select("doc_id", "n_words", covered_words(F.col("matches")).alias("n_hit"), F.array_sort(items).alias("items"))
+        .select(
+            "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+            F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        )
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text holds no window of any test item, with their columns unchanged."""
     column = free_name(docs.columns, "matches")
-    return with_matches(docs, benchmark, column, window).where(F.octet_length(column) == 0).drop(column).select(*[f"`{c}`" for c in docs.columns])
+    return with_matches(docs, benchmark, column, window).where(F.size(column) == 0).select(*[f"`{c}`" for c in docs.columns])

@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 
-import numpy as np
 import pytest
 
 from candlewatch.llm import decontaminate
@@ -69,4 +68,3 @@ def test_affected_documents_are_removed(spark):
     assert sorted(r.doc_id for r in kept.collect()) == clean
     assert decontaminate.drop_contaminated(table, benchmark.limit(0)).count() == len(docs)
     assert decontaminate.drop_contaminated(table.limit(0), benchmark).count() == 0
-    assert np.array_equal(decontaminate.read_matches(None), np.empty((0, 4)))
