@@ -23,7 +23,7 @@ from candlewatch.llm.storage import stored, text_batches
 END_ID = 1
 #: Ids from which a segment of a file is closed; a document is never split.
 SEGMENT_IDS = 1 << 19
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers from batch to batch.
 CACHED_WORDS = 800_000
 _JOINED_WORDS = 1000
 _RANK_BITS = 512
@@ -106,8 +106,6 @@ class WordEncoder:
         return [np.array(c.ids, dtype="<u4") for c in coded]
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
         # A stop or comma after a letter is always a token of its own, if lower case leaves the letter one.
         listed = list(words)
         texts = b" ".join(listed).decode().split(" ")
@@ -137,10 +135,12 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.lower().split() for text in texts]
         needed = set(chain.from_iterable(split))
-        if missing := needed.difference(self.known):
+        missing = needed.difference(self.known)
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known.clear()
+            missing = needed
+        if missing:
             self._learn(missing)
-            if missing := needed.difference(self.known):  # forgotten to make room
-                self._learn(missing)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
 
 

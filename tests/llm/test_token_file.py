@@ -38,3 +38,13 @@ def test_stored_documents_match_the_tokenizer(spark):
         start += len(ids)
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
     assert token_file.read_token_files(token_file.write_token_files(docs.limit(0), definition)).count() == 0
+
+
+def test_a_batch_may_hold_more_words_than_are_remembered(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        definition = file.read()
+    texts = [b"one two three", b"one two, three four five six seven", b"two eight"]
+    want = [ids.tolist() for ids in token_file.WordEncoder(definition).encode(texts)]
+    monkeypatch.setattr(token_file, "CACHED_WORDS", 4)
+    encoder = token_file.WordEncoder(definition)
+    assert [encoder.encode([text])[0].tolist() for text in texts] == want
