@@ -30,8 +30,6 @@ BLOCK_WORDS = 1_000_000
 NO_ITEM = -(1 << 63)
 #: A match: the item, its first word there and in the document, and its number of words.
 MATCH = StructType([StructField(name, LongType()) for name in ("item_id", "item_word", "word", "n_words")])
-#: The words of ``words`` as a pattern for texts whose case is left alone.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _TABLE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -57,7 +55,8 @@ class ItemBlock:
 
 def index_items(items: list[tuple[int | None, list[bytes]]], window: int) -> ItemBlock:
     vocabulary: dict[bytes, int] = {}
-    low, high, item, place, width = [], [], [], [], []
+    low, high = [np.empty((0, window), dtype=np.uint32)], [np.empty((0, window), dtype=np.uint32)]
+    item, place, width = ([np.empty(0, dtype=np.int64)] for _ in range(3))
     for item_id, tokens in items:
         ids = np.array([vocabulary.setdefault(t, len(vocabulary) + 1) for t in tokens], dtype=np.uint32)
         size = min(window, len(ids))
@@ -78,16 +77,16 @@ def _keys(rows: np.ndarray) -> np.ndarray:
 
 
 def item_blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[ItemBlock]:
-    """Index the items block by block; the driver holds one block at a time."""
-    held, size = [], 0
+    """Index the items block by block, in one empty block if there are none; the driver holds one block at a time."""
+    held, size, is_first = [], 0, True
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         if tokens := words((text or "").encode()):
             held.append((item_id, tokens))
             size += len(tokens)
         if size >= block_words:
             yield index_items(held, window)
-            held, size = [], 0
-    if held:
+            held, size, is_first = [], 0, False
+    if held or is_first:
         yield index_items(held, window)
 
 
@@ -102,7 +101,7 @@ def shard_matches(documents: list[list[bytes]], block: ItemBlock, window: int) -
         at += len(tokens) + 1
     gaps = np.flatnonzero(ids == 0)
     run = np.diff(np.append(-1, gaps)) - 1  # known words before each gap
-    shortest = int(block.width.min())
+    shortest = int(block.width.min(initial=window))
     room = np.concatenate([np.arange(r, -1, -1) for r in run[run >= shortest]] or [np.empty(0, dtype=np.int64)])
     start = np.repeat(gaps[run >= shortest], run[run >= shortest] + 1) - room
     start, room = start[room >= shortest], room[room >= shortest]
@@ -138,9 +137,9 @@ def match_lists(document: np.ndarray, rows: np.ndarray, size: int) -> pa.Array:
 
 
 def with_matches(
-    docs: DataFrame, benchmark: DataFrame, column: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
+    docs: DataFrame, benchmark: DataFrame, column: str, count: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """``docs`` with ``column``: the longest matches of each text as an array of ``MATCH``."""
+    """``docs`` with ``column``, the longest matches of each text as an array of ``MATCH``, and ``count``, its number of words."""
     spark = text_batches(docs.sparkSession)
     docs = docs.withColumn(column, F.array().cast(ArrayType(MATCH)))
     for block in item_blocks(benchmark, window, block_words):
@@ -148,9 +147,11 @@ def with_matches(
         found = free_name(docs.columns, "block_matches")
 
         def search(texts: list[bytes | None], shared=shared) -> list[pa.Array]:
-            return [match_lists(*shard_matches([words(t) for t in texts], shared.value, window), len(texts))]
+            split = [words(t) for t in texts]
+            return [match_lists(*shard_matches(split, shared.value, window), len(texts)), pa.array(map(len, split), pa.int64())]
 
-        docs = add_columns(docs, "text", StructType([StructField(found, ArrayType(MATCH))]), search)
+        added = StructType([StructField(found, ArrayType(MATCH)), StructField(count, LongType())])
+        docs = add_columns(docs, "text", added, search)
         docs = docs.withColumn(column, F.concat(F.col(column), F.col(found))).drop(found)
     return docs
 
@@ -179,11 +180,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     texts without words have no hits; repeated items count once for each item_id.  Words of an item without an id
     count as hits, but it is not listed.
     """
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    counted = docs.select("doc_id", "text", n_words.alias("n_words"))
     items = F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"].cast("string"))))
     return (
-        with_matches(counted, benchmark, "matches", window, block_words)
+        with_matches(docs.select("doc_id", "text"), benchmark, "matches", "n_words", window, block_words)
         .select("doc_id", "n_words", covered_words(F.col("matches")).alias("n_hit"), F.array_sort(items).alias("items"))
         .select(
             "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
@@ -194,5 +193,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text holds no window of any test item, with their columns unchanged."""
-    column = free_name(docs.columns, "matches")
-    return with_matches(docs, benchmark, column, window).where(F.size(column) == 0).select(*[f"`{c}`" for c in docs.columns])
+    column, count = free_name(docs.columns, "matches"), free_name(docs.columns, "n_words")
+    return with_matches(docs, benchmark, column, count, window).where(F.size(column) == 0).select(*[f"`{c}`" for c in docs.columns])

@@ -48,6 +48,8 @@ def test_report_matches_plain_search(spark, block_words):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontaminate.contamination_report(table, benchmark, block_words=block_words)
     assert sorted(map(tuple, got.collect())) == sorted(slow_report(*d, items) for d in docs)
+    got = decontaminate.contamination_report(table, benchmark.limit(0), block_words=block_words)
+    assert sorted(map(tuple, got.collect())) == sorted(slow_report(*d, []) for d in docs)
 
 
 def test_longest_match_and_its_place():
