@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch.llm.byte_bpe import encoding_digests, read_ranks
+from candlewatch.llm.centroids import centroid_clusters
 from candlewatch.llm.decontaminate import contamination_report
 from candlewatch.llm.language_id import predicted_languages
+from candlewatch.llm.licenses import license_report
 from candlewatch.llm.neighbours import nearest_neighbours
 from candlewatch.llm.repeated_bytes import repeat_report
 from candlewatch.llm.simhash import simhash_components
 from candlewatch.llm.token_counts import read_vocabulary, with_token_counts
 from candlewatch.llm.token_file import read_token_files, write_token_files
+from candlewatch.llm.vector_codes import vector_codes
 from candlewatch.llm.warc import archive_index, write_archive
 from candlewatch.sources.tables import read_table
 
@@ -74,3 +77,18 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all web pages and list the records read back from the archive."""
     return archive_index(write_archive(read_table(spark, tables_dir, "pages")))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector compressed to one byte for each of its 16 parts."""
+    return vector_codes(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster around 16 centroids."""
+    return centroid_clusters(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_report(read_table(spark, tables_dir, "documents"))
