@@ -14,7 +14,7 @@ interpolate linearly between order statistics at position ``q * (n - 1)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,14 @@ def series_quantile(x: Column, q, keys: Sequence[str] = SERIES_KEYS) -> Column:
     return F.percentile(x, q).over(series_scope(keys))
 
 
+def with_quantiles(rows: DataFrame, wanted: Mapping[str, tuple[str, float | Sequence[float]]], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """``rows`` with exact quantiles of their series (output name: column and levels), in one window per series.
+
+    :func:`candlewatch.operators.selection.with_selected_quantiles` gives the same columns for series of any length.
+    """
+    return rows.select("*", *[series_quantile(F.col(column), q, keys).alias(name) for name, (column, q) in wanted.items()])
+
+
 def _check_columns(df: DataFrame, columns: Sequence[str]) -> None:
     unknown = [c for c in columns if c not in df.columns]
     if unknown:
@@ -69,11 +77,15 @@ def mark_zscore_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, z: float
     return with_stats.select(*features.columns, *flags)
 
 
-def mark_iqr_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, k: float = 1.5, keys=SERIES_KEYS) -> DataFrame:
+def quartile_levels(columns=OUTLIER_COLUMNS) -> dict[str, tuple[str, list[float]]]:
+    """The quantiles that :func:`mark_iqr_outliers` needs."""
+    return {f"_{c}_q": (c, [0.25, 0.75]) for c in columns}
+
+
+def mark_iqr_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, k: float = 1.5, keys=SERIES_KEYS, quantiles=with_quantiles) -> DataFrame:
     """Add ``{c}_iqr_outlier``: below ``p25 - k*IQR`` or above ``p75 + k*IQR`` of the series."""
     _check_columns(features, columns)
-    quartiles = [series_quantile(F.col(c), [0.25, 0.75], keys).alias(f"_{c}_q") for c in columns]
-    with_q = features.select("*", *quartiles)
+    with_q = quantiles(features, quartile_levels(columns), keys)
     flags = []
     for c in columns:
         q1, q3 = F.col(f"_{c}_q")[0], F.col(f"_{c}_q")[1]
@@ -83,18 +95,18 @@ def mark_iqr_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, k: float = 1
     return with_q.select(*features.columns, *flags)
 
 
-def mark_outliers(features: DataFrame, method: str = "iqr", columns=OUTLIER_COLUMNS, z: float = 3.0, k: float = 1.5, keys=SERIES_KEYS) -> DataFrame:
+def mark_outliers(features: DataFrame, method: str = "iqr", columns=OUTLIER_COLUMNS, z: float = 3.0, k: float = 1.5, keys=SERIES_KEYS, quantiles=with_quantiles) -> DataFrame:
     """Wide outlier flags ``{c}_{method}_outlier`` for the chosen method."""
     if method == "iqr":
-        return mark_iqr_outliers(features, columns, k, keys)
+        return mark_iqr_outliers(features, columns, k, keys, quantiles)
     if method == "zscore":
         return mark_zscore_outliers(features, columns, z, keys)
     raise ValueError(f"unknown outlier method {method!r}; expected one of {OUTLIER_METHODS}")
 
 
-def outliers_long(features: DataFrame, method: str = "iqr", columns=OUTLIER_COLUMNS, z: float = 3.0, k: float = 1.5, keys=SERIES_KEYS) -> DataFrame:
+def outliers_long(features: DataFrame, method: str = "iqr", columns=OUTLIER_COLUMNS, z: float = 3.0, k: float = 1.5, keys=SERIES_KEYS, quantiles=with_quantiles) -> DataFrame:
     """One row per feature row and column: ``column, value, is_outlier``."""
-    marked = mark_outliers(features, method, columns, z, k, keys)
+    marked = mark_outliers(features, method, columns, z, k, keys, quantiles)
     entries = [
         F.struct(F.lit(c).alias("_label"), F.col(c).alias("value"), F.col(f"{c}_{method}_outlier").alias("is_outlier"))
         for c in columns
@@ -106,8 +118,8 @@ def zscore_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, z: float = 3.0
     return outliers_long(features, "zscore", columns, z=z, keys=keys)
 
 
-def iqr_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, k: float = 1.5, keys=SERIES_KEYS) -> DataFrame:
-    return outliers_long(features, "iqr", columns, k=k, keys=keys)
+def iqr_outliers(features: DataFrame, columns=OUTLIER_COLUMNS, k: float = 1.5, keys=SERIES_KEYS, quantiles=with_quantiles) -> DataFrame:
+    return outliers_long(features, "iqr", columns, k=k, keys=keys, quantiles=quantiles)
 
 
 def flagged_rows(features: DataFrame, keys=SERIES_KEYS) -> DataFrame:
@@ -130,12 +142,21 @@ def mark_volatility_anomalies(features: DataFrame, k: float = 2.5, windows=ROLLI
     if bad:
         raise ValueError(f"unknown rolling window(s) {bad}; the feature table has {ROLLING_WINDOWS}")
     scope = series_scope(keys)
-    thresholds = []
-    for n in windows:
-        for kind, col in (("price", f"price_volatility_{n}m"), ("volume", f"volume_std_{n}m")):
-            x = F.col(col)
-            thresholds.append((F.avg(x).over(scope) + F.lit(k) * F.stddev_samp(x).over(scope)).alias(f"{kind}_threshold_{n}"))
-    with_thr = features.select("*", *thresholds)
+    mean, deviation = lambda x: F.avg(x).over(scope), lambda x: F.stddev_samp(x).over(scope)
+    return volatility_flags(features.select("*", *volatility_thresholds(mean, deviation, k, windows)), windows)
+
+
+def volatility_thresholds(mean: Callable[[Column], Column], deviation: Callable[[Column], Column], k: float = 2.5, windows=ROLLING_WINDOWS) -> list[Column]:
+    """``mean + k * deviation`` of both rolling deviations for each window."""
+    sources = (("price", "price_volatility"), ("volume", "volume_std"))
+    return [
+        (mean(F.col(f"{col}_{n}m")) + F.lit(k) * deviation(F.col(f"{col}_{n}m"))).alias(f"{kind}_threshold_{n}")
+        for n in windows for kind, col in sources
+    ]
+
+
+def volatility_flags(with_thr: DataFrame, windows=ROLLING_WINDOWS) -> DataFrame:
+    """Add the price, volume and joint flags of each window to rows with their thresholds."""
     flags = []
     for n in windows:
         pf = strictly_above(F.col(f"price_volatility_{n}m"), F.col(f"price_threshold_{n}"))
@@ -179,7 +200,12 @@ def joint_volatility_anomalies(features: DataFrame, k: float = 2.5, keys=SERIES_
 # --- percentile anomalies ---------------------------------------------------
 
 
-def mark_percentile_anomalies(features: DataFrame, p: float = 95, feature_cols=PERCENTILE_FEATURES, keys=SERIES_KEYS, approx_accuracy: int | None = None) -> DataFrame:
+def percentile_levels(p: float = 95, feature_cols=PERCENTILE_FEATURES) -> dict[str, tuple[str, float]]:
+    """The quantiles that :func:`mark_percentile_anomalies` needs."""
+    return {f"{f}_pthreshold": (f, p / 100) for f in feature_cols}
+
+
+def mark_percentile_anomalies(features: DataFrame, p: float = 95, feature_cols=PERCENTILE_FEATURES, keys=SERIES_KEYS, approx_accuracy: int | None = None, quantiles=with_quantiles) -> DataFrame:
     """Add ``{f}_pthreshold`` (the p-th percentile of the series) and ``{f}_panomaly``.
 
     With ``approx_accuracy`` the threshold is ``percentile_approx`` with that
@@ -187,22 +213,17 @@ def mark_percentile_anomalies(features: DataFrame, p: float = 95, feature_cols=P
     however long a series is.
     """
     _check_columns(features, feature_cols)
-    q = p / 100
-    scope = series_scope(keys)
-    thresholds = []
-    for f in feature_cols:
-        if approx_accuracy:
-            thr = F.percentile_approx(F.col(f), q, approx_accuracy).over(scope).cast("double")
-        else:
-            thr = series_quantile(F.col(f), q, keys)
-        thresholds.append(thr.alias(f"{f}_pthreshold"))
-    with_thr = features.select("*", *thresholds)
+    if approx_accuracy:
+        sketched = lambda f: F.percentile_approx(F.col(f), p / 100, approx_accuracy).over(series_scope(keys)).cast("double")
+        with_thr = features.select("*", *[sketched(f).alias(f"{f}_pthreshold") for f in feature_cols])
+    else:
+        with_thr = quantiles(features, percentile_levels(p, feature_cols), keys)
     flags = [strictly_above(F.col(f), F.col(f"{f}_pthreshold")).alias(f"{f}_panomaly") for f in feature_cols]
     return with_thr.select("*", *flags)
 
 
-def percentile_long(features: DataFrame, p: float = 95, feature_cols=PERCENTILE_FEATURES, keys=SERIES_KEYS, approx_accuracy: int | None = None) -> DataFrame:
-    marked = mark_percentile_anomalies(features, p, feature_cols, keys, approx_accuracy)
+def percentile_long(features: DataFrame, p: float = 95, feature_cols=PERCENTILE_FEATURES, keys=SERIES_KEYS, approx_accuracy: int | None = None, quantiles=with_quantiles) -> DataFrame:
+    marked = mark_percentile_anomalies(features, p, feature_cols, keys, approx_accuracy, quantiles)
     entries = [
         F.struct(F.lit(f).alias("_label"), F.col(f).alias("value"), F.col(f"{f}_pthreshold").alias("threshold"), F.col(f"{f}_panomaly").alias("is_anomaly"))
         for f in feature_cols
@@ -210,8 +231,8 @@ def percentile_long(features: DataFrame, p: float = 95, feature_cols=PERCENTILE_
     return _long(marked, keys, "feature", entries)
 
 
-def percentile_anomalies(features: DataFrame, p: float = 95, keys=SERIES_KEYS) -> DataFrame:
-    return percentile_long(features, p, keys=keys)
+def percentile_anomalies(features: DataFrame, p: float = 95, keys=SERIES_KEYS, quantiles=with_quantiles) -> DataFrame:
+    return percentile_long(features, p, keys=keys, quantiles=quantiles)
 
 
 def approx_percentile_anomalies(features: DataFrame, p: float = 95, accuracy: int = 10000, keys=SERIES_KEYS) -> DataFrame:

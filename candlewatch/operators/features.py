@@ -20,6 +20,8 @@ Rules kept from the analysis this library re-implements:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,26 +68,26 @@ def turnover(close: Column, volume: Column) -> Column:
     return close * volume
 
 
-def bar_changes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Bars plus spread, turnover and the three relative changes (before any row filter)."""
-    w = series_window(keys)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+FILLED = ("close", "volume", "turnover")
+
+
+def with_filled_values(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Bars plus ``turnover`` and, for each column of ``FILLED``, its last non-null value up to the bar."""
+    upto = series_window(keys).rowsBetween(Window.unboundedPreceding, 0)
     with_turnover = bars.select("*", turnover(F.col("close"), F.col("volume")).alias("turnover"))
-    filled = with_turnover.select(
-        "*",
-        F.last("close", ignorenulls=True).over(upto).alias("_close_f"),
-        F.last("volume", ignorenulls=True).over(upto).alias("_volume_f"),
-        F.last("turnover", ignorenulls=True).over(upto).alias("_turnover_f"),
-    )
+    return with_turnover.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_{c}_f") for c in FILLED])
+
+
+def changes_of_filled(filled: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """``columns`` of the bars, the spread and the relative changes of the filled values."""
+    w = series_window(keys)
     changes = filled.select(
-        *bars.columns,
+        *columns,
         "turnover",
-        relative_change(F.col("_close_f"), F.lag("_close_f").over(w)).alias("price_change"),
-        relative_change(F.col("_volume_f"), F.lag("_volume_f").over(w)).alias("volume_change"),
-        relative_change(F.col("_turnover_f"), F.lag("_turnover_f").over(w)).alias("turnover_change"),
+        *[relative_change(F.col(f"_{c}_f"), F.lag(f"_{c}_f").over(w)).alias(name) for c, name in zip(FILLED, ("price_change", "volume_change", "turnover_change"))],
     )
     return changes.select(
-        *bars.columns,
+        *columns,
         "price_change",
         F.abs("price_change").alias("price_change_abs"),
         hl_spread(F.col("high"), F.col("low"), F.col("close")).alias("hl_spread"),
@@ -96,6 +98,11 @@ def bar_changes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
     )
 
 
+def bar_changes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Bars plus spread, turnover and the three relative changes (before any row filter)."""
+    return changes_of_filled(with_filled_values(bars, keys), bars.columns, keys)
+
+
 def rolling_columns(keys: Sequence[str], windows: Sequence[int] = ROLLING_WINDOWS) -> list[Column]:
     """The nine rolling columns: price volatility, volume mean and volume deviation per window."""
     pc, vol = F.col("price_change"), F.col("volume")
@@ -107,9 +114,14 @@ def rolling_columns(keys: Sequence[str], windows: Sequence[int] = ROLLING_WINDOW
 
 def bar_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """All derived columns for every bar, before incomplete rows are dropped."""
-    changes = bar_changes(bars, keys)
+    return features_of_changes(bar_changes(bars, keys), keys)
+
+
+def features_of_changes(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS, carried: Sequence[str] = ()) -> DataFrame:
+    """The columns of the feature table, and those of ``carried``, for bars with their changes."""
     return changes.select(
         *keys,
+        *carried,
         "timestamp",
         *BAR_VALUES,
         utc_datetime(F.col("timestamp")).alias("datetime"),
@@ -124,16 +136,17 @@ def bar_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
     )
 
 
+def is_complete() -> Column:
+    """Whether a row of the feature columns has no null."""
+    return reduce(and_, [F.col(c).isNotNull() for c in FEATURE_VALUE_COLUMNS])
+
+
 def prepared_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The feature table every detector reads: complete rows only, numbered by ``row_idx``.
 
     ``bars`` must hold one row per ``(keys, timestamp)`` (see ``current_bars``).
     """
-    feats = bar_features(bars, keys)
-    complete = F.lit(True)
-    for c in FEATURE_VALUE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    kept = feats.filter(complete)
+    kept = bar_features(bars, keys).filter(is_complete())
     return kept.select("*", (F.row_number().over(series_window(keys)) - 1).cast("long").alias("row_idx"))
 
 

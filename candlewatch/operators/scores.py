@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.functions.arith import finite_or_null, strictly_above
-from candlewatch.operators.detectors import series_quantile
+from candlewatch.operators.detectors import with_quantiles
 from candlewatch.operators.features import preceding, trailing
 from candlewatch.schema import SERIES_KEYS
 
@@ -72,8 +72,17 @@ def with_composite_score(features: DataFrame, keys: Sequence[str] = SERIES_KEYS)
 
 def mark_composite_anomalies(features: DataFrame, keys: Sequence[str] = SERIES_KEYS, q: float = COMPOSITE_QUANTILE) -> DataFrame:
     """Add ``anomaly_score``, ``composite_threshold`` (series quantile q) and ``composite_anomaly``."""
-    scored = with_composite_score(features, keys)
-    scored = scored.select("*", series_quantile(F.col("anomaly_score"), q, keys).alias("composite_threshold"))
+    return mark_high_scores(with_composite_score(features, keys), keys, q)
+
+
+def score_level(q: float = COMPOSITE_QUANTILE) -> dict[str, tuple[str, float]]:
+    """The quantile that :func:`mark_high_scores` needs."""
+    return {"composite_threshold": ("anomaly_score", q)}
+
+
+def mark_high_scores(scored: DataFrame, keys: Sequence[str] = SERIES_KEYS, q: float = COMPOSITE_QUANTILE, quantiles=with_quantiles) -> DataFrame:
+    """Rows with an ``anomaly_score``, and whether it exceeds the series' own quantile q."""
+    scored = quantiles(scored, score_level(q), keys)
     return scored.select("*", strictly_above(F.col("anomaly_score"), F.col("composite_threshold")).alias("composite_anomaly"))
 
 
@@ -87,8 +96,11 @@ def composite_score(features: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
 
 
 def composite_anomalies(features: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    out = mark_composite_anomalies(features, keys)
-    return out.select(*keys, "timestamp", "row_idx", "anomaly_score", F.col("composite_threshold").alias("threshold"), F.col("composite_anomaly").alias("is_anomaly"))
+    return composite_listing(mark_composite_anomalies(features, keys), keys)
+
+
+def composite_listing(marked: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    return marked.select(*keys, "timestamp", "row_idx", "anomaly_score", F.col("composite_threshold").alias("threshold"), F.col("composite_anomaly").alias("is_anomaly"))
 
 
 def _check_lookback(lookback: int) -> None:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from candlewatch.functions import timefmt
 from candlewatch.functions.joins import join_reference
 from candlewatch.functions.ranking import rank_rows
-from candlewatch.operators import alerts, detectors, features, listings, patterns, quality, ranking, rollup, scores, summaries
+from candlewatch.operators import alerts, detectors, features, listings, patterns, pieces, quality, ranking, rollup, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
-from candlewatch.session import new_run_dir, use_utc
+from candlewatch.session import new_run_dir, stored, use_utc
 from candlewatch.sources import bars as bars_mod
 from candlewatch.sources import csv_datasets, csv_lines, text_files, upsert
 from candlewatch.sources.tables import clustered_for_write, read_candles, read_table
@@ -143,13 +143,18 @@ def local_datetime(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
 # --- feature table -----------------------------------------------------------------
 
 
-def prepared_features(spark, tables_dir, output_dir: str | None = None):
+def prepared_features(spark, tables_dir, output_dir: str | None = None, piece_days: int | None = None):
     """Store the feature table and read it back: changes, spread, turnover and rolling statistics of complete rows.
 
-    ``output_dir`` is replaced if it exists; by default every run has a folder of its own.
+    ``output_dir`` is replaced if it exists; by default every run has a folder of its own.  With ``piece_days`` series
+    are worked on in pieces of that many days, each by a task of its own, which suits very long ones.
     """
-    out = output_dir or new_run_dir(spark, "prepared_features")
-    built = _features(spark, tables_dir)
+    run = new_run_dir(spark, "prepared_features")
+    out = output_dir or f"{run}/features"
+    if piece_days:
+        built = pieces.prepared_features(_bars(spark, tables_dir), run, days=piece_days)
+    else:
+        built = _features(spark, tables_dir)
     built.write.mode("overwrite").parquet(out)
     return spark.read.schema(built.schema).parquet(out)
 
@@ -310,6 +315,13 @@ def method_counts(spark, tables_dir, features_dir: str | None = None):
     return ranking.method_counts(_features(spark, tables_dir, features_dir))
 
 
+def long_series_counts(spark, tables_dir, piece_days: int = pieces.PIECE_DAYS):
+    """The counts of :func:`method_counts` for series of any length: no task ever holds a whole series."""
+    run = new_run_dir(spark, "long_series_counts")
+    feats = stored(pieces.prepared_features(_bars(spark, tables_dir), run, days=piece_days), f"{run}/features")
+    return ranking.to_long(ranking.flag_totals(pieces.mark_all_methods(feats, run, days=piece_days)))
+
+
 def venue_method_counts(spark, tables_dir, features_dir: str | None = None):
     """Per venue and method: series with feature rows, their feature rows and their summed anomaly count."""
     return ranking.venue_method_counts(_features(spark, tables_dir, features_dir))

@@ -555,6 +555,7 @@ _STATEMENTS = {
     "cluster_count": CLUSTER_COUNT_SQL,
     "bar_quality_audit": BAR_QUALITY_AUDIT_SQL,
     "method_counts": METHOD_COUNTS_SQL,
+    "long_series_counts": METHOD_COUNTS_SQL,
     "method_ranking": METHOD_RANKING_SQL,
     "overall_ranking": OVERALL_RANKING_SQL,
     "anomaly_ranking_run": ANOMALY_RANKING_RUN_SQL,
