@@ -563,8 +563,7 @@ def stream_causal_scores(spark, tables_dir, slice_rows: int = causal_stream.SLIC
     """
     use_utc(spark)
     run = new_run_dir(spark, "stream_causal_scores")
-    causal_stream.write_arrival_slices(read_candles(spark, tables_dir), f"{run}/arrivals", slice_rows)
-    causal_stream.run_causal_stream(spark, f"{run}/arrivals", f"{run}/sink", f"{run}/checkpoint", max_files_per_trigger=1)
+    causal_stream.replay_candles(read_candles(spark, tables_dir), f"{run}/arrivals", f"{run}/sink", f"{run}/checkpoint", slice_rows)
     return causal_stream.read_scored(spark, f"{run}/sink")
 
 

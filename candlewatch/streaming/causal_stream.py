@@ -216,15 +216,13 @@ def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK) ->
     )
 
 
-def write_arrival_slices(candles: DataFrame, folder: str, slice_rows: int = SLICE_ROWS) -> None:
-    """Write ``candles`` to ``folder`` as one file for each slice of arrival time, oldest first.
+def arrival_slices(candles: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[DataFrame]:
+    """``candles`` in slices of arrival time of about ``slice_rows`` rows, oldest first.
 
-    A file stream takes files in the order in which they were written, so each slice is a micro-batch and later
-    rows never come before earlier ones.  Rows received at the same time share a slice.  Rows without an arrival
-    time come first.
+    Rows received at the same time share a slice.  Rows without an arrival time come first.
 
-    A row that is no newer than an earlier row of its series in the slice would be dropped by the scorer, so it is not
-    written.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
+    A row that is no newer than an earlier row of its series in the slice would be dropped by the scorer, so it is left
+    out.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
     """
     arrival = F.unix_micros("received_at")
     slices = max(1, -(-candles.count() // slice_rows))
@@ -240,8 +238,18 @@ def write_arrival_slices(candles: DataFrame, folder: str, slice_rows: int = SLIC
             until = received <= F.timestamp_micros(F.lit(high))
             part = part.filter(received.isNull() | until if low is None else until)
         newest = part.withColumn("_newest", F.max("timestamp").over(earlier))
-        fresh = newest.filter("_newest is null or timestamp > _newest").drop("_newest")
-        fresh.repartition(1).write.mode("append").parquet(folder)
+        yield newest.filter("_newest is null or timestamp > _newest").drop("_newest")
+
+
+def replay_candles(candles: DataFrame, folder: str, sink_dir: str, checkpoint: str, slice_rows: int = SLICE_ROWS) -> None:
+    """Feed a stored table through the scorer as if it arrived now, slice by slice.
+
+    A slice is written to ``folder`` by as many tasks as its series fill, and scored before the next one is written.  So
+    the order of a series' rows depends neither on the number of files nor on their times.
+    """
+    for part in arrival_slices(candles, slice_rows):
+        part.write.mode("append").parquet(folder)
+        run_causal_stream(candles.sparkSession, folder, sink_dir, checkpoint)
 
 
 def read_candle_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import pytest
@@ -97,3 +98,17 @@ def test_scores_do_not_depend_on_the_files_of_the_table(spark, data_dir, tmp_pat
     whole = jobs.stream_causal_scores(spark, f"{data_dir}/sf0.001").collect()
     hashed = jobs.stream_causal_scores(spark, str(tmp_path), slice_rows=700).collect()
     assert len(whole) > 100 and sorted(map(tuple, whole)) == sorted(map(tuple, hashed))
+
+
+def test_order_does_not_come_from_files(spark, tmp_path):
+    """Every slice has several files, and all files bear the same time."""
+    rows = _deliveries(seed=3)
+    source, sink, ck = tmp_path / "arrivals", str(tmp_path / "sink"), str(tmp_path / "ck")
+    candles = spark.createDataFrame(rows[::-1], CANDLE_SCHEMA).repartition(3)
+    for n, part in enumerate(causal_stream.arrival_slices(candles, slice_rows=50), 1):
+        part.repartition(4, "venue", "symbol", "timestamp").write.mode("append").parquet(str(source))
+        for file in source.glob("*.parquet"):
+            os.utime(file, (1_700_000_000, 1_700_000_000))
+        causal_stream.run_causal_stream(spark, str(source), sink, ck)
+    assert n > 2 and len(list(source.glob("*.parquet"))) > n
+    assert _rows_of(causal_stream.read_scored(spark, sink)) == _batch_expected(spark, rows)
