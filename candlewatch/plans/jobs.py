@@ -24,6 +24,7 @@ from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, stored, use_utc
 from candlewatch.sources import bars as bars_mod
 from candlewatch.sources import csv_datasets, csv_lines, text_files, upsert
+from candlewatch.sources.versions import VersionedDataset
 from candlewatch.sources.tables import clustered_for_write, read_candles, read_table
 from candlewatch.streaming import causal_stream
 
@@ -406,22 +407,22 @@ def candle_upsert(spark, tables_dir, batches: int = 2, table_dir: str | None = N
 def csv_candle_sink(spark, tables_dir, output_dir: str | None = None):
     """Write current bars as a CSV dataset (header, one folder per symbol) and read it back.
 
-    Earlier output in ``output_dir`` is replaced; by default every run has a folder of its own.
+    The dataset is published as the newest version in ``output_dir`` (see :mod:`candlewatch.sources.versions`), so
+    earlier output stays readable until the new one is complete; by default every run has a folder of its own.
     """
-    out = output_dir or new_run_dir(spark, "csv_candle_sink")
-    bars = _bars(spark, tables_dir)
     cols = [*KEYS, "timestamp", *BAR_VALUES]
-    csv_datasets.write_bars_csv(bars.select(*cols), out)
-    return csv_datasets.read_bars_csv(spark, out, cols)
+    bars = _bars(spark, tables_dir).select(*cols)
+    versions = VersionedDataset(spark, output_dir or new_run_dir(spark, "csv_candle_sink"))
+    versions.publish(lambda folder: csv_datasets.write_bars_csv(bars, folder))
+    return csv_datasets.read_bars_csv(spark, versions.path(), cols)
 
 
 def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE, output_dir: str | None = None):
     """Write current bars with their local wall-clock column as CSV (one folder per symbol) and read it back.
 
-    Candles that already carry that column keep it.  Earlier output in ``output_dir`` is replaced; by default every
-    run has a folder of its own.
+    Candles that already carry that column keep it.  The dataset is published as the newest version in ``output_dir``;
+    by default every run has a folder of its own.
     """
-    out = output_dir or new_run_dir(spark, "local_time_export")
     use_utc(spark)
     candles = read_candles(spark, tables_dir)
     given = [c for c in candles.columns if c == timefmt.LOCAL_DATETIME_COLUMN]
@@ -430,8 +431,9 @@ def local_time_export(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE,
         bars = bars.withColumn(given[0], F.col(given[0]).try_cast("timestamp_ntz"))
     bars = csv_datasets.local_datetime_backfill(bars, zone)
     cols = [*KEYS, "timestamp", timefmt.LOCAL_DATETIME_COLUMN, *BAR_VALUES]
-    csv_datasets.write_bars_csv(bars.select(*cols), out)
-    return csv_datasets.read_bars_csv(spark, out, cols)
+    versions = VersionedDataset(spark, output_dir or new_run_dir(spark, "local_time_export"))
+    versions.publish(lambda folder: csv_datasets.write_bars_csv(bars.select(*cols), folder))
+    return csv_datasets.read_bars_csv(spark, versions.path(), cols)
 
 
 def local_datetime_backfill(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE):
@@ -495,7 +497,8 @@ def csv_candle_ingest(spark, tables_dir):
     typed, validity, rows = _parsed_once(spark, files, lines, run)
     rows = rows.select("path", "line_no", *KEYS, "timestamp", *BAR_VALUES)
     clustered_for_write(rows, "symbol", ["venue", "timestamp"]).write.partitionBy("symbol").parquet(f"{run}/candles")
-    stored = spark.read.schema(rows.schema).parquet(f"{run}/candles")
+    # An empty symbol has a folder without a name, which reads back as null.
+    stored = spark.read.schema(rows.schema).parquet(f"{run}/candles").withColumn("symbol", F.coalesce("symbol", F.lit("")))
     csv_lines.file_status(files, lines, typed, validity, stored).write.parquet(f"{run}/file_status")
     return stored.select(*KEYS, "timestamp", *BAR_VALUES)
 
@@ -542,14 +545,14 @@ def export_folder_ranking(spark, files: DataFrame, folder: str, output_dir: str
 def export_local_time_rewrite(spark, tables_dir, zone: str = timefmt.DEFAULT_LOCAL_ZONE, output_dir: str | None = None):
     """Write every CSV export anew with its local time after ``timestamp``, and return the lines of the new files.
 
-    Files of an earlier run in ``output_dir`` are replaced; by default every run has a folder of its own.
+    The files are published together as the newest version in ``output_dir``, which holds no file of an earlier run; by
+    default every run has a folder of its own.
     """
     use_utc(spark)
     run = new_run_dir(spark, "export_local_time_rewrite")
-    out = output_dir or f"{run}/exports"
     csv_lines.with_local_time_field(read_table(spark, tables_dir, "csv_lines"), zone).write.parquet(f"{run}/lines")
     lines = spark.read.parquet(f"{run}/lines")
-    text_files.write_text_files(lines, out)
+    VersionedDataset(spark, output_dir or f"{run}/exports").publish(lambda folder: text_files.write_text_files(lines, folder))
     return lines
 
 

@@ -1,7 +1,8 @@
 """CSV datasets of bars: written with a header, one folder per symbol, read back by header.
 
 Doubles are written with Java's shortest round-trip text and nulls as empty
-fields, so a dataset reads back to the same values.  The reader declares its
+fields, so a dataset reads back to the same values.  Text keeps its white space,
+and an empty symbol, whose folder bears no name, comes back as empty text.  The reader declares its
 schema and binds columns by header name (``enforceSchema`` off), so a file
 whose header does not match raises instead of silently shifting columns.
 """
@@ -18,6 +19,15 @@ from candlewatch.sources.tables import clustered_for_write
 
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
+# Applied by both sides, so that text reads back as it was.
+_TEXT_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": NTZ_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+}
+
 _TYPES = {
     "venue": T.StringType(),
     "symbol": T.StringType(),
@@ -33,8 +43,7 @@ def write_bars_csv(bars: DataFrame, out_dir: str, partition_col: str = "symbol")
         clustered_for_write(bars, partition_col, [c for c in ("venue", "timestamp") if c in bars.columns])
         .write.mode("overwrite")
         .partitionBy(partition_col)
-        .option("header", True)
-        .option("timestampNTZFormat", NTZ_FORMAT)
+        .options(**_TEXT_OPTIONS)
         .csv(out_dir)
     )
 
@@ -43,14 +52,10 @@ def read_bars_csv(spark: SparkSession, out_dir: str, columns: list[str], partiti
     """Read a dataset written by :func:`write_bars_csv` back with ``columns`` in that order."""
     file_cols = [c for c in columns if c != partition_col]
     schema = T.StructType([T.StructField(c, _TYPES[c]) for c in file_cols] + [T.StructField(partition_col, _TYPES[partition_col])])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("timestampNTZFormat", NTZ_FORMAT)
-        .csv(out_dir)
-    )
-    return df.select(*columns)
+    # A missing field stands for null and a quoted empty one for empty text.  The reader tells them apart only if its
+    # own mark for null is not empty.
+    df = spark.read.schema(schema).options(**_TEXT_OPTIONS, enforceSchema=False, nullValue="\0null").csv(out_dir)
+    return df.withColumn(partition_col, F.coalesce(partition_col, F.lit(""))).select(*columns)
 
 
 def local_datetime_backfill(df: DataFrame, zone: str = DEFAULT_LOCAL_ZONE) -> DataFrame:
