@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlewatch.functions import timefmt
 from candlewatch.functions.joins import join_reference
 from candlewatch.functions.ranking import rank_rows
-from candlewatch.operators import alerts, detectors, features, listings, patterns, pieces, quality, ranking, rollup, scores, summaries
+from candlewatch.operators import alerts, detectors, features, listings, patterns, pieces, quality, ranking, refresh, rollup, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, stored, use_utc
 from candlewatch.sources import bars as bars_mod
@@ -401,6 +401,50 @@ def candle_upsert(spark, tables_dir, batches: int = 2, table_dir: str | None = N
     return upsert.read_bar_table(spark, table).select(*upsert.MERGED_COLUMNS)
 
 
+def bar_table_versions(spark, tables_dir, keep: int = 3, table_dir: str | None = None):
+    """Publish the current-bar table as a new version after each month's deliveries and report on every version.
+
+    The newest ``keep`` versions in ``table_dir`` can be read by number (see :mod:`candlewatch.sources.versions`); older
+    ones are withdrawn.  By default every run has a table of its own.
+    """
+    use_utc(spark)
+    candles = read_candles(spark, tables_dir)
+    versions = VersionedDataset(spark, table_dir or new_run_dir(spark, "bar_table_versions"))
+    month = F.trunc("received_at", "month")
+    published = []
+    for (first,) in candles.select(month.alias("month")).distinct().orderBy("month").collect():  # bounded by the calendar
+        current = spark.read.parquet(versions.path()) if versions.numbers() else None
+        received = F.col("received_at")
+        deliveries = candles.filter((received >= F.lit(first)) & (received < F.add_months(F.lit(first), 1)))
+        merged = upsert.merge_with_changes(current, deliveries)
+        number = versions.publish(merged.write.parquet)
+        changes = spark.read.parquet(versions.path(number)).agg(
+            F.count(F.lit(1)), F.count_if(F.col("change") == "new"), F.count_if(F.col("change") == "revised")
+        )
+        published.append((number, first, *changes.first()))
+        versions.keep_newest(keep)
+    readable = versions.numbers()
+    return spark.createDataFrame(
+        [(*row, row[0] in readable) for row in published],
+        "version int, month date, n_bars long, new_bars long, revised_bars long, readable boolean",
+    )
+
+
+def delivery_refresh(spark, tables_dir, results_dir: str | None = None):
+    """Apply the deliveries that ``results_dir`` does not know yet, and return every series' counts after each delivery.
+
+    Each run adds its rows to the stored results at once or not at all, so it can be repeated at any time.  By default
+    every run starts anew in a folder of its own.
+    """
+    use_utc(spark)
+    results = VersionedDataset(spark, results_dir or new_run_dir(spark, "delivery_refresh"))
+    read = lambda: spark.read.parquet(*[results.path(number) for number in results.numbers()])
+    earlier = read() if results.numbers() else None
+    rows = refresh.counts_after_deliveries(read_candles(spark, tables_dir), earlier)
+    results.publish(rows.write.parquet)
+    return read()
+
+
 # --- CSV datasets --------------------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.functions.arith import nan_to_null
@@ -37,22 +37,22 @@ def complete_rows(candles: DataFrame) -> DataFrame:
     return candles.filter(cond)
 
 
-def latest_deliveries(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_nan: bool = False, carried: Sequence[str] = ()) -> DataFrame:
+def latest_deliveries(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_nan: bool = False, carried: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """One row per ``(keys, timestamp)``: the delivery with the greatest ``received_at``.
 
     Each value is taken with ``max_by(value, received_at)``.  Every column makes the
     same choice because the choice depends on ``received_at`` alone, so the values
     of one row are never mixed with another's, and the aggregate stays a
     partial/final hash aggregate with fixed-width buffers.  Further columns named in
-    ``carried`` come from the same delivery.
+    ``carried`` come from the same delivery, and ``also`` holds further aggregates over all deliveries of the bar.
     """
     require_columns(candles, [*keys, "timestamp", *BAR_VALUES, "received_at"], "candle table")
     order = F.col("received_at")
     aggs = [F.max_by(F.col(v), order).alias(v) for v in (*BAR_VALUES, *carried)]
-    merged = candles.groupBy(*keys, "timestamp").agg(*aggs, F.max(order).alias("received_at"))
-    if keep_nan:
-        return merged.select(*keys, "timestamp", *BAR_VALUES, *carried, "received_at")
-    return merged.select(*keys, "timestamp", *[nan_to_null(F.col(v)).alias(v) for v in BAR_VALUES], *carried, "received_at")
+    merged = candles.groupBy(*keys, "timestamp").agg(*aggs, F.max(order).alias("received_at"), *also)
+    values = [F.col(v) if keep_nan else nan_to_null(F.col(v)).alias(v) for v in BAR_VALUES]
+    others = [c for c in merged.columns if c not in (*keys, "timestamp", *BAR_VALUES, *carried, "received_at")]
+    return merged.select(*keys, "timestamp", *values, *carried, "received_at", *others)
 
 
 def current_bars(candles: DataFrame, keys: Sequence[str] = SERIES_KEYS, carried: Sequence[str] = ()) -> DataFrame:

@@ -32,6 +32,17 @@ def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, keys: Seq
     return latest_deliveries(both, keys).select(*cols)
 
 
+def merge_with_changes(current: DataFrame | None, deliveries: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The merged table with the column ``change``: ``new`` or ``revised`` against ``current``, null for unchanged bars."""
+    cols = [*keys, "timestamp", *BAR_VALUES, "received_at"]
+    both = deliveries.select(*cols, F.lit(None).cast("timestamp").alias("_held"))
+    if current is not None:
+        both = both.unionByName(current.select(*cols, F.col("received_at").alias("_held")))
+    merged = latest_deliveries(both, keys, also=[F.max("_held").alias("_held")])
+    change = F.when(F.col("_held").isNull(), "new").when(F.col("received_at") > F.col("_held"), "revised")
+    return merged.select(*cols, change.alias("change"))
+
+
 # --- a current-bar table updated in place, one bar date at a time ------------------------------
 
 # Partition column of the current-bar table: the UTC date of the bar.
