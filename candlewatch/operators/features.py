@@ -141,12 +141,13 @@ def is_complete() -> Column:
     return reduce(and_, [F.col(c).isNotNull() for c in FEATURE_VALUE_COLUMNS])
 
 
-def prepared_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def prepared_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, carried: Sequence[str] = ()) -> DataFrame:
     """The feature table every detector reads: complete rows only, numbered by ``row_idx``.
 
-    ``bars`` must hold one row per ``(keys, timestamp)`` (see ``current_bars``).
+    ``bars`` must hold one row per ``(keys, timestamp)`` (see ``current_bars``).  Further columns of theirs stay if
+    ``carried`` names them.
     """
-    kept = bar_features(bars, keys).filter(is_complete())
+    kept = features_of_changes(bar_changes(bars, keys), keys, carried).filter(is_complete())
     return kept.select("*", (F.row_number().over(series_window(keys)) - 1).cast("long").alias("row_idx"))
 
 

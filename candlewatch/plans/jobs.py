@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from candlewatch.functions import timefmt
 from candlewatch.functions.joins import join_reference
 from candlewatch.functions.ranking import rank_rows
-from candlewatch.operators import alerts, detectors, features, listings, patterns, pieces, quality, ranking, refresh, rollup, scores, summaries
+from candlewatch.operators import alerts, backtest, detectors, features, listings, patterns, pieces, quality, ranking, refresh, rollup, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, stored, use_utc
 from candlewatch.sources import bars as bars_mod
-from candlewatch.sources import csv_datasets, csv_lines, text_files, upsert
+from candlewatch.sources import csv_datasets, csv_lines, text_files, trade_check, upsert
 from candlewatch.sources.versions import VersionedDataset
 from candlewatch.sources.tables import clustered_for_write, read_candles, read_table
 from candlewatch.streaming import causal_stream
@@ -666,3 +666,13 @@ def alert_revision_audit(spark, tables_dir):
 def bar_rollup(spark, tables_dir, minutes=rollup.INTERVAL_MINUTES):
     """Current bars rolled up to longer bars."""
     return rollup.bar_rollup(_bars(spark, tables_dir), minutes)
+
+
+def live_threshold_backtest(spark, tables_dir, features_dir: str | None = None):
+    """Flags per day under thresholds known at the time, beside those under thresholds of the whole series."""
+    return backtest.live_threshold_backtest(_features(spark, tables_dir, features_dir))
+
+
+def export_trade_check(spark, tables_dir):
+    """Minutes at which an export's trade count and the delivered one disagree."""
+    return trade_check.trade_count_problems(*_csv_tables(spark, tables_dir), read_table(spark, tables_dir, "trade_counts"))
