@@ -1,11 +1,9 @@
 """Byte-level BPE: encode whole texts to token ids and ids back to the exact bytes.
 
-A text is first cut into pre-tokens by the split pattern, and each pre-token is encoded on its own.
-Long texts are spread over tasks in overlapping chunks.  Each chunk is pre-tokenised from its own start,
-which may lie inside a true pre-token, and runs on past the start of the next chunk.  The pattern never
-looks back, so from the first boundary that two neighbouring chunks share, both cut the text alike.
-The pieces are stitched there.  A shared boundary always comes: no pre-token has white space after another
-character, so each change from one to the other is a boundary, and every overlap ends at one.
+A text is cut into chunks that overlap a little, and the split pattern cuts each chunk into pre-tokens on its own.  A
+chunk may begin inside a true pre-token.  But the pattern never looks back, so from the first boundary that two
+neighbouring chunks share, both cut the text alike, and they are stitched there.  A pre-token that is longer than a chunk
+is matched once as a whole.  The pre-tokens are then encoded one by one; decoding concatenates the tokens' bytes.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,17 @@ from candlewatch.llm.storage import text_batches
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts of more characters than this are encoded in several chunks.
-CHUNK_CHARS = 1 << 16
+#: Characters from the start of one chunk to the start of the next.
+CHUNK_CHARS = 1 << 12
+#: Characters that a chunk runs on into the next one.
+OVERLAP = 64
+#: A pre-token that ends this near to the end of its chunk may depend on what follows.
+_LOOK_AHEAD = 3
+#: Pre-tokens whose ids a task remembers.
+_REMEMBERED = 1 << 20
 
 # The regex module counts four control characters as \s that the tokenizer does not, hence the named property.
 _PIECES = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-_WORD_END = regex.compile(r"\P{White_Space}(?=\p{White_Space})")
 
 
 @lru_cache(maxsize=4)
@@ -51,34 +55,38 @@ def decoded(encoding: tiktoken.Encoding, ids: list[np.ndarray]) -> pa.Array:
     return pa.array([encoding.decode_bytes(i.tolist()) for i in ids], pa.binary())
 
 
-def chunk_spans(text: str, size: int) -> list[tuple[int, int]]:
-    """Start and end of each chunk; a chunk ends at the first word end past the next chunk's start."""
-    spans = []
-    for start in range(0, len(text), size):
-        found = _WORD_END.search(text, min(start + size, len(text)))
-        spans.append((start, found.end() if found else len(text)))
-    return spans
-
-
-def stitch(starts: list[int], ends: list[np.ndarray], counts: list[np.ndarray], ids: list[np.ndarray]) -> np.ndarray:
-    """Token ids of a text from its chunks in order.
-
-    ``ends`` holds the end of every piece of a chunk as a position in the text, ``counts`` its number of ids.
-    """
-    out, begin = [], 0
-    for i, (end, count) in enumerate(zip(ends, counts)):
-        if i + 1 < len(starts):
-            following = np.append(starts[i + 1], ends[i + 1])
-            shared = np.intersect1d(end, following[following >= begin], assume_unique=True)
-            cut = int(shared[0])
-        else:
-            cut = int(end[-1]) if len(end) else begin
-        if cut > begin:
-            total = np.append(0, np.cumsum(count))
-            bounds = np.append(starts[i], end)
-            out.append(ids[i][total[np.searchsorted(bounds, begin)] : total[np.searchsorted(bounds, cut)]])
-            begin = cut
-    return np.concatenate(out) if out else np.empty(0, dtype="<u4")
+def pre_tokens(text: str, size: int = CHUNK_CHARS, overlap: int = OVERLAP) -> list[str]:
+    """The pre-tokens of ``text``, stitched from those of its chunks."""
+    chunks = [(start, min(start + size + overlap, len(text))) for start in range(0, len(text), size)]
+    out, at = [], 0
+    for (start, end), pieces in zip(chunks, [_PIECES.findall(text, *chunk) for chunk in chunks]):
+        bounds = start + np.cumsum([0, *map(len, pieces)])
+        sure = len(bounds) if end == len(text) else int(np.searchsorted(bounds, end - _LOOK_AHEAD, "right"))
+        while at < min(start + size, len(text)):
+            place = int(np.searchsorted(bounds[:sure], at))
+            if place < sure - 1 and bounds[place] == at:
+                # Shared with the text so far: the chunk's own pre-tokens hold from here on.
+                until = min(int(np.searchsorted(bounds, start + size)), sure - 1)
+                out += pieces[place : max(until, place + 1)]
+                at = int(bounds[max(until, place + 1)])
+            else:
+                piece = _PIECES.match(text, at)
+                out.append(piece.group())
+                at = piece.end()
+    return out
+
+
+class _Ids(dict):
+    """Token ids of each pre-token met so far."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
+
+    def __missing__(self, piece: str) -> list[int]:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[piece] = ids = self.encoding.encode_ordinary(piece)
+        return ids
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS, with_content: bool = False) -> DataFrame:
@@ -88,62 +96,20 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHA
     ``ids``, the ids as little-endian unsigned 32-bit integers in one binary value.  A null or empty text has no ids.
     Strings that look like special tokens are ordinary text.  ``with_content`` adds the bytes that the ids decode to.
     """
-    spark = text_batches(docs.sparkSession)
-    shared = spark.sparkContext.broadcast(ranks)
-    docs = docs.select("doc_id", "text")
-    is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    kinds = "doc_id long, ids binary" + ", content binary" * with_content
-
-    def result(doc_ids: pa.Array, ids: list[np.ndarray]) -> dict[str, pa.Array]:
-        columns = {"doc_id": doc_ids, "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
-        if with_content:
-            columns["content"] = decoded(_encoding(shared.value), ids)
-        return columns
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value)
-        for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(t or ""), dtype="<u4") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_pydict(result(batch.column(0), ids))
+    shared = text_batches(docs.sparkSession).sparkContext.broadcast(ranks)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, key in zip(*[c.to_pylist() for c in batch.columns]):
-                rows = [(doc_id, key, a, text[a:b]) for a, b in chunk_spans(text, chunk_chars)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                    names=["doc_id", "key", "start", "chunk"],
-                )
-
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
+        ids_of = _Ids(encoding)
         for batch in batches:
-            ends, counts, ids = [], [], []
-            for start, chunk in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                pieces = _PIECES.findall(chunk)
-                coded = [encoding.encode_ordinary(piece) for piece in pieces]
-                ends.append((start + np.cumsum([len(p) for p in pieces])).astype("<i8").tobytes())
-                counts.append(np.array([len(c) for c in coded], dtype="<i8").tobytes())
-                ids.append(np.array([i for c in coded for i in c], dtype="<u4").tobytes())
-            arrays = [*batch.columns[:3], *[pa.array(c, pa.binary()) for c in (ends, counts, ids)]]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "key", "start", "ends", "counts", "ids"])
-
-    def join_chunks(table: pa.Table) -> pa.Table:
-        starts = np.array(table["start"].to_pylist())
-        # Rows repeated in the input bring each chunk several times.
-        starts, firsts, copies = np.unique(starts, return_index=True, return_counts=True)
-        read = lambda name, kind: [np.frombuffer(table[name][int(i)].as_py(), dtype=kind) for i in firsts]
-        ids = stitch(starts.tolist(), read("ends", "<i8"), read("counts", "<i8"), read("ids", "<u4"))
-        return pa.table(result(table["doc_id"][: copies[0]], [ids] * int(copies[0])))
-
-    short = docs.where(~is_long).mapInArrow(whole, kinds)
-    chunks = (
-        docs.where(is_long).select("doc_id", "text", F.xxhash64("text").alias("key"))
-        .mapInArrow(cut, "doc_id long, key long, start long, chunk string")
-        .repartition("doc_id", "key", "start")
-        .mapInArrow(encode_chunks, "doc_id long, key long, start long, ends binary, counts binary, ids binary")
-    )
-    return short.union(chunks.groupBy("doc_id", "key").applyInArrow(join_chunks, kinds))
+            pieces = [pre_tokens(text or "", chunk_chars) for text in batch.column(1).to_pylist()]
+            ids = [np.fromiter(chain.from_iterable(map(ids_of.__getitem__, p)), dtype="<u4") for p in pieces]
+            columns = {"doc_id": batch.column(0), "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+            if with_content:
+                columns["content"] = decoded(encoding, ids)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary" + ", content binary" * with_content)
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -7,7 +7,7 @@ then labels the words, so a stray foreign-looking word does not break a span.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -118,8 +118,8 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     total = scores.sum(axis=0)
     single = int(total.argmax())
     gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [single]], axis=0)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
-        return np.full(len(scores), single)  # no span gains more than even one change costs
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
+        return np.full(len(scores), single)  # n spans gain no more than n/2 penalties, and their changes cost n-1
     value, back = scores[0], np.zeros(scores.shape, dtype=np.int32)
     stay = np.arange(scores.shape[1])
     for t in range(1, len(scores)):
@@ -203,7 +203,8 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -
 def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``docs`` with lang_pred, score and spans, from the whole text alone.
 
-    lang_pred is the language of most letters and score its share of them.  ``spans`` gives the character range and
+    lang_pred is the language of most letters, ties to the first in the alphabet, and score its share of them.  Columns
+    of ``docs`` with these names are replaced.  ``spans`` gives the character range and
     language of each labelled span in order.  A text that is null or has no letter gets ``und``, score 0 and no spans.
     """
     shared = text_batches(docs.sparkSession).sparkContext.broadcast(model)
@@ -237,8 +238,14 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with an identified language; texts that are null or hold no letter go."""
-    plain = neutral_names(docs, "text")
+def keep_languages(docs: DataFrame, languages: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang) that are mainly in one of ``languages``, by default in any learned one.
+
+    Texts that are null or hold no letter go.  A null ``lang`` becomes the language found; other columns stay as they are.
+    """
+    plain = neutral_names(docs, "text", "lang")
     labelled = with_languages(plain, fit(docs.where(~is_held_out())))
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select(*plain.columns).toDF(*docs.columns)
+    found = F.col("lang_pred")
+    wanted = found != UNKNOWN if languages is None else found.isin(*languages)
+    named = labelled.where(wanted).withColumn("lang", F.coalesce("lang", found))
+    return named.select(*plain.columns).toDF(*docs.columns)

@@ -37,6 +37,31 @@ def test_mixed_and_odd_texts(spark):
     assert abs(got[1, False].spans[0].end - 3 * len(english)) < 12
     assert got[2, False].lang_pred == "ru" and got[6, True].lang_pred == "en" and got[6, True].score == 1.0
     assert {k[0] for k, r in got.items() if r.lang_pred == "und" and r.score == 0} == {3, 4, 5}
-    kept = language_id.drop_unidentified(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string"))
+    kept = language_id.keep_languages(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string"))
     assert kept.columns == ["doc_id", "text", "lang"] and kept.count() == len(rows) + 4
     assert language_id.predicted_languages(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_no_better_path_under_any_penalty():
+    """Every labelling of short texts, and texts shared by two languages that a third one suits tolerably."""
+    rng = np.random.default_rng(6)
+    value = lambda scores, path, penalty: scores[np.arange(len(path)), path].sum() - penalty * np.count_nonzero(np.diff(path))
+    for penalty in (0.5, 3.0, 12.0):
+        for _ in range(150):
+            scores = -rng.exponential(penalty / 2, (6, 3)).round(1)
+            best = max(value(scores, np.array(path), penalty) for path in product(range(3), repeat=6))
+            assert np.isclose(value(scores, language_id.best_labels(scores, penalty), penalty), best)
+    shared = np.array([[0.0, -20.0, -1.0]] * 10 + [[-20.0, 0.0, -1.0]] * 10)
+    assert language_id.best_labels(shared, 12.0).tolist() == [0] * 10 + [1] * 10
+
+
+def test_wanted_languages(spark):
+    # Made-up sentences in two languages; the last rows have no label or no letters.
+    english, german = "the cat and the dog sat on the mat with their hats", "der Hund und die Katze lagen auf der Matte mit ihren Hüten"
+    rows = [(i, (english, german)[i % 2], ("en", "de")[i % 2], i) for i in range(60)]
+    rows += [(100, german, None, 1), (101, "1 2 3", "en", 1), (102, None, "en", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    kept = {r.doc_id: r for r in language_id.keep_languages(docs).collect()}
+    assert set(kept) == set(range(60)) | {100} and kept[100].lang == "de" and kept[7].score == 7
+    assert {r.doc_id for r in language_id.keep_languages(docs, ["de"]).collect()} == {100} | set(range(1, 60, 2))
+    assert language_id.keep_languages(docs.limit(0)).columns == docs.columns and language_id.keep_languages(docs.limit(0)).count() == 0
