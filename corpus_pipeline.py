@@ -1,6 +1,6 @@
 """A training corpus from raw documents: five stages, each written out before the next one reads it.
 
-Texts without an identifiable language go, then near duplicates, then strings that occur more than once, then
+Texts that are in none of the wanted languages go, then near duplicates, then strings that occur more than once, then
 documents that repeat benchmark items.  What is left is encoded for training.
 """
 
@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewatch.llm.byte_bpe import encode_documents, read_ranks
 from candlewatch.llm.decontaminate import drop_contaminated
 from candlewatch.llm.jobs import BYTE_BPE_FILE, tokenizer_file
-from candlewatch.llm.language_id import drop_unidentified
+from candlewatch.llm.language_id import keep_languages
 from candlewatch.llm.repeated_bytes import drop_repeats
 from candlewatch.llm.simhash import drop_near_duplicates
 from candlewatch.llm.storage import stored
 from candlewatch.sources.tables import read_table
 
 
+#: Languages of the corpus, or None for all that the labelled documents are in.
+LANGUAGES: tuple[str, ...] | None = None
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
-    return drop_unidentified(docs)
+    """Keep the documents in ``LANGUAGES``, and name the language of those that came without it."""
+    return keep_languages(docs, LANGUAGES)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
