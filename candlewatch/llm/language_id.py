@@ -7,7 +7,7 @@ then labels the words, so a stray foreign-looking word does not break a span.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -113,24 +113,34 @@ class LanguageModel:
         return scores
 
 
-def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi path: the label of each word that maximises the sum of scores less ``penalty`` for each change."""
-    total = scores.sum(axis=0)
-    single = int(total.argmax())
-    gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [single]], axis=0)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
-        return np.full(len(scores), single)  # n spans gain no more than n/2 penalties, and their changes cost n-1
-    value, back = scores[0], np.zeros(scores.shape, dtype=np.int32)
-    stay = np.arange(scores.shape[1])
-    for t in range(1, len(scores)):
-        top = int(value.argmax())
-        change = value[top] - penalty > value
-        back[t] = np.where(change, top, stay)
-        value = np.where(change, value[top] - penalty, value) + scores[t]
-    path = np.empty(len(scores), dtype=np.int64)
-    path[-1] = value.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
+def best_labels(scores: np.ndarray, penalty: float, bounds: Sequence[int] | None = None) -> np.ndarray:
+    """Viterbi path: the label of each word that maximises the sum of scores less ``penalty`` for each change.
+
+    ``bounds`` are the ends of several texts, which are decoded side by side: word t of all texts is one step.
+    """
+    bounds = np.array([0, len(scores)] if bounds is None else bounds)
+    sizes = np.diff(bounds)
+    order = np.argsort(-sizes, kind="stable")
+    start, sizes = bounds[:-1][order], sizes[order]
+    active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")  # texts that have a word t
+    back, stay = np.empty(scores.shape, dtype=np.int32), np.arange(scores.shape[1], dtype=np.int32)
+    value = np.full((len(sizes), scores.shape[1]), -np.inf)
+    for t, n in enumerate(active):
+        at = start[:n] + t
+        if t == 0:
+            value[:n] = scores[at]
+            continue
+        before = value[:n]
+        top = before.argmax(axis=1)
+        changed = before[np.arange(n), top][:, None] - penalty
+        back[at] = np.where(changed > before, top[:, None], stay)
+        value[:n] = np.maximum(before, changed) + scores[at]
+    path, label = np.empty(len(scores), dtype=np.int64), value.argmax(axis=1)
+    for t in range(len(active) - 1, -1, -1):
+        n = active[t]
+        path[start[:n] + t] = label[:n]
+        if t:
+            label[:n] = back[start[:n] + t, label[:n]]
     return path
 
 
@@ -184,13 +194,13 @@ LABELS = StructType([
 def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple[str, float, list[dict]]]:
     """(main language, share of the letters in it, labelled spans) of each text."""
     features = word_features([t or "" for t in texts])
-    scores = model.word_scores(features) if model.languages else None
+    labels_of = best_labels(model.word_scores(features), penalty, features.text_bounds) if model.languages else None
     out = []
     for a, b in zip(features.text_bounds, features.text_bounds[1:]):
-        if a == b or scores is None:
+        if a == b or labels_of is None:
             out.append((UNKNOWN, 0.0, []))
             continue
-        labels, start, end = best_labels(scores[a:b], penalty), features.start[a:b], features.end[a:b]
+        labels, start, end = labels_of[a:b], features.start[a:b], features.end[a:b]
         letters = np.bincount(labels, weights=end - start)
         main = int(letters.argmax())
         head = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
