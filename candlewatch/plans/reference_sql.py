@@ -1,7 +1,7 @@
 """Plain SQL statements of what the bar, feature, detector and summary queries return.
 
 They are written for DuckDB over the parquet tables registered as views under
-their own names (``candles``, ``candle_files``, ``csv_lines``, ``venues``) and serve as an
+their own names (``candles``, ``candle_files``, ``csv_lines``, ``trade_counts``, ``venues``) and serve as an
 independent statement of each result: the tests run them next to the Spark jobs
 and compare.  They are not used by the jobs themselves.
 """
@@ -510,6 +510,54 @@ per_venue AS (
 )
 
 # Queries whose result the statements above describe, by query name.
+BAR_TABLE_VERSIONS_SQL = """WITH received AS (
+  SELECT DISTINCT venue, symbol, timestamp, CAST(date_trunc('month', received_at) AS DATE) AS month FROM candles
+),
+numbered AS (
+  SELECT month, min(month) OVER (PARTITION BY venue, symbol, timestamp) AS first_month FROM received
+),
+months AS (
+  SELECT month, count(*) FILTER (month = first_month) AS new_bars, count(*) FILTER (month > first_month) AS revised_bars
+  FROM numbered GROUP BY month
+)
+SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS version, month,
+       CAST(sum(new_bars) OVER (ORDER BY month) AS BIGINT) AS n_bars, new_bars, revised_bars,
+       row_number() OVER (ORDER BY month DESC) <= 3 AS readable
+FROM months"""
+
+EXPORT_TRADE_CHECK_SQL = r"""WITH lines AS (
+  SELECT DISTINCT path, line_no,
+         list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda f: regexp_replace(f, '^"(.*)"$', '\1')) AS fields
+  FROM csv_lines
+),
+heads AS (
+  SELECT f.path, f.venue, f.symbol, list_position(fields, 'timestamp') AS ts, list_position(fields, 'trades') AS tr
+  FROM candle_files f JOIN lines l ON l.path = f.path AND line_no = 1
+  WHERE list_contains(fields, 'timestamp') AND list_contains(fields, 'trades')
+),
+numbers AS (
+  SELECT path, line_no, CASE WHEN regexp_full_match(fields[tr], '[0-9]+') THEN TRY_CAST(fields[tr] AS BIGINT) END AS trades,
+         CASE WHEN regexp_full_match(fields[ts], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(trunc(TRY_CAST(fields[ts] AS DOUBLE)) AS BIGINT) END AS timestamp
+  FROM lines JOIN heads USING (path) WHERE line_no > 1
+),
+exported AS (
+  SELECT path, timestamp, trades, TRUE AS found FROM numbers WHERE timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY path, timestamp ORDER BY line_no) = 1
+),
+delivered AS (
+  SELECT h.path, t.timestamp, t.trades, TRUE AS found FROM heads h JOIN trade_counts t USING (venue, symbol)
+  QUALIFY row_number() OVER (PARTITION BY h.path, t.timestamp ORDER BY received_at DESC) = 1
+),
+sides AS (
+  SELECT path, timestamp, e.trades AS file_trades, d.trades AS delivered_trades,
+         CASE WHEN d.found IS NULL THEN 'not_delivered' WHEN e.found IS NULL THEN 'not_exported'
+              WHEN e.trades IS DISTINCT FROM d.trades THEN 'differs' END AS problem
+  FROM exported e FULL JOIN delivered d USING (path, timestamp)
+)
+SELECT path, venue, symbol, timestamp, file_trades, delivered_trades, problem
+FROM sides JOIN heads USING (path) WHERE problem IS NOT NULL"""
+
 _STATEMENTS = {
     "hl_spread": HL_SPREAD_SQL,
     "turnover": TURNOVER_SQL,
@@ -554,6 +602,8 @@ _STATEMENTS = {
     "volatility_clusters": VOLATILITY_CLUSTERS_SQL,
     "cluster_count": CLUSTER_COUNT_SQL,
     "bar_quality_audit": BAR_QUALITY_AUDIT_SQL,
+    "bar_table_versions": BAR_TABLE_VERSIONS_SQL,
+    "export_trade_check": EXPORT_TRADE_CHECK_SQL,
     "method_counts": METHOD_COUNTS_SQL,
     "long_series_counts": METHOD_COUNTS_SQL,
     "method_ranking": METHOD_RANKING_SQL,

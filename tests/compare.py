@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-TABLES = ("candles", "candle_files", "csv_lines", "venues")
+TABLES = ("candles", "candle_files", "csv_lines", "trade_counts", "venues")
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -26,7 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, datetime.date):  # DuckDB's frames hold dates as timestamps
+        v = pd.Timestamp(v)
         return v.tz_localize(None) if v.tzinfo else v
     try:
         if pd.isna(v):

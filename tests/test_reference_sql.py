@@ -39,7 +39,7 @@ def odd_untied(data_dir, tmp_path_factory):
               FROM read_parquet('{src}/candles.parquet')) WHERE rk = 1)
             TO '{out}/candles.parquet' (FORMAT parquet)"""
     )
-    for t in ("candle_files", "csv_lines", "venues"):
+    for t in ("candle_files", "csv_lines", "trade_counts", "venues"):
         shutil.copy(os.path.join(src, f"{t}.parquet"), out / f"{t}.parquet")
     return str(out)
 
