@@ -4,8 +4,8 @@ A version is written to a folder of its own beside the earlier ones.  Only when
 ``_versions`` name that folder, so readers see all of a version or nothing of it, and a run that dies leaves the earlier
 versions readable.
 
-Versions that are no longer wanted can be withdrawn.  Their files are deleted if this process wrote them; those of
-earlier runs are only taken off the list, and their folders stay for their owner to remove.
+Versions that are no longer wanted can be withdrawn.  Their data is deleted if this object wrote it; versions of earlier
+runs are only marked as withdrawn, and their folders stay for their owner to remove.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 _ENTRIES = "_versions"
+_WITHDRAWN = ".withdrawn"
 
 
 class VersionedDataset:
@@ -35,7 +36,14 @@ class VersionedDataset:
         entries = self._new_path(f"{self.root}/{_ENTRIES}")
         if not self._files.exists(entries):
             return []
-        return sorted(int(entry.getPath().getName()) for entry in self._files.listStatus(entries) if entry.getPath().getName().isdigit())
+        names = {entry.getPath().getName() for entry in self._files.listStatus(entries)}
+        return sorted(int(name) for name in names if name.isdigit() and name + _WITHDRAWN not in names)
+
+    def _last_number(self) -> int:
+        """The highest number given so far, withdrawn versions included."""
+        entries = self._new_path(f"{self.root}/{_ENTRIES}")
+        names = [entry.getPath().getName() for entry in self._files.listStatus(entries)] if self._files.exists(entries) else []
+        return max((int(name) for name in names if name.isdigit()), default=0)
 
     def path(self, number: int | None = None) -> str:
         """Folder of version ``number``, by default of the newest one."""
@@ -50,10 +58,17 @@ class VersionedDataset:
             stream.close()
 
     def publish(self, write: Callable[[str], object]) -> int:
-        """Let ``write`` fill a new folder, then show it to readers as the next version.  Returns its number."""
+        """Let ``write`` fill a new folder, then show it to readers as the next version.  Returns its number.
+
+        If ``write`` raises an error, what it has written so far is deleted.
+        """
         folder = f"data-{uuid.uuid4().hex}"
-        write(f"{self.root}/{folder}")
-        number = max(self.numbers(), default=0) + 1
+        try:
+            write(f"{self.root}/{folder}")
+        except BaseException:
+            self._files.delete(self._new_path(f"{self.root}/{folder}"), True)
+            raise
+        number = self._last_number() + 1
         # Fails if another run has published this number in the meantime.
         stream = self._files.create(self._entry(number), False)
         try:
@@ -69,7 +84,7 @@ class VersionedDataset:
             raise ValueError("at least one version must stay")
         expired = self.numbers()[:-keep]
         for number in expired:
-            self._files.delete(self._entry(number), False)
+            self._files.create(self._new_path(f"{self._entry(number).toString()}{_WITHDRAWN}"), True).close()
             if number in self._written:
                 self._files.delete(self._new_path(f"{self.root}/{self._written.pop(number)}"), True)
         return expired

@@ -26,12 +26,12 @@ def test_versions(spark, tmp_path):
     assert versions.keep_newest(2) == [1, 2] and versions.numbers() == [3, 4]
     with pytest.raises(ValueError, match="no version 1"):
         versions.path(1)
-    assert len(list(root.glob("data-*"))) == 3  # two versions and what the failed writer left
+    assert len(list(root.glob("data-*"))) == 2  # nothing is left of old versions and the failed writer
 
     later = VersionedDataset(spark, str(root))
     assert later.publish(spark.range(5).write.parquet) == 5
     assert later.keep_newest(1) == [3, 4] and later.numbers() == [5]
-    assert len(list(root.glob("data-*"))) == 4  # files of an earlier run are left to their owner
+    assert len(list(root.glob("data-*"))) == 3  # files of an earlier run are left to their owner
 
 
 def test_text_is_exported_exactly(spark, tmp_path):
