@@ -8,6 +8,7 @@ both tables, and reading checks each payload against its address.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from candlewatch.llm.storage import stored
 #: Payloads below this size are not worth a reference: each record with one is a response.
 REVISIT_BYTES = 100
 END = "\r\n"
+#: Tells readers of a revisit that its payload is identical to that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 @dataclass
@@ -33,13 +36,16 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), clean, F.lit(END)), F.lit(""))
 
 
-def write_archive(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> Archive:
+def write_archive(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES, captured_at: datetime | None = None) -> Archive:
     """Archive every row of ``pages`` (page_id, url, html); further columns are ignored.
 
+    ``captured_at`` is the date of all records, with its time zone; by default they bear the time of this call.
+
     A null html is an empty payload.  Of records with equal payloads of ``revisit_bytes`` or more, those with the
     smallest page_id are responses (more than one only if the page_id is repeated) and the others revisits.
     Records without a page_id are revisits, unless no record with that payload has one.
     """
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     payloads = stored(records.select("digest", "payload").dropDuplicates(["digest"]), "archive-payloads")
@@ -52,8 +58,10 @@ def write_archive(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> Archi
         F.lit(f"WARC/1.1{END}"),
         _field("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
         _field("WARC-Record-ID", urn("page_id")),
+        _field("WARC-Date", F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        _field("WARC-Profile", F.when(is_revisit, REVISIT_PROFILE)),
         _field("WARC-Refers-To", F.when(is_revisit, urn("first_id"))),
         _field("Content-Length", F.when(is_revisit, 0).otherwise(F.col("size")).cast("string")),
         F.lit(END),

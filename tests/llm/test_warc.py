@@ -1,6 +1,7 @@
 """Archive records against the rules for responses and revisits, and payloads restored byte for byte."""
 
 import hashlib
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -41,3 +42,16 @@ def test_damaged_payload_stops_the_query(spark):
     damaged = warc.Archive(archive.headers, archive.payloads.selectExpr("digest", "cast('changed' as binary) payload"))
     with pytest.raises(Exception, match="damaged payload"):
         warc.archive_index(damaged).collect()
+
+
+def test_records_have_all_mandatory_fields(spark):
+    _, pages = made_up_pages(spark)
+    captured = datetime(2025, 3, 1, 9, 30, tzinfo=timezone(timedelta(hours=9)))
+    for row in warc.archived_records(warc.write_archive(pages.where("page_id is not null"), captured_at=captured)).collect():
+        head, body = bytes(row.record).split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert fields["WARC-Date"] == "2025-03-01T00:30:00Z" and len(body) == int(fields["Content-Length"]) + 4
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit") == ("WARC-Refers-To" in fields)
