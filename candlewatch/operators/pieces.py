@@ -5,7 +5,8 @@ piece gets from the earlier ones what its rows look back at:
 
 * the rows before it, as many as the longest frame reaches (:func:`with_context`),
 * the last known values that are carried forward (:func:`_carried_forward`),
-* the number of feature rows so far (:func:`_numbered`).
+* the number of feature rows so far (:func:`_numbered`),
+* runs that reach the edge of a piece and may go on in the next one (:func:`volatility_clusters`).
 
 What passes between pieces is a few rows for each piece, so the tables that hold it stay small.  Results equal those of
 windows over whole series.
@@ -18,6 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewatch.functions.arith import strictly_above
 from candlewatch.functions.joins import join_reference
 from candlewatch.operators.detectors import (
     mark_iqr_outliers,
@@ -36,7 +38,8 @@ from candlewatch.operators.features import (
     with_filled_values,
 )
 from candlewatch.operators.scores import CAUSAL_LOOKBACK, mark_high_scores, score_level, with_causal_score, with_composite_score
-from candlewatch.operators.selection import series_quantiles
+from candlewatch.operators.patterns import CLUSTER_MIN_LENGTH, HIGH_VOL_QUANTILE
+from candlewatch.operators.selection import series_quantiles, with_selected_quantiles
 from candlewatch.schema import ROLLING_WINDOWS, SERIES_KEYS
 from candlewatch.session import stored
 
@@ -127,3 +130,49 @@ def mark_all_methods(features: DataFrame, run_dir: str, keys: Sequence[str] = SE
     for mark in (mark_iqr_outliers, mark_percentile_anomalies, mark_high_scores):
         marked = mark(marked, keys=keys, quantiles=lambda rows, wanted, of: rows)
     return marked
+
+
+def _runs(rows: DataFrame, flag: str, keys: Sequence[str]) -> DataFrame:
+    """The unbroken runs of flagged rows in each piece, by ``row_idx``."""
+    flagged = rows.filter(flag).select(*keys, PIECE, "row_idx", "timestamp")
+    place = F.row_number().over(Window.partitionBy(*keys, PIECE).orderBy("row_idx"))
+    ends = [f(c).alias(name) for f, c, name in (
+        (F.min, "row_idx", "start_idx"), (F.max, "row_idx", "end_idx"), (F.min, "timestamp", "start_time"), (F.max, "timestamp", "end_time"),
+    )]
+    return flagged.withColumn("_run", F.col("row_idx") - place).groupBy(*keys, PIECE, "_run").agg(*ends).drop("_run")
+
+
+def volatility_clusters(
+    features: DataFrame,
+    run_dir: str,
+    q: float = HIGH_VOL_QUANTILE,
+    min_length: int = CLUSTER_MIN_LENGTH,
+    include_open: bool = False,
+    keys: Sequence[str] = SERIES_KEYS,
+    days: int = PIECE_DAYS,
+) -> DataFrame:
+    """The clusters of :func:`candlewatch.operators.patterns.volatility_clusters`, found piece by piece.
+
+    A run inside a piece is complete.  Of each piece only the runs at its two edges meet those of its neighbours, and
+    runs that follow each other without a gap become one, over any number of pieces.  ``features`` is read twice, so it
+    should be a stored table; the marked rows are stored below ``run_dir``.
+    """
+    marked = with_selected_quantiles(features, {"_threshold": ("price_change_abs", q)}, keys)
+    is_high = strictly_above(F.col("price_change_abs"), F.col("_threshold")).alias("is_high")
+    rows = stored(with_piece(marked, days).select(*keys, PIECE, "timestamp", "row_idx", is_high), f"{run_dir}/high_rows")
+    extents = rows.groupBy(*keys, PIECE).agg(F.min("row_idx").alias("_first"), F.max("row_idx").alias("_last"))
+    extents = extents.withColumn("_series_last", F.max("_last").over(Window.partitionBy(*keys)))
+    runs = join_reference(_runs(rows, "is_high", keys), extents, [*keys, PIECE])
+    at_edge = (F.col("start_idx") == F.col("_first")) | (F.col("end_idx") == F.col("_last"))
+    columns = [*keys, "start_idx", "end_idx", "start_time", "end_time", "_series_last"]
+
+    in_order = Window.partitionBy(*keys).orderBy("start_idx")
+    opens = F.coalesce(F.col("start_idx") != F.lag("end_idx").over(in_order) + 1, F.lit(True)).cast("long")
+    numbered = runs.filter(at_edge).withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(in_order))
+    joined = numbered.groupBy(*keys, "_run", "_series_last").agg(
+        *[F.min(c).alias(c) for c in ("start_idx", "start_time")], *[F.max(c).alias(c) for c in ("end_idx", "end_time")]
+    )
+    clusters = runs.filter(~at_edge).select(columns).unionByName(joined.select(columns))
+    n_bars = F.col("end_idx") - F.col("start_idx") + 1
+    closed = F.lit(include_open) | (F.col("end_idx") < F.col("_series_last"))
+    return clusters.filter(closed & (n_bars >= min_length)).select(*columns[:-1], n_bars.alias("n_bars"))

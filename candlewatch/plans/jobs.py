@@ -323,6 +323,13 @@ def long_series_counts(spark, tables_dir, piece_days: int = pieces.PIECE_DAYS):
     return ranking.to_long(ranking.flag_totals(pieces.mark_all_methods(feats, run, days=piece_days)))
 
 
+def long_series_clusters(spark, tables_dir, piece_days: int = pieces.PIECE_DAYS, q: float = patterns.HIGH_VOL_QUANTILE, min_length: int = patterns.CLUSTER_MIN_LENGTH, include_open: bool = False):
+    """The clusters of :func:`volatility_clusters` for series of any length; a cluster may span several pieces."""
+    run = new_run_dir(spark, "long_series_clusters")
+    feats = stored(pieces.prepared_features(_bars(spark, tables_dir), run, days=piece_days), f"{run}/features")
+    return pieces.volatility_clusters(feats, run, q, min_length, include_open, days=piece_days)
+
+
 def venue_method_counts(spark, tables_dir, features_dir: str | None = None):
     """Per venue and method: series with feature rows, their feature rows and their summed anomaly count."""
     return ranking.venue_method_counts(_features(spark, tables_dir, features_dir))

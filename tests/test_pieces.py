@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewatch.operators import detectors, features, pieces, ranking, selection
+from candlewatch.operators import detectors, features, patterns, pieces, ranking, selection
 from candlewatch.sources.bars import current_bars
 
 MINUTE, DAY = 60_000, 86_400_000
@@ -65,3 +65,23 @@ def test_quantiles_of_a_long_series(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "values"))
     wanted = {f"q{round(q * 1e4)}": ("x", q) for q in (0.0, 0.0002, 0.1, 0.25, 0.49, 0.5, 0.7501, 0.95, 1.0)} | {"quartiles": ("x", [0.25, 0.75])}
     same(selection.with_selected_quantiles(rows, wanted), detectors.with_quantiles(rows, wanted))
+
+
+@pytest.mark.parametrize("include_open", [False, True])
+def test_clusters_of_the_whole_series(spark, bars, tmp_path, include_open):
+    features.prepared_features(bars).write.parquet(str(tmp_path / "features"))
+    stored = spark.read.parquet(str(tmp_path / "features"))
+    whole = patterns.volatility_clusters(stored, 0.6, 2, include_open)
+    assert whole.count() > 20
+    same(pieces.volatility_clusters(stored, str(tmp_path), 0.6, 2, include_open, days=1), whole)
+
+
+def test_a_cluster_over_several_pieces(spark, tmp_path):
+    """Made-up price changes, one row a day: high on days 2 to 5, on day 7, and from day 9 to the end."""
+    high = {2, 3, 4, 5, 7, 9, 10, 11}
+    rows = [("v", "s", day * DAY, day, 5.0 if day in high else 1.0) for day in range(12)] + [("v", "calm", 0, 0, 1.0)]
+    spark.createDataFrame(rows, "venue string, symbol string, timestamp long, row_idx long, price_change_abs double").write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    found = lambda name, **options: sorted((r.symbol, r.start_idx, r.end_idx, r.start_time, r.end_time, r.n_bars) for r in pieces.volatility_clusters(table, str(tmp_path / name), 0.2, days=1, **options).collect())
+    assert found("closed") == [("s", 2, 5, 2 * DAY, 5 * DAY, 4)]
+    assert found("open", include_open=True) == [("s", 2, 5, 2 * DAY, 5 * DAY, 4), ("s", 9, 11, 9 * DAY, 11 * DAY, 3)]
