@@ -621,6 +621,14 @@ def stream_causal_scores(spark, tables_dir, slice_rows: int = causal_stream.SLIC
     return causal_stream.read_scored(spark, f"{run}/sink")
 
 
+def stream_late_bar_scores(spark, tables_dir, late_minutes: int = 60, slice_rows: int = causal_stream.SLICE_ROWS):
+    """Score the candle table as a stream in which every bar waits ``late_minutes`` for late and revised deliveries."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_late_bar_scores")
+    causal_stream.replay_candles(read_candles(spark, tables_dir), f"{run}/arrivals", f"{run}/sink", f"{run}/checkpoint", slice_rows, late_minutes)
+    return causal_stream.read_scored(spark, f"{run}/sink")
+
+
 # --- venue-local time --------------------------------------------------------------------------------
 
 

@@ -14,6 +14,12 @@ revisions and late bars are dropped and every scored bar is emitted exactly
 once.  The output therefore equals the batch causal score computed on the
 accepted rows, for any split into micro-batches and across restarts from the
 checkpoint.
+
+With an allowance (``late_minutes``) a bar waits that long for late and revised
+deliveries before it is scored.  Bars then take their place in time order, and
+the latest delivery of each counts.  Which deliveries are in time depends on
+their own arrival alone, so this output too is the same for any split: the batch
+score of the bars as known ``late_minutes`` after each of them.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -65,6 +72,11 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+#: The state of a series whose bars wait for late deliveries; each waiting bar is its timestamp, arrival and five values.
+WAITING_STATE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("waiting", T.ArrayType(T.ArrayType(T.DoubleType())))])
+
+_MINUTE_MS = 60_000
+
 #: Rows of one micro-batch when a stored table is fed as a stream.
 SLICE_ROWS = 500_000
 
@@ -204,25 +216,75 @@ def _score_group(lookback):
     return score
 
 
-def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK) -> DataFrame:
-    """Streaming DataFrame of ``venue, symbol, timestamp, realtime_anomaly_score, realtime_anomaly_flag``."""
+def _score_waiting_group(lookback):
+    def score(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        *stored, held = state.get if state.exists else (None, [])
+        st = _SeriesState(stored if state.exists else None, lookback)
+        waiting = {int(bar[0]): [float(x) for x in bar] for bar in held}
+        for rows in pdfs:
+            for row in rows.itertuples(index=False):
+                bar = [float(x) if x is not None else math.nan for x in (row.timestamp, row.received_us, row.open, row.high, row.low, row.close, row.volume)]
+                known = waiting.get(row.timestamp)
+                if known is None or known[1] < bar[1]:
+                    waiting[int(row.timestamp)] = bar
+        # No delivery that is still to come can be in time for a bar that the watermark has passed.
+        passed = state.getCurrentWatermarkMs()
+        out = []
+        for ts in sorted(t for t in waiting if t <= passed):
+            s = st.accept(ts, *[_value(x) for x in waiting.pop(ts)[2:]])
+            if s is not None:
+                out.append((*key, ts, s, s > CAUSAL_FLAG_THRESHOLD))
+        state.update((*st.as_tuple(), list(waiting.values())))
+        if waiting:
+            state.setTimeoutTimestamp(min(waiting))
+        if out:
+            yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
+
+    return score
+
+
+def deliveries_in_time(candles: DataFrame, late_minutes: int) -> DataFrame:
+    """The rows that arrived at most ``late_minutes`` after the time of their bar."""
+    return candles.filter(F.unix_millis("received_at") <= F.col("timestamp") + late_minutes * _MINUTE_MS)
+
+
+def _scores_after_waiting(candles: DataFrame, lookback: int, late_minutes: int) -> DataFrame:
+    # A bar that bears a time after its own arrival must not push the watermark beyond what has arrived.
+    event_time = F.least(F.timestamp_millis("timestamp"), "received_at")
+    rows = deliveries_in_time(candles, late_minutes).select(
+        *SERIES_KEYS, "timestamp", "open", "high", "low", "close", "volume", F.unix_micros("received_at").alias("received_us"), event_time.alias("event_time")
+    )
+    waiting = rows.withWatermark("event_time", f"{late_minutes * _MINUTE_MS + 1} milliseconds")
+    return waiting.groupBy(*SERIES_KEYS).applyInPandasWithState(
+        _score_waiting_group(lookback), OUTPUT_SCHEMA, WAITING_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK, late_minutes: int | None = None) -> DataFrame:
+    """Streaming DataFrame of ``venue, symbol, timestamp, realtime_anomaly_score, realtime_anomaly_flag``.
+
+    By default a bar is scored as it arrives.  With ``late_minutes`` it is scored that long after its own time, together
+    with all that has arrived by then; files must come roughly in order of arrival.
+    """
     if lookback < 2:
         raise ValueError("lookback must be at least 2 so that a sample deviation exists")
     # Ship this module's state machine with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    if late_minutes is not None:
+        return _scores_after_waiting(candles, lookback, late_minutes)
     cols = candles.select("venue", "symbol", "timestamp", "open", "high", "low", "close", "volume", "received_at")
     return cols.groupBy("venue", "symbol").applyInPandasWithState(
         _score_group(lookback), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def arrival_slices(candles: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[DataFrame]:
+def arrival_slices(candles: DataFrame, slice_rows: int = SLICE_ROWS, newer_only: bool = True) -> Iterator[DataFrame]:
     """``candles`` in slices of arrival time of about ``slice_rows`` rows, oldest first.
 
     Rows received at the same time share a slice.  Rows without an arrival time come first.
 
-    A row that is no newer than an earlier row of its series in the slice would be dropped by the scorer, so it is left
-    out.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
+    With ``newer_only`` a row that is no newer than an earlier row of its series in the slice is left out, as the scorer
+    would drop it unless it waits for late bars.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
     """
     arrival = F.unix_micros("received_at")
     slices = max(1, -(-candles.count() // slice_rows))
@@ -237,19 +299,34 @@ def arrival_slices(candles: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator
         if high is not None:
             until = received <= F.timestamp_micros(F.lit(high))
             part = part.filter(received.isNull() | until if low is None else until)
+        if not newer_only:
+            yield part
+            continue
         newest = part.withColumn("_newest", F.max("timestamp").over(earlier))
         yield newest.filter("_newest is null or timestamp > _newest").drop("_newest")
 
 
-def replay_candles(candles: DataFrame, folder: str, sink_dir: str, checkpoint: str, slice_rows: int = SLICE_ROWS) -> None:
+def closing_row(candles: DataFrame, late_minutes: int) -> DataFrame:
+    """A row without a series that ends the waiting of every bar in ``candles``.  Bars that arrive after it are too late."""
+    last = F.greatest(F.max("timestamp"), F.max(F.unix_millis("received_at"))) + late_minutes * _MINUTE_MS + 2
+    row = candles.agg(last.alias("timestamp")).filter("timestamp is not null").withColumn("received_at", F.timestamp_millis("timestamp"))
+    others = {f.name: F.lit(None).cast(f.dataType) for f in CANDLE_SCHEMA if f.name not in row.columns}
+    return row.withColumns(others).select(*CANDLE_SCHEMA.names)
+
+
+def replay_candles(
+    candles: DataFrame, folder: str, sink_dir: str, checkpoint: str, slice_rows: int = SLICE_ROWS, late_minutes: int | None = None
+) -> None:
     """Feed a stored table through the scorer as if it arrived now, slice by slice.
 
     A slice is written to ``folder`` by as many tasks as its series fill, and scored before the next one is written.  So
-    the order of a series' rows depends neither on the number of files nor on their times.
+    the order of a series' rows depends neither on the number of files nor on their times.  With ``late_minutes`` the
+    replay ends with a row that releases the bars still waiting.
     """
-    for part in arrival_slices(candles, slice_rows):
+    parts = arrival_slices(candles, slice_rows, newer_only=late_minutes is None)
+    for part in parts if late_minutes is None else chain(parts, [closing_row(candles, late_minutes)]):
         part.write.mode("append").parquet(folder)
-        run_causal_stream(candles.sparkSession, folder, sink_dir, checkpoint)
+        run_causal_stream(candles.sparkSession, folder, sink_dir, checkpoint, late_minutes=late_minutes)
 
 
 def read_candle_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -260,13 +337,13 @@ def read_candle_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def run_causal_stream(spark: SparkSession, source: str, sink_dir: str, checkpoint: str, lookback: int = CAUSAL_LOOKBACK, max_files_per_trigger: int | None = None) -> None:
+def run_causal_stream(spark: SparkSession, source: str, sink_dir: str, checkpoint: str, lookback: int = CAUSAL_LOOKBACK, max_files_per_trigger: int | None = None, late_minutes: int | None = None) -> None:
     """Score every candle file available under ``source`` and append the scored rows to ``sink_dir``.
 
     Runs with ``availableNow``; a later call with the same ``checkpoint`` resumes
     from the stored state and processes only files it has not seen.
     """
-    scored = causal_score_stream(read_candle_stream(spark, source, max_files_per_trigger), lookback)
+    scored = causal_score_stream(read_candle_stream(spark, source, max_files_per_trigger), lookback, late_minutes)
     query = (
         scored.writeStream.format("parquet")
         .option("path", sink_dir)

@@ -13,6 +13,7 @@ from candlewatch.plans import jobs
 from candlewatch.operators.features import prepared_features
 from candlewatch.operators.scores import causal_anomalies
 from candlewatch.schema import CANDLE_SCHEMA
+from candlewatch.sources.bars import current_bars
 from candlewatch.streaming import causal_stream
 
 N_FILES = 4
@@ -112,3 +113,23 @@ def test_order_does_not_come_from_files(spark, tmp_path):
         causal_stream.run_causal_stream(spark, str(source), sink, ck)
     assert n > 2 and len(list(source.glob("*.parquet"))) > n
     assert _rows_of(causal_stream.read_scored(spark, sink)) == _batch_expected(spark, rows)
+
+
+@pytest.mark.parametrize("late_minutes, slice_rows", [(0, 500_000), (3, 40), (3, 500_000), (30, 90)])
+def test_late_bars_take_their_place_in_time(spark, tmp_path, late_minutes, slice_rows):
+    """Made-up bars that arrive up to ten minutes late, some twice with other values."""
+    rnd, start = random.Random(5), 1_735_689_600_000
+    rows = []
+    for venue, minutes in (("v1", range(0, 180)), ("v2", range(60, 150)), ("stops early", range(0, 70))):
+        for i in minutes:
+            for delay in [rnd.choice([0, 0, 0, 1, 2, 3, 10])] + [rnd.choice([1, 4, 9])] * (i % 9 == 0):
+                price, at = 100 + rnd.random(), start + (i + delay) * 60_000 + rnd.choice([0, 0, 1, 59_000])
+                rows.append((venue, "S", start + i * 60_000, price, price + 1, price - 1, None if i == 33 else price, float(rnd.randint(1, 9)), dt.datetime.fromtimestamp(at / 1000, dt.UTC)))
+    candles = spark.createDataFrame(rows, CANDLE_SCHEMA).dropDuplicates(["venue", "timestamp", "received_at"])
+    candles.write.parquet(str(tmp_path / "candles.parquet"))
+    candles = spark.read.parquet(str(tmp_path / "candles.parquet"))
+    known = causal_stream.deliveries_in_time(candles, late_minutes)
+    expected = causal_anomalies(prepared_features(current_bars(known))).filter("realtime_anomaly_score is not null")
+    got = jobs.stream_late_bar_scores(spark, str(tmp_path), late_minutes, slice_rows)
+    assert _rows_of(got) == _rows_of(expected)
+    assert late_minutes == 0 or got.count() > 50
