@@ -2,7 +2,10 @@
 
 The trees are fitted on a bounded sample; every row is then placed in one leaf of each tree.  A query searches all
 trees through one shared priority queue: the branch whose splits it misses by least comes next, whatever its tree,
-until the leaves hold the wanted share of the sample.  All rows in these leaves are ranked by their exact distance.
+until the leaves hold the wanted share of the sample.  Distances are measured to the rows in these leaves only.
+
+How large that share must be depends on the data: vectors in clear clusters need few leaves, evenly spread ones many.
+It is therefore measured on the sample, as the least share that finds the wanted part of the true neighbours there.
 
 Queries come in blocks of bounded size.  Each block is broadcast and meets every partition of the table once.
 """
@@ -18,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TREES = 12
+TREES = 24
 #: Levels of splits; a tree has two to this power leaves.
-DEPTH = 7
+DEPTH = 6
 SAMPLE_ROWS = 8192
-#: Share of the sample that the searched leaves of a query hold together.
-SEARCH_SHARE = 0.7
+#: Part of the true neighbours in the sample that a search must find.
+WANTED_RECALL = 0.95
+#: Rows of the sample whose neighbours are searched to measure this.
+TRIAL_QUERIES = 200
 #: Queries in one broadcast block.
 BLOCK_QUERIES = 2048
 _ROWS = 2048
@@ -54,7 +59,9 @@ class Forest:
         return out
 
     def search(self, vector: np.ndarray, share: float) -> np.ndarray:
-        """Leaves to look at, as one boolean for each tree and leaf."""
+        """Leaves to look at, as one boolean for each tree and leaf: all of them for a share of 1."""
+        if share >= 1:
+            return np.ones((len(self.normals), self.leaves), dtype=bool)
         margins = self.normals @ vector - self.offsets
         chosen = np.zeros((len(self.normals), self.leaves), dtype=bool)
         reached = np.zeros(self.members.shape[2], dtype=np.uint8)
@@ -70,7 +77,7 @@ class Forest:
             chosen[tree, node - inner] = True
             reached |= self.members[tree, node - inner]
             steps += 1
-            if steps % 8 == 0 and np.bitwise_count(reached).sum() >= wanted:
+            if steps % 4 == 0 and np.bitwise_count(reached).sum() >= wanted:
                 break
         return chosen
 
@@ -95,6 +102,30 @@ def fit_forest(sample: np.ndarray, trees: int = TREES, depth: int = DEPTH, seed:
     return Forest(normals, offsets, np.packbits(members, axis=2), len(sample))
 
 
+def needed_share(forest: Forest, sample: np.ndarray, k: int, recall: float = WANTED_RECALL) -> float:
+    """The least share of the sample (in hundredths) whose search finds ``recall`` of the ``k`` nearest rows there.
+
+    A table larger than the sample has nearer neighbours, which are found more often.
+    """
+    trials = np.unique(np.linspace(0, len(sample) - 1, TRIAL_QUERIES).astype(int))
+    near = []
+    for at in trials:
+        distance = ((sample - sample[at]) ** 2).sum(axis=1)
+        distance[at] = np.inf
+        near.append(np.argsort(distance, kind="stable")[: min(k, len(sample) - 1)])
+
+    def found(share: float) -> float:
+        leaves = [forest.search(sample[at], share) for at in trials]
+        reached = [np.unpackbits(np.bitwise_or.reduce(forest.members[chosen], axis=0)) for chosen in leaves]
+        return float(np.mean([r[rows].mean() for r, rows in zip(reached, near)])) if len(sample) > 1 else 1.0
+
+    low, high = 0, 100
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if found(middle / 100) >= recall else (middle, high)
+    return high / 100
+
+
 def usable_vectors(table: DataFrame) -> DataFrame:
     """Rows (vec_id, vector of doubles) without nulls, non-finite components and zero vectors."""
     vector = F.col("embedding").cast("array<double>")
@@ -107,18 +138,26 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def closest(queries: np.ndarray, chosen: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, leaf: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query position, row id and exact distance of the k best candidates of each query among some rows."""
-    candidate = np.zeros((len(queries), len(rows)), dtype=bool)
+def in_searched_leaves(chosen: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """Whether each row (columns) lies in a leaf that was chosen for each query (rows)."""
+    candidate = np.zeros((len(chosen), len(leaf)), dtype=bool)
     for t in range(leaf.shape[1]):
         candidate |= chosen[:, t, leaf[:, t]]
-    candidate &= ids[:, None] != row_ids
-    rough = (queries**2).sum(axis=1)[:, None] + (rows**2).sum(axis=1) - 2 * queries @ rows.T
-    rough[~candidate] = np.inf
-    limit = np.partition(rough, k - 1, axis=1)[:, [k - 1]] if len(rows) > k else np.full((len(queries), 1), np.inf)
-    # The rough distance only narrows the choice: whatever rounding could bring to the front is measured exactly.
-    query, row = np.nonzero(candidate & (rough <= limit + 1e-9 * (1 + np.abs(np.where(np.isfinite(limit), limit, 0)))))
-    return query, row_ids[row], np.sqrt(((queries[query] - rows[row]) ** 2).sum(axis=1))
+    return candidate
+
+
+def closest(queries: np.ndarray, chosen: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, leaf: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query position, row id and distance of the k best candidates (more with ties) of each query among some rows."""
+    candidate = in_searched_leaves(chosen, leaf) & (ids[:, None] != row_ids)
+    found = [(np.empty(0, np.int64), row_ids[:0], np.empty(0))]
+    for query, vector in enumerate(queries):
+        near = np.flatnonzero(candidate[query])
+        distance = np.sqrt(((rows[near] - vector) ** 2).sum(axis=1))
+        if len(near) > k:
+            best = distance <= np.partition(distance, k - 1)[k - 1]
+            near, distance = near[best], distance[best]
+        found.append((np.full(len(near), query), row_ids[near], distance))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def best_of(query: np.ndarray, ids: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -129,13 +168,14 @@ def best_of(query: np.ndarray, ids: np.ndarray, distance: np.ndarray, k: int) ->
     return query[keep], ids[keep], distance[keep]
 
 
-def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, share: float = SEARCH_SHARE) -> DataFrame:
+def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, share: float | None = None) -> DataFrame:
     """The ``k`` nearest rows found for each query, by Euclidean distance in double precision.
 
     Both tables have vec_id and embedding; further columns are ignored.  Returns query_id, rank (from 1), vec_id and
     score (the distance), ties to the smaller vec_id.  A row is never its own neighbour.  Rows that are null, zero,
     not finite or of another length than most take no part.  Repeated rows are separate neighbours; of queries with
-    the same vec_id the smallest vector counts.
+    the same vec_id the smallest vector counts.  ``share`` is the share of the rows to look at for each query, by default
+    what :func:`needed_share` finds; with 1 the result is exact.
     """
     spark = table.sparkSession
     rows = usable_vectors(table)
@@ -144,7 +184,10 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, share:
     if len(sample):
         size = int(sample.map(len).mode()[0])
         rows = rows.where(F.size("vector") == size)
-        shared_forest = spark.sparkContext.broadcast(fit_forest(np.array([v for v in sample if len(v) == size])))
+        fitted_on = np.array([v for v in sample if len(v) == size])
+        forest = fit_forest(fitted_on)
+        share = share or needed_share(forest, fitted_on, k)
+        shared_forest = spark.sparkContext.broadcast(forest)
         wanted = usable_vectors(queries).where(F.size("vector") == size).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from candlewatch.llm.neighbours import nearest_neighbours
+from candlewatch.llm.neighbours import fit_forest, in_searched_leaves, nearest_neighbours, needed_share
 
 
 def brute_force(rows, query_id, k=10):
@@ -40,3 +40,34 @@ def test_odd_vectors(spark):
     assert got == {i: brute_force(good, i, 4) for i, _ in good}
     assert nearest_neighbours(table.limit(0), table).count() == 0
     assert nearest_neighbours(table, table.where(F.lit(False))).count() == 0
+
+
+def measured(vectors, k=10):
+    """Part of all pairs of a query and a row that is measured, and part of the true neighbours that is found."""
+    forest = fit_forest(vectors)
+    share, queries = needed_share(forest, vectors, k), vectors[5::40]
+    looked_at = in_searched_leaves(np.array([forest.search(v, share) for v in queries]), forest.place(vectors))
+    distance = ((queries[:, None] - vectors) ** 2).sum(axis=2)
+    near = np.argsort(distance, axis=1)[:, 1 : k + 1]
+    return looked_at.mean(), np.take_along_axis(looked_at, near, axis=1).mean()
+
+
+def test_only_searched_leaves_are_measured(spark, data_dir):
+    """Clustered vectors need a small part of the pairs; the evenly spread ones of the table are the hardest case."""
+    rng = np.random.default_rng(3)
+    clustered = rng.normal(size=(40, 1, 64)) + 0.1 * rng.normal(size=(40, 50, 64))
+    part, recall = measured(clustered.reshape(-1, 64))
+    assert part < 0.1 and recall > 0.9
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").where("embedding is not null").collect()
+    part, recall = measured(np.array([r.embedding for r in rows], dtype=np.float64))
+    assert part < 0.7 and recall > 0.9
+
+
+def test_large_vectors_with_small_differences(spark):
+    """Distances far below the rounding of squared norms still decide."""
+    rng = np.random.default_rng(5)
+    rows = [(i, [100_000 + float(x) for x in 0.01 * rng.normal(size=16)]) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 40 = 0"), share=1.0).orderBy("query_id", "rank").collect()
+    for i in range(0, 400, 40):
+        assert [(r.score, r.vec_id) for r in found if r.query_id == i] == brute_force(rows, i)
