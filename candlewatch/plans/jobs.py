@@ -574,6 +574,31 @@ def symbol_status_counts(spark, tables_dir):
     return ranking.to_long(counts, keys=("path", "venue", "symbol", "status"))
 
 
+def export_refresh(spark, tables_dir, results_dir: str | None = None):
+    """Parse and count only the exports that are new or changed since the last run, and return all registered ones.
+
+    ``results_dir`` keeps the counts of every file with the digest of its lines.  Files that are gone or no longer
+    registered leave it.  ``refreshed`` marks the files that this run has parsed.  A run shows its results at once or not
+    at all, so it can be repeated at any time.  By default every run starts anew in a folder of its own.
+    """
+    files, lines = _csv_tables(spark, tables_dir)
+    run = new_run_dir(spark, "export_refresh")
+    results = VersionedDataset(spark, results_dir or f"{run}/results")
+    present = stored(csv_lines.file_digests(lines.join(files, "path", "left_semi")), f"{run}/digests")
+    earlier = spark.read.parquet(results.path()) if results.numbers() else None
+    changed = present if earlier is None else present.join(earlier, ["path", "digest"], "left_anti")
+    counts = _export_counts(spark, files.join(changed, "path", "left_semi"), lines.join(changed, "path", "left_semi"), run)
+    rows = counts.join(changed, "path").select("path", "digest", "status", *METHODS, F.lit(True).alias("refreshed"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.join(present, ["path", "digest"], "left_semi").withColumn("refreshed", F.lit(False)))
+    results.publish(rows.write.parquet)
+    known = files.select("path", "venue", "symbol").join(spark.read.parquet(results.path()), "path", "left")
+    return known.select(
+        "path", "venue", "symbol", F.coalesce("status", F.lit("missing")).alias("status"),
+        *[F.coalesce(m, F.lit(0)).alias(m) for m in METHODS], F.coalesce("refreshed", F.lit(False)).alias("refreshed"),
+    )
+
+
 def export_folder_ranking(spark, files: DataFrame, folder: str, output_dir: str | None = None):
     """Rank the CSV exports in ``folder`` by their anomalies over all five methods.
 

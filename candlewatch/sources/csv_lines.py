@@ -110,6 +110,13 @@ def file_validity(csv_lines: DataFrame, typed: DataFrame | None = None, heads: D
     )
 
 
+def file_digests(csv_lines: DataFrame) -> DataFrame:
+    """``path`` and ``digest`` of each file with lines; the digest changes with any line, its number or its copies."""
+    line_hash = F.xxhash64("line_no", "line").cast("decimal(20,0)")
+    total = F.concat_ws(":", F.count(F.lit(1)), F.sum(line_hash))
+    return csv_lines.groupBy("path").agg(total.alias("digest"))
+
+
 def usable_lines(csv_lines: DataFrame, typed: DataFrame | None = None, validity: DataFrame | None = None) -> DataFrame:
     """Typed data lines of usable files only."""
     rows = typed_lines(csv_lines) if typed is None else typed

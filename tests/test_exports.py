@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewatch.plans import jobs
 from candlewatch.sources.csv_lines import with_local_time_field
@@ -84,3 +85,34 @@ def test_deliveries_merge_into_a_given_table(spark, data_dir, tmp_path):
     tables, table = f"{data_dir}/sf0.001", str(tmp_path / "bars")
     first = jobs.candle_upsert(spark, tables, table_dir=table).count()
     assert jobs.candle_upsert(spark, tables, batches=1, table_dir=table).count() == first > 0
+
+
+def test_only_changed_exports_are_parsed_again(spark, data_dir, tmp_path, monkeypatch):
+    first, second, results = f"{data_dir}/sf0.001", str(tmp_path / "second"), str(tmp_path / "results")
+    files, lines = (spark.read.parquet(f"{first}/{name}.parquet") for name in ("candle_files", "csv_lines"))
+    states = jobs.file_ingest_status(spark, first).filter("data_lines > 0").orderBy(F.col("status") != "ok", "path").limit(4).collect()
+    cut, renamed, doubled, gone = [r.path for r in states]
+    # The second delivery: one file is gone, one has lost its last lines, one has a new name, one has a line twice.
+    kept = lines.filter((F.col("path") != gone) & ((F.col("path") != cut) | (F.col("line_no") < 40)))
+    extra = lines.filter((F.col("path") == doubled) & (F.col("line_no") == 2)).dropDuplicates()
+    rename = F.when(F.col("path") == renamed, "new name.csv").otherwise(F.col("path"))
+    kept.union(extra).withColumn("path", rename).write.parquet(f"{second}/csv_lines.parquet")
+    files.withColumn("path", rename).write.parquet(f"{second}/candle_files.parquet")
+
+    parsed = []
+    count = jobs._export_counts
+    monkeypatch.setattr(jobs, "_export_counts", lambda s, f, rows, run: parsed.append({r.path for r in rows.select("path").distinct().collect()}) or count(s, f, rows, run))
+
+    def state(tables, **options):
+        return {r.path: tuple(r)[:-1] for r in jobs.export_refresh(spark, tables, **options).collect()}
+
+    def whole(tables):
+        found = {(r.path, r.method): (r.venue, r.symbol, r.status, r.anomaly_count) for r in jobs.symbol_status_counts(spark, tables).collect()}
+        return {path: (path, *found[path, jobs.METHODS[0]][:3], *[found[path, m][3] for m in jobs.METHODS]) for path, _ in found}
+
+    registered = {r.path for r in files.join(lines, "path", "left_semi").collect()}
+    assert state(first, results_dir=results) == whole(first) and parsed[0] == registered
+    assert len(state(first, results_dir=results)) == files.count() and parsed[-1] == set()
+    again = state(second, results_dir=results)
+    assert parsed[-1] == {cut, "new name.csv", doubled}
+    assert again == whole(second) and again[gone][3] == "missing"
