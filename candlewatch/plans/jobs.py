@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlewatch.functions import timefmt
 from candlewatch.functions.joins import join_reference
 from candlewatch.functions.ranking import rank_rows
-from candlewatch.operators import alerts, backtest, detectors, features, listings, patterns, pieces, quality, ranking, refresh, rollup, scores, summaries
+from candlewatch.operators import alerts, backtest, detectors, features, listings, patterns, pieces, quality, ranking, refresh, rescoring, rollup, scores, summaries
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.session import new_run_dir, stored, use_utc
 from candlewatch.sources import bars as bars_mod
@@ -452,6 +452,26 @@ def delivery_refresh(spark, tables_dir, results_dir: str | None = None):
     return read()
 
 
+def causal_rescore(spark, tables_dir, since=None, scores_dir: str | None = None):
+    """Causal scores after the deliveries received from ``since`` on; only the rows they can affect are scored again.
+
+    ``since`` is by default the start of the last UTC date with deliveries.  ``scores_dir`` holds the score table as of
+    then (:func:`candlewatch.operators.rescoring.score_table`); without one it is built first.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "causal_rescore")
+    candles = read_candles(spark, tables_dir)
+    since = F.lit(since or candles.agg(F.date_trunc("day", F.max("received_at"))).first()[0]).cast("timestamp")
+    if scores_dir:
+        earlier = spark.read.parquet(scores_dir)
+    else:
+        known = bars_mod.current_bars(candles.filter(F.col("received_at") < since))
+        earlier = stored(rescoring.score_table(features.prepared_features(known)), f"{run}/earlier")
+    changed = candles.filter(F.col("received_at") >= since).select(*KEYS, "timestamp").distinct()
+    scored = rescoring.rescored(earlier, bars_mod.current_bars(candles), changed, run)
+    return scored.select(*KEYS, "timestamp", "row_idx", "realtime_anomaly_score", "realtime_anomaly_flag", "rescored")
+
+
 # --- CSV datasets --------------------------------------------------------------------------------
 
 
