@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Tokens of a window.  A token is counted for each run of letters or digits and each other visible character.
+#: Tokens of a window.
 WINDOW_TOKENS = 2048
 #: Tokens of earlier turns that a window may repeat.
 HISTORY_TOKENS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 TARGET_ROLE = "assistant"
-_TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+#: Tokens that a turn has beside its text: both markers, the role and two line ends.
+TURN_TOKENS = 5
+#: What counts as a token where the caller gives no counts.
+_TOKEN = r"[A-Za-z0-9]+|[^\sA-Za-z0-9]"
 
 
 def escape(text: Column) -> Column:
@@ -32,28 +35,38 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+def format_windows(
+    turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS, tokens: Column | None = None
+) -> DataFrame:
     """Training windows of the conversations in ``turns`` (conv_id, turn, role, text); further columns are ignored.
 
     Returns conv_id, window (from 1), text, n_repeated (leading turns that an earlier window has already shown) and
     loss_spans (start from 1 and length, in characters, of the texts that count for the loss).  A window goes beyond
     the budget only if it holds a single new turn that is too long.  Null roles and texts count as empty, turns with
     equal numbers are ordered by role and text, and rows without a conv_id form one conversation.
+
+    ``tokens`` is a column of ``turns`` with the number of tokens of each escaped text under the tokenizer in use; the
+    budget then holds for that tokenizer, if it has the markers as single tokens.  Without it, or where it is null, runs
+    of plain letters and digits and all other visible characters are counted, which is an estimate only.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     order = ["turn", "role", "text"]
     in_order = Window.partitionBy("conv_id").orderBy(*order, "place")
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn(
+    counted = F.coalesce(tokens if tokens is not None else F.lit(None).cast("long"), F.regexp_count(text, F.lit(_TOKEN))) + TURN_TOKENS
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), counted.alias("tokens")).withColumn(
         "place", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     )
-    rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(_TOKEN)) + 4)
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     rows = rows.withColumn("head_tokens", F.first(F.when(is_system, F.col("tokens")).otherwise(0)).over(in_order))
-    # Turns that end in the same half of the room share a window: together they fit, as none is longer than half.
-    half = F.greatest(F.lit(window_tokens - history_tokens) - F.col("head_tokens"), F.lit(window_tokens // 4)) / 2
+    # The running sum is cut into bins that are smaller than the room by the longest turn.  So turns that end in the same
+    # bin fit together, even if the first of them begins in the bin before.  A turn of more than half the room is alone.
+    room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("head_tokens"), F.lit(window_tokens // 4))
+    alone = ~is_system & (F.col("tokens") > room / 2)
+    longest = F.max(F.when(~is_system & ~alone, F.col("tokens"))).over(Window.partitionBy("conv_id"))
+    rows = rows.withColumn("width", room - F.coalesce(longest, F.lit(0)))
     upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("sum", F.sum(F.when(is_system, 0).otherwise(F.col("tokens"))).over(upto))
-    bin_of = F.struct(F.ceil(F.col("sum") / half).alias("bin"), (~is_system & (F.col("tokens") > half)).alias("alone"))
+    bin_of = F.struct(F.ceil(F.col("sum") / F.col("width")).alias("bin"), F.when(alone, F.col("place")).otherwise(0).alias("alone"))
     rows = rows.withColumn("bin", F.when(is_system, F.lit(None)).otherwise(bin_of))
     before = F.lag("bin").over(in_order)
     opens = (F.col("place") == 1) | (F.col("bin").isNotNull() & before.isNotNull() & (F.col("bin") != before))

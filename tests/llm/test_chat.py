@@ -5,8 +5,10 @@ import random
 import re
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from candlewatch.llm import chat
+from candlewatch.llm.jobs import WORD_BPE_FILE, tokenizer_file
 
 
 def made_up_turns():
@@ -54,6 +56,28 @@ def test_windows_keep_to_the_budget(spark):
     assert several
 
 
+def test_full_windows_under_a_real_tokenizer(spark):
+    """Made-up Chinese and English turns; the counts come from the tokenizer, which has the markers as tokens."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_BPE_FILE))
+    tokenizer.add_special_tokens([chat.START, chat.END])
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    rng = random.Random(9)
+    rows = []
+    for conv in range(6):
+        for turn in range(120):
+            text = "".join(rng.choice("天地玄黄宇宙洪荒日月盈昃") for _ in range(rng.randint(1, 40))) if conv % 2 else " ".join(rng.choice(["market", "of", "candles", "unusually"]) for _ in range(rng.randint(1, 40)))
+            rows.append((conv, turn, "system" if turn == 0 and conv > 2 else ["user", "assistant"][turn % 2], text, count(text)))
+    rows += [(9, turn, "user", "long " * 290, 290) for turn in range(3)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n long")
+    windows = chat.format_windows(turns, 600, 60, tokens=F.col("n")).collect()
+    last = {conv: max(w.window for w in windows if w.conv_id == conv) for conv in (*range(6), 9)}
+    sizes = {(w.conv_id, w.window): count(w.text) for w in windows}
+    assert max(sizes.values()) <= 600
+    full = [size for (conv, window), size in sizes.items() if conv < 9 and window < last[conv]]
+    assert len(full) > 20 and sum(full) / len(full) > 0.75 * 600
+    assert last[9] == 3
+
+
 def chat_text(part):
     body = part.partition("\n")[2].rpartition(chat.END)[0]
     return re.sub(r"<(\\*)\\\|", r"<\1|", body)
