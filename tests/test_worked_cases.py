@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlewatch.operators import detectors, patterns, scores
+from candlewatch.functions import timefmt
+from candlewatch.operators import detectors, listings, patterns, scores, summaries
+from candlewatch.sources.bars import complete_rows
 
 
 def _features(spark, **columns):
@@ -57,3 +60,71 @@ def test_composite_score_and_its_histogram(spark):
 def test_profile_rounds_halves_to_even(spark, volume, rounded):
     row = patterns.hourly_profile(_features(spark, volume=[volume], price_change_abs=[1], hl_spread=[1])).first()
     assert (row.hour, row.volume_mean, row.volume_std) == (0, rounded, None)
+
+
+def _rows(df, *columns, order="rank"):
+    return [tuple(r) for r in df.orderBy(order).select(*columns).collect()]
+
+
+def test_summary_of_outliers(spark):
+    row = summaries.outlier_summary(_features(spark, x=[1, 2, 3, 4, 7.5]), columns=("x",)).first()
+    assert tuple(row)[2:] == pytest.approx(("x", "iqr", 1, 20.0, 3.5, 2.5, 7.5))
+
+
+def test_summary_of_volatility_and_percentiles(spark):
+    frame = _features(spark, price_volatility_5m=[1] * 10 + [12], volume_std_5m=[3] * 11, x=range(11))
+    row = summaries.volatility_summary(frame, windows=(5,)).first()
+    assert tuple(row)[2:] == pytest.approx((5, 2 + 2.5 * math.sqrt(11), 3.0, 1, 0, 0, 100 / 11, 0.0, 0.0))
+    assert tuple(summaries.percentile_summary(frame, 95, ("x",)).first())[2:] == pytest.approx(("x", 9.5, 1, 100 / 11))
+
+
+def test_composite_scores_beside_their_thresholds(spark):
+    # Scores 0, 0.8, 0.6 and 0.8; the 95th percentile equals the highest score, which is therefore not above it.
+    frame = _features(spark, price_change_abs=[0, 1, 0.75, 1], volume_change_abs=[0, 1, 0.75, 1], hl_spread=[1, 0, 0, 0], volume=[0, 10, 20, 30])
+    assert tuple(summaries.composite_summary(frame.filter("row_idx < 3")).first())[2:] == pytest.approx((1.4 / 3, 0.8, 0.78, 1, 100 / 3))
+    assert summaries.composite_summary(frame).first().anomaly_count == 0
+    # Of equal scores the earlier one comes first.
+    assert _rows(listings.top_composite_scores(frame, 3), "rank", "timestamp") == [(1, 60_000), (2, 180_000), (3, 120_000)]
+    series = patterns.series_with_thresholds(frame.filter("row_idx < 3")).filter("timestamp = 60000").collect()
+    got = {r.metric: (r.value, r.threshold) for r in series}
+    assert got["price_change_abs"] == pytest.approx((1, 0.975)) and got["volume"] == pytest.approx((10, 19)) and got["anomaly_score"] == pytest.approx((0.8, 0.7))
+
+
+@pytest.mark.parametrize("volume_change, correlation", [([2, 4, 6], 1), ([3, 2, 1], -1), ([1, 0, 1], 0), ([5, 5, 5], None), ([1, 2, math.inf], None)])
+def test_correlation(spark, volume_change, correlation):
+    frame = _features(spark, price_change_abs=[1, 2, 3], volume_change_abs=volume_change)
+    assert patterns.price_volume_correlation(frame).first().price_volume_corr == pytest.approx(correlation)
+
+
+def test_latest_outliers_and_percentile_anomalies(spark):
+    flat = [1] * 26
+    frame = _features(spark, price_change_abs=[1] * 20 + [5, 6, 7, 8, 9, 10], volume_change_abs=flat, hl_spread=flat, turnover_change=flat)
+    got = _rows(listings.recent_outliers(frame), "column", "rank", "datetime_label", "value")
+    assert got == [("price_change_abs", 1 + i, f"1970-01-01 00:{25 - i}:00", 10.0 - i) for i in range(5)]
+    # The 90th percentile lies between 7 and 8.
+    got = _rows(listings.recent_percentile_anomalies(frame, 90, 2), "feature", "rank", "datetime_label")
+    assert got == [("price_change_abs", 1, "1970-01-01 00:25:00"), ("price_change_abs", 2, "1970-01-01 00:24:00")]
+
+
+def test_latest_cluster(spark):
+    frame = _features(spark, price_change_abs=[0, 5, 5, 5, 0, 5, 5, 5, 5, 0, 5, 5, 5])
+    columns = ("rank", "start_idx", "end_idx", "start_label", "end_label", "n_bars")
+    assert _rows(listings.recent_clusters(frame, 0.2, 1), *columns) == [(1, 5, 8, "00:05:00", "00:08:00", 4)]
+
+
+def test_one_causal_anomaly_in_its_hour(spark):
+    frame = _features(spark, price_change_abs=[0, 1] * 30 + [100], volume=[1, 2] * 30 + [1])
+    assert _rows(patterns.hourly_anomaly_counts(frame), "hour", "anomaly_count", order="hour") == [(h, int(h == 1)) for h in range(24)]
+    assert _rows(listings.recent_causal_anomalies(frame), "rank", "datetime_label", "realtime_anomaly_score") == [(1, "1970-01-01 01:00:00", 1.0)]
+
+
+def test_times_before_and_after_the_epoch(spark):
+    times = spark.createDataFrame([(-1,), (1_735_689_599_999,)], "t long")
+    t = F.col("t")
+    got = times.select(timefmt.hour_of_day(t), timefmt.datetime_label(t), timefmt.time_label(t), F.unix_micros(timefmt.utc_datetime(t))).collect()
+    assert [tuple(r) for r in got] == [(23, "1969-12-31 23:59:59", "23:59:59", -1000), (23, "2024-12-31 23:59:59", "23:59:59", 1_735_689_599_999_000)]
+
+
+def test_complete_rows_keep_infinities(spark):
+    rows = [("ok", 1.0), ("endless", math.inf), ("nan", math.nan), ("null", None), (None, 1.0)]
+    assert {r.k for r in complete_rows(spark.createDataFrame(rows, "k string, x double")).collect()} == {"ok", "endless"}
