@@ -133,3 +133,18 @@ def test_status_counts_of_a_usable_export_equal_the_candle_path(spark, tmp_path)
     assert {m: got[("good.csv", m)] for m in METHODS} == {m: ("ok", want[m]) for m in METHODS}
     assert {m: got[("gone.csv", m)] for m in METHODS} == {m: ("missing", 0) for m in METHODS}
     assert sum(want[m] for m in METHODS) > 0
+
+
+def test_folders_of_many_symbols_are_listed_by_few_tasks(spark, tmp_path):
+    sc, n = spark.sparkContext, 60
+    bars = spark.range(n).selectExpr("'v' venue", "concat('S', id) symbol", "id timestamp", *[f"1d {c}" for c in ("open", "high", "low", "close", "volume")])
+    csv_datasets.write_bars_csv(bars, str(tmp_path / "bars"))
+    sc.setJobGroup("listing", "read the dataset back")
+    try:
+        read = csv_datasets.read_bars_csv(spark, str(tmp_path / "bars"), bars.columns)
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism < n
+    assert sorted(read.collect()) == sorted(bars.collect())
