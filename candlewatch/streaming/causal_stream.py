@@ -29,7 +29,9 @@ import sys
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ from candlewatch.operators.scores import (
     CAUSAL_PRICE_WEIGHT,
     CAUSAL_VOLUME_WEIGHT,
 )
-from candlewatch.schema import CANDLE_SCHEMA, ROLLING_WINDOWS, SERIES_KEYS
+from candlewatch.schema import BAR_VALUES, CANDLE_SCHEMA, ROLLING_WINDOWS, SERIES_KEYS
 
 HISTORY = max(ROLLING_WINDOWS)
 
@@ -72,8 +74,9 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-#: The state of a series whose bars wait for late deliveries; each waiting bar is its timestamp, arrival and five values.
-WAITING_STATE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("waiting", T.ArrayType(T.ArrayType(T.DoubleType())))])
+#: The state of a series whose bars wait for late deliveries.  The waiting bars are the bytes of an array of doubles: all
+#: timestamps, then all arrivals, then each of the five values.
+WAITING_STATE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("waiting", T.BinaryType())])
 
 _MINUTE_MS = 60_000
 
@@ -81,57 +84,50 @@ _MINUTE_MS = 60_000
 SLICE_ROWS = 500_000
 
 
-def _value(x):
-    if x is None:
-        return None
-    x = float(x)
-    return None if math.isnan(x) else x
-
-
 def _ratio(a, b):
-    if a is None or b is None:
-        return None
-    if b != 0:
-        return a / b
-    if a != 0:
-        return math.copysign(math.inf, a)
-    return None
+    """``a / b`` of two (values, known) pairs; a signed infinity where only ``b`` is zero, unknown where both are."""
+    (x, x_known), (y, y_known) = a, b
+    zero = y == 0
+    return np.where(zero, np.copysign(np.inf, x), x / np.where(zero, 1.0, y)), x_known & y_known & ~(zero & (x == 0))
 
 
-def _change(cur, prev):
-    r = _ratio(cur, prev)
-    return None if r is None else r - 1.0
+def _column(values):
+    """A (values, known) pair; a NaN counts as missing."""
+    return values, ~np.isnan(values)
 
 
-def _safe_div(a, b):
-    """IEEE division: ``x / 0`` is a signed infinity and ``0 / 0`` or NaN operands give NaN."""
-    try:
-        return a / b
-    except ZeroDivisionError:
-        return math.nan if (a == 0 or math.isnan(a)) else math.copysign(math.inf, a) * math.copysign(1.0, b)
+def _filled(stored, column):
+    """``column`` after the value known so far (or None), each gap filled with the last known value."""
+    values = np.append(math.nan if stored is None else stored, column[0])
+    known = np.append(stored is not None, column[1])
+    last = np.maximum.accumulate(np.where(known, np.arange(len(known)), 0))
+    return values[last], known[last]
 
 
-def _finite(values):
-    return all(v is not None and math.isfinite(v) for v in values)
+def _change(filled):
+    ratio, known = _ratio([x[1:] for x in filled], [x[:-1] for x in filled])
+    return ratio - 1.0, known
 
 
-def _rolling_complete(history):
-    """True when every rolling window ending at the newest value is full and finite.
+def _rolling_complete(history, n):
+    """For each of the newest ``n`` values: whether every rolling window ending there is full and finite.
 
-    A rolling statistic exists exactly when its window holds ``n`` finite values,
-    and the longest window covers the shorter ones, so only the newest ``HISTORY``
-    values need checking; the statistics themselves are not needed to decide
-    whether a bar is a complete feature row.
+    A rolling statistic exists exactly when its window holds only finite values, and the longest window covers the
+    shorter ones, so the statistics themselves are not needed to decide whether a bar is a complete feature row.
     """
-    return len(history) >= HISTORY and _finite(history[-HISTORY:])
+    finite = np.concatenate([np.zeros(HISTORY, bool), np.isfinite(history)])
+    upto = np.append(0, np.cumsum(finite))
+    return (upto[HISTORY:] - upto[:-HISTORY] == HISTORY)[-n:]
 
 
-def _baseline(values):
-    """Mean and sample deviation (IEEE rules: an infinity gives an infinite mean and a NaN deviation)."""
-    n = len(values)
-    mean = sum(values) / n
-    var = sum((x - mean) * (x - mean) for x in values) / (n - 1)
-    return mean, math.sqrt(var)
+def _baselines(values, lookback):
+    """Mean and sample deviation of every ``lookback`` neighbours in each row of ``values``, but for the last ones.
+
+    Both are taken from the distances to the first neighbour, so equal values deviate by exactly zero.
+    """
+    neighbours = sliding_window_view(values, lookback, axis=1)[:, :-1]
+    distances = neighbours - neighbours[..., :1]
+    return neighbours[..., 0] + distances.mean(axis=2), distances.std(axis=2, ddof=1)
 
 
 class _SeriesState:
@@ -139,18 +135,8 @@ class _SeriesState:
 
     def __init__(self, stored, lookback):
         self.lookback = lookback
-        if stored is None:
-            self.last_ts = None
-            self.close_f = self.volume_f = self.turnover_f = None
-            self.changes, self.volumes = [], []
-            self.feature_rows = 0
-            self.base_price, self.base_volume = [], []
-        else:
-            (self.last_ts, self.close_f, self.volume_f, self.turnover_f, changes, volumes, self.feature_rows, base_price, base_volume) = stored
-            self.changes = [_value(v) for v in changes]
-            self.volumes = [_value(v) for v in volumes]
-            self.base_price = [float(v) for v in base_price]
-            self.base_volume = [float(v) for v in base_volume]
+        stored = stored or (None, None, None, None, [], [], 0, [], [])
+        (self.last_ts, self.close_f, self.volume_f, self.turnover_f, self.changes, self.volumes, self.feature_rows, self.base_price, self.base_volume) = stored
 
     def as_tuple(self):
         return (
@@ -158,87 +144,92 @@ class _SeriesState:
             self.changes, self.volumes, self.feature_rows, self.base_price, self.base_volume,
         )
 
-    def accept(self, ts, o, h, lo, c, v):
-        """Fold one accepted bar into the state; return its causal score or None."""
-        self.last_ts = ts
-        turnover = c * v if (c is not None and v is not None) else None
-        prev_close, prev_volume, prev_turnover = self.close_f, self.volume_f, self.turnover_f
-        self.close_f = c if c is not None else prev_close
-        self.volume_f = v if v is not None else prev_volume
-        self.turnover_f = turnover if turnover is not None else prev_turnover
-        price_change = _change(self.close_f, prev_close)
-        volume_change = _change(self.volume_f, prev_volume)
-        turnover_change = _change(self.turnover_f, prev_turnover)
-        spread = _ratio(h - lo, c) if (h is not None and lo is not None and c is not None) else None
-        self.changes = (self.changes + [price_change])[-HISTORY:]
-        self.volumes = (self.volumes + [v])[-HISTORY:]
-        if not (_rolling_complete(self.changes) and _rolling_complete(self.volumes)):
-            return None
-        row = (o, h, lo, c, v, price_change, spread, volume_change, turnover, turnover_change)
-        if any(x is None for x in row):
-            return None
-        pca = abs(price_change)
-        score = None
-        if self.feature_rows >= self.lookback:
-            p_mean, p_std = _baseline(self.base_price)
-            v_mean, v_std = _baseline(self.base_volume)
-            z_price = _safe_div(abs(pca - p_mean), p_std + CAUSAL_EPSILON)
-            z_volume = _safe_div(abs(v - v_mean), v_std + CAUSAL_EPSILON)
+    def accept(self, ts, values):
+        """Fold accepted bars into the state, given their times and a row of ``values`` for each of open, high, low, close and volume.
+
+        Returns the times and causal scores of those that have one.
+        """
+        if not len(ts):
+            return ts, np.empty(0)
+        with np.errstate(all="ignore"):
+            return self._accept(ts, values)
+
+    def _accept(self, ts, values):
+        o, h, lo, c, v = [_column(x) for x in values]
+        turnover = c[0] * v[0], c[1] & v[1]
+        closes, volumes, turnovers = _filled(self.close_f, c), _filled(self.volume_f, v), _filled(self.turnover_f, turnover)
+        price_change, volume_change, turnover_change = _change(closes), _change(volumes), _change(turnovers)
+        spread = _ratio((h[0] - lo[0], h[1] & lo[1]), c)
+        changes = np.append(np.array(self.changes, float), np.where(price_change[1], price_change[0], math.nan))
+        recent_volumes = np.append(np.array(self.volumes, float), v[0])
+        complete = _rolling_complete(changes, len(ts)) & _rolling_complete(recent_volumes, len(ts))
+        for _, known in (o, h, lo, c, v, price_change, spread, volume_change, turnover, turnover_change):
+            complete &= known
+
+        features = np.array([np.abs(price_change[0]), v[0]])[:, complete]
+        base = np.concatenate([np.array([self.base_price, self.base_volume], float), features], axis=1)
+        n = max(0, base.shape[1] - self.lookback)
+        times, scores = ts[complete][features.shape[1] - n:], np.empty(0)
+        if n:
+            mean, deviation = _baselines(base, self.lookback)
+            z_price, z_volume = np.abs(base[:, self.lookback:] - mean) / (deviation + CAUSAL_EPSILON)
             combined = (z_price * CAUSAL_PRICE_WEIGHT + z_volume * CAUSAL_VOLUME_WEIGHT) / CAUSAL_DIVISOR
-            score = 1.0 if (math.isnan(combined) or combined > 1.0) else float(combined)
-        self.feature_rows += 1
-        self.base_price = (self.base_price + [pca])[-self.lookback:]
-        self.base_volume = (self.base_volume + [v])[-self.lookback:]
-        return score
+            scores = np.where(combined <= 1.0, combined, 1.0)
+
+        self.last_ts = int(ts[-1])
+        self.close_f, self.volume_f, self.turnover_f = [float(x[-1]) if known[-1] else None for x, known in (closes, volumes, turnovers)]
+        self.changes, self.volumes = changes[-HISTORY:].tolist(), recent_volumes[-HISTORY:].tolist()
+        self.feature_rows += features.shape[1]
+        self.base_price, self.base_volume = base[:, -self.lookback:].tolist()
+        return times, scores
+
+
+def _bars(pdfs):
+    """The rows of a group as one array: a row each for timestamp, arrival and the five values."""
+    columns = ["timestamp", "received_us", *BAR_VALUES]
+    return np.concatenate([np.empty((len(columns), 0)), *[np.array([p[c].to_numpy("float64", na_value=math.nan) for c in columns]) for p in pdfs if len(p)]], axis=1)
+
+
+def _scored(key, times, scores):
+    columns = [*key, times.astype("int64"), scores, scores > CAUSAL_FLAG_THRESHOLD]
+    return pd.DataFrame(dict(zip(OUTPUT_SCHEMA.names, columns)))
 
 
 def _score_group(lookback):
     def score(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        venue, symbol = key
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
+        bars = _bars(pdfs)
+        if not bars.shape[1]:
             return
-        batch = pd.concat(frames, ignore_index=True)
-        batch = batch.sort_values(["received_at", "timestamp"], kind="mergesort", na_position="first")
+        bars = bars[:, np.lexsort((bars[0], bars[1]))]
         st = _SeriesState(state.get if state.exists else None, lookback)
-        out = []
-        for row in batch.itertuples(index=False):
-            ts = int(row.timestamp)
-            if st.last_ts is not None and ts <= st.last_ts:
-                continue
-            s = st.accept(ts, _value(row.open), _value(row.high), _value(row.low), _value(row.close), _value(row.volume))
-            if s is not None:
-                out.append((venue, symbol, ts, s, s > CAUSAL_FLAG_THRESHOLD))
+        newest = np.maximum.accumulate(np.append(-math.inf if st.last_ts is None else st.last_ts, bars[0]))
+        bars = bars[:, bars[0] > newest[:-1]]
+        times, scores = st.accept(bars[0], bars[2:])
         state.update(st.as_tuple())
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        if len(times):
+            yield _scored(key, times, scores)
 
     return score
 
 
 def _score_waiting_group(lookback):
     def score(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        *stored, held = state.get if state.exists else (None, [])
+        *stored, held = state.get if state.exists else (None, b"")
         st = _SeriesState(stored if state.exists else None, lookback)
-        waiting = {int(bar[0]): [float(x) for x in bar] for bar in held}
-        for rows in pdfs:
-            for row in rows.itertuples(index=False):
-                bar = [float(x) if x is not None else math.nan for x in (row.timestamp, row.received_us, row.open, row.high, row.low, row.close, row.volume)]
-                known = waiting.get(row.timestamp)
-                if known is None or known[1] < bar[1]:
-                    waiting[int(row.timestamp)] = bar
+        rows = _bars(pdfs)
+        bars = np.concatenate([np.frombuffer(held).reshape(len(rows), -1), rows], axis=1)
+        # The latest delivery of each bar, and of equally late ones the first.
+        bars = bars[:, np.lexsort((-np.arange(bars.shape[1]), bars[1], bars[0]))]
+        bars = bars[:, np.append(bars[0, 1:] != bars[0, :-1], True)[:bars.shape[1]]]
         # No delivery that is still to come can be in time for a bar that the watermark has passed.
-        passed = state.getCurrentWatermarkMs()
-        out = []
-        for ts in sorted(t for t in waiting if t <= passed):
-            s = st.accept(ts, *[_value(x) for x in waiting.pop(ts)[2:]])
-            if s is not None:
-                out.append((*key, ts, s, s > CAUSAL_FLAG_THRESHOLD))
-        state.update((*st.as_tuple(), list(waiting.values())))
-        if waiting:
-            state.setTimeoutTimestamp(min(waiting))
-        if out:
-            yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
+        passed = bars[0] <= state.getCurrentWatermarkMs()
+        times, scores = st.accept(bars[0, passed], bars[2:, passed])
+        waiting = bars[:, ~passed]
+        state.update((*st.as_tuple(), waiting.tobytes()))
+        if waiting.size:
+            state.setTimeoutTimestamp(int(waiting[0, 0]))
+        if len(times):
+            yield _scored(key, times, scores)
 
     return score
 
@@ -272,8 +263,9 @@ def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK, lat
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if late_minutes is not None:
         return _scores_after_waiting(candles, lookback, late_minutes)
-    cols = candles.select("venue", "symbol", "timestamp", "open", "high", "low", "close", "volume", "received_at")
-    return cols.groupBy("venue", "symbol").applyInPandasWithState(
+    # Rows without an arrival time come first.
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63))).alias("received_us")
+    return candles.select(*SERIES_KEYS, "timestamp", *BAR_VALUES, arrival).groupBy(*SERIES_KEYS).applyInPandasWithState(
         _score_group(lookback), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -6,7 +6,10 @@ import datetime as dt
 import math
 import os
 import random
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from candlewatch.plans import jobs
@@ -133,3 +136,21 @@ def test_late_bars_take_their_place_in_time(spark, tmp_path, late_minutes, slice
     got = jobs.stream_late_bar_scores(spark, str(tmp_path), late_minutes, slice_rows)
     assert _rows_of(got) == _rows_of(expected)
     assert late_minutes == 0 or got.count() > 50
+
+
+@pytest.mark.parametrize("scorer", [causal_stream._score_group, causal_stream._score_waiting_group])
+def test_long_groups_are_scored_quickly(scorer):
+    """Half a year of made-up bars of one series; taken one at a time in Python they need many seconds."""
+
+    class State:
+        exists = False
+        update = setTimeoutTimestamp = lambda self, value: None
+        getCurrentWatermarkMs = lambda self: 2**60
+
+    n = 260_000
+    values = np.random.default_rng(1).uniform(1, 2, (5, n))
+    minutes = np.arange(n) * 60_000
+    rows = pd.DataFrame({"timestamp": minutes, "received_us": minutes * 1000, **dict(zip(("open", "high", "low", "close", "volume"), values))})
+    begin = time.process_time()
+    (scored,) = scorer(30)(("v", "S"), iter([rows]), State())
+    assert len(scored) == n - 60 and time.process_time() - begin < 2
