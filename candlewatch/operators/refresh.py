@@ -6,14 +6,16 @@ has been received by then: late and revised bars take their place in time order,
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewatch.functions.joins import join_reference
-from candlewatch.operators.features import prepared_features
-from candlewatch.operators.ranking import method_totals, with_status
-from candlewatch.schema import BAR_VALUES, SERIES_KEYS
-from candlewatch.sources.bars import current_bars, latest_deliveries
+from candlewatch.operators import series_arrays
+from candlewatch.operators.ranking import with_status
+from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
+from candlewatch.sources.bars import latest_deliveries
+from candlewatch.streaming import causal_stream
 
 DELIVERY = "delivered_on"
 
@@ -23,21 +25,29 @@ def with_delivery(candles: DataFrame) -> DataFrame:
     return candles.withColumn(DELIVERY, F.to_date("received_at"))
 
 
-def bars_after_deliveries(candles: DataFrame, touched: DataFrame) -> DataFrame:
-    """The current bars of each touched series as they stood after each of its deliveries.
+def changes_by_delivery(candles: DataFrame, touched: DataFrame) -> DataFrame:
+    """What each delivery brought to each touched series: one row per bar, with its delivery.
 
     ``candles`` have their delivery, and ``touched`` has one row per delivery and series.  Rows of other series are
-    dropped first.  The repeats and revisions of one day are merged before a bar is copied to the later deliveries.
+    dropped first.  All that was received before a series' first delivery in ``touched`` counts as part of that one.
     """
-    deliveries = touched.groupBy(*SERIES_KEYS).agg(F.array_agg(DELIVERY).alias("_deliveries"))
-    rows = join_reference(candles, deliveries, SERIES_KEYS, how="inner")
-    rows = rows.withColumn("_after", F.filter("_deliveries", lambda d: d >= F.col(DELIVERY)))
-    # A row received after the last of these deliveries belongs to none; one received before the first belongs to all.
-    since = F.greatest(F.col(DELIVERY), F.array_min("_deliveries"))
-    rows = rows.filter(F.size("_after") > 0).select(*SERIES_KEYS, since.alias(DELIVERY), "timestamp", *BAR_VALUES, "received_at", "_after")
-    by_day = latest_deliveries(rows, (*SERIES_KEYS, DELIVERY), keep_nan=True, carried=["_after"])
-    copies = by_day.select(*SERIES_KEYS, F.explode("_after").alias(DELIVERY), "timestamp", *BAR_VALUES, "received_at")
-    return current_bars(copies, (*SERIES_KEYS, DELIVERY))
+    deliveries = touched.groupBy(*SERIES_KEYS).agg(F.min(DELIVERY).alias("_first"))
+    rows = join_reference(candles.filter(F.col(DELIVERY).isNotNull()), deliveries, SERIES_KEYS, how="inner")
+    rows = rows.select(*SERIES_KEYS, F.greatest(DELIVERY, "_first").alias(DELIVERY), "timestamp", *BAR_VALUES, "received_at")
+    return latest_deliveries(rows, (*SERIES_KEYS, DELIVERY)).drop("received_at")
+
+
+def totals_after_deliveries(changes: DataFrame) -> DataFrame:
+    """The feature rows and five counts of each series after each of its deliveries.
+
+    Features and scores look back only.  So a delivery leaves everything before its first bar as it was, and only the rows
+    from there on are worked out again.  The thresholds are taken anew from all rows of the series.
+    """
+    for module in (series_arrays, causal_stream):
+        # Ship the functions with the task, so executors need not have the package installed.
+        cloudpickle.register_pickle_by_value(module)
+    columns = {**dict.fromkeys(SERIES_KEYS, "string"), DELIVERY: "date", **dict.fromkeys(("feature_rows", *METHODS), "long")}
+    return changes.groupBy(*SERIES_KEYS).applyInPandas(series_arrays.counting(DELIVERY, list(columns)), ", ".join(map(" ".join, columns.items())))
 
 
 def counts_after_deliveries(candles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -51,7 +61,7 @@ def counts_after_deliveries(candles: DataFrame, earlier: DataFrame | None = None
     if earlier is not None and (last := earlier.agg(F.max(DELIVERY)).first()[0]):
         received = candles.filter(F.col("received_at") >= F.date_add(F.lit(last), 1).cast("timestamp"))
     touched = received.select(*keys).distinct()
-    totals = method_totals(prepared_features(bars_after_deliveries(candles, touched), keys), keys)
+    totals = totals_after_deliveries(changes_by_delivery(candles, touched))
     rows = with_status(touched, totals, keys)
     previous = F.lag("total").over(Window.partitionBy(*SERIES_KEYS).orderBy(DELIVERY))
     if earlier is not None:

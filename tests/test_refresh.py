@@ -1,10 +1,17 @@
 """Results that follow the deliveries: counts per series and versions of the bar table."""
 
 import datetime as dt
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from candlewatch.operators import refresh, series_arrays
+from candlewatch.operators.features import prepared_features
+from candlewatch.operators.ranking import method_totals
 from candlewatch.plans import jobs
+from candlewatch.schema import BAR_VALUES, CANDLE_SCHEMA
+from candlewatch.sources.bars import current_bars
 from candlewatch.sources.versions import VersionedDataset
 
 
@@ -37,6 +44,40 @@ def test_deliveries_in_one_run_or_several(spark, data_dir, tmp_path):
         assert {(r.delivered_on, r.venue, r.symbol): r for r in step.collect()} == so_far
 
 
+def invented_deliveries(days=6, bars=150):
+    """Candles made up for the test: gaps, zeros, infinite values, and bars that come late or are revised."""
+    rng, rows, price = random.Random(5), [], 100.0
+    for day in range(days):
+        for minute in range(bars):
+            price *= 1 + rng.gauss(0, 0.002) * (20 if rng.random() < 0.02 else 1)
+            volume = rng.choice([0.0, None, float("inf")]) if rng.random() < 0.01 else rng.expovariate(0.1)
+            close = rng.choice([None, 0.0]) if rng.random() < 0.005 else price
+            at = dt.datetime(2025, 3, 1 + day, 1) + dt.timedelta(minutes=minute)
+            row = ("v", "S", (day * bars + minute) * 60000, price, price * 1.001, price * 0.999, close, volume)
+            late = rng.random() < 0.02
+            rows.append((*row, at + dt.timedelta(days=late)))
+            if rng.random() < 0.02:
+                rows.append((*row[:6], price * 1.01, 5.0, at + dt.timedelta(days=rng.randrange(3), hours=5)))
+    return rows + [("v", "S", None, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2025, 3, 3))]
+
+
+def test_a_delivery_changes_only_what_follows_its_first_bar(spark, monkeypatch):
+    candles = refresh.with_delivery(spark.createDataFrame(invented_deliveries(), CANDLE_SCHEMA))
+    touched = candles.select("venue", "symbol", refresh.DELIVERY).distinct()
+    found = refresh.totals_after_deliveries(refresh.changes_by_delivery(candles, touched)).collect()
+    assert len(found) == touched.count() >= 6
+    for r in found:
+        known = current_bars(candles.filter(F.col(refresh.DELIVERY) <= F.lit(r[refresh.DELIVERY])))
+        assert method_totals(prepared_features(known)).first().asDict().items() <= r.asDict().items()
+
+    # A series of 200 deliveries without late bars: every bar is worked on once.
+    worked, original = [], series_arrays._with_bars
+    monkeypatch.setattr(series_arrays, "_with_bars", lambda bars, rows, new: worked.append(new.shape[1]) or original(bars, rows, new))
+    changes = pd.DataFrame({"timestamp": range(2000), "day": [n // 10 for n in range(2000)], **dict.fromkeys(BAR_VALUES, 1.0)})
+    counts = series_arrays.counting("day", ["venue", "symbol", "day", "rows", *"abcde"])(("v", "S"), changes)
+    assert sum(worked) == 2000 and list(counts["rows"])[-1] == 1970
+
+
 def test_versions_of_the_bar_table(spark, data_dir, tmp_path):
     tables, table = f"{data_dir}/sf0.001", str(tmp_path / "bars")
     rows = jobs.bar_table_versions(spark, tables, keep=2, table_dir=table).orderBy("version").collect()
