@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from candlewatch.operators import backtest, ranking
@@ -40,6 +41,19 @@ def test_live_counts_know_only_earlier_days(spark, data_dir):
     assert all(n <= totals[key] for key, n in summed.items()) and sum(summed.values()) > 0
 
 
+def test_quantiles_of_earlier_days_sort_each_day_once(spark):
+    rng = np.random.default_rng(3)
+    values = {day: rng.normal(size=day * 3).tolist() for day in range(1, 9)} | {5: [float("inf"), 2.0, 2.0]}
+    rows = spark.createDataFrame([("v", "S", day, x) for day, xs in values.items() for x in xs], "venue string, symbol string, day int, x double")
+    found = backtest.quantiles_of_earlier_days(rows, {"q": ("x", [0.25, 0.75]), "top": ("x", 0.95)})
+    for r in found.collect():
+        before = [x for day, xs in values.items() if day < r.day for x in xs]
+        assert [*r.q, r.top] == ([None] * 3 if not before else [pytest.approx(np.percentile(before, q)) for q in (25, 75, 95)])
+    # No percentile is kept up row by row: its cost grows with the rows times the days.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 8 and "percentile" not in plan
+
+
 def test_recall_of_known_shocks(spark, data_dir):
     bars = current_bars(spark.read.parquet(f"{data_dir}/sf0.001/candles.parquet"))
     shocked = bars.withColumn("is_shock", F.col("timestamp") % (40 * 60000) == 0)
