@@ -100,11 +100,11 @@ def _numbered(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.withColumn("row_idx", F.col("row_idx") + F.col("_before")).select(*[c for c in kept.columns if c != PIECE])
 
 
-def prepared_features(bars: DataFrame, run_dir: str, keys: Sequence[str] = SERIES_KEYS, days: int = PIECE_DAYS) -> DataFrame:
+def prepared_features(bars: DataFrame, run_dir: str, keys: Sequence[str] = SERIES_KEYS, days: int = PIECE_DAYS, columns: Sequence[str] | None = None) -> DataFrame:
     """The feature table of :func:`candlewatch.operators.features.prepared_features`, worked out in pieces.
 
     Two intermediate tables go below ``run_dir``: the bars with their filled values, and the features numbered within
-    their pieces.
+    their pieces.  With ``columns`` only these features are stored and returned, after the keys and ``timestamp``.
     """
     by_piece = (*keys, PIECE)
     filled = stored(with_filled_values(with_piece(bars, days), by_piece), f"{run_dir}/filled")
@@ -113,7 +113,10 @@ def prepared_features(bars: DataFrame, run_dir: str, keys: Sequence[str] = SERIE
     features = features_of_changes(changes_of_filled(rows, [*bars.columns, PIECE, _CONTEXT], by_piece), by_piece, [_CONTEXT])
     kept = features.filter(is_complete() & ~F.col(_CONTEXT)).drop(_CONTEXT)
     position = (F.row_number().over(series_window(by_piece)) - 1).cast("long")
-    return _numbered(stored(kept.withColumn("row_idx", position), f"{run_dir}/pieces"), keys)
+    numbered = kept.withColumn("row_idx", position)
+    if columns is not None:
+        numbered = numbered.select(*by_piece, "timestamp", *columns, "row_idx")
+    return _numbered(stored(numbered, f"{run_dir}/pieces"), keys)
 
 
 def mark_all_methods(features: DataFrame, run_dir: str, keys: Sequence[str] = SERIES_KEYS, days: int = PIECE_DAYS) -> DataFrame:

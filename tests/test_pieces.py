@@ -41,6 +41,13 @@ def test_features(spark, bars, tmp_path, days):
     same(pieces.prepared_features(bars, str(tmp_path), days=days), whole)
 
 
+def test_only_wanted_features_are_stored(spark, bars, tmp_path):
+    found = pieces.prepared_features(bars, str(tmp_path), days=1, columns=["price_change_abs"])
+    same(found, features.prepared_features(bars).select(found.columns))
+    assert found.columns == ["venue", "symbol", "timestamp", "price_change_abs", "row_idx"]
+    assert set(spark.read.parquet(str(tmp_path / "pieces")).columns) == {*found.columns, pieces.PIECE}
+
+
 def test_context_reaches_over_sparse_pieces(spark):
     days = [0, 1, 3, 4, 4, 9]
     rows = spark.createDataFrame([("v", "s", d * DAY + i, i) for i, d in enumerate(days)], "venue string, symbol string, timestamp long, n int")
