@@ -33,13 +33,15 @@ def _nth(rows: DataFrame, n: int, order: Column, name: str, keys: Sequence[str])
     return rows.select(*keys, "timestamp", place.alias("_place")).filter(F.col("_place") == n).select(*keys, F.col("timestamp").alias(name))
 
 
-def affected_ranges(earlier: DataFrame, bars: DataFrame, changed: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def affected_ranges(earlier: DataFrame, bars: DataFrame, changed: DataFrame, run_dir: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """For each series in ``changed``: the rows to score again (``_from`` to ``_to``) and the first bar needed for it (``_read_from``).
 
-    ``_to`` is null if the effect reaches the end of the series, ``_read_from`` if its beginning is needed.
+    ``_to`` is null if the effect reaches the end of the series, ``_read_from`` if its beginning is needed.  The bars of
+    these series are searched several times, so they are stored below ``run_dir``.
     """
-    spans = changed.groupBy(*keys).agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_last"))
-    bars = join_reference(bars.select(*keys, "timestamp", (F.col("close").isNotNull() & F.col("volume").isNotNull()).alias("_full")), spans, keys, how="inner")
+    spans = stored(changed.groupBy(*keys).agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_last")), f"{run_dir}/spans")
+    is_full = (F.col("close").isNotNull() & F.col("volume").isNotNull()).alias("_full")
+    bars = stored(join_reference(bars.select(*keys, "timestamp", is_full), spans, keys, how="inner"), f"{run_dir}/searched_bars")
     # Up to the next bar with all values, carried-forward values may stem from the changed one.
     settled = bars.filter("_full and timestamp > _last").groupBy(*keys).agg(F.min("timestamp").alias("_settled"))
     before = _nth(bars.filter("timestamp < _from"), REACH, F.desc("timestamp"), "_frame_from", keys)
@@ -53,11 +55,12 @@ def affected_ranges(earlier: DataFrame, bars: DataFrame, changed: DataFrame, key
 def rescored(earlier: DataFrame, bars: DataFrame, changed: DataFrame, run_dir: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The :func:`score_table` of ``bars``, given that of the bars before some were added or revised.
 
+    Series without a bar in ``changed`` may be missing from ``bars``.
     ``changed`` names these bars (series and ``timestamp``); it may name bars that are as they were.  ``earlier`` should
     be a stored table.  The ranges and the new scores are stored below ``run_dir``.  The column ``rescored`` marks the
     rows that were worked out anew.
     """
-    ranges = stored(affected_ranges(earlier, bars, changed, keys), f"{run_dir}/ranges")
+    ranges = stored(affected_ranges(earlier, bars, changed, run_dir, keys), f"{run_dir}/ranges")
     in_range = (F.col("timestamp") >= F.col("_from")) & F.coalesce(F.col("timestamp") <= F.col("_to"), F.lit(True))
     needed = F.coalesce(F.col("timestamp") >= F.col("_read_from"), F.lit(True)) & F.coalesce(F.col("timestamp") <= F.col("_to"), F.lit(True))
     features = prepared_features(join_reference(bars, ranges, keys, how="inner").filter(needed).select(bars.columns), keys)

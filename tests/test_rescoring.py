@@ -34,6 +34,9 @@ def test_equal_to_a_full_run(spark, tmp_path, seed):
     got = rescored(spark.read.parquet(str(tmp_path / "scores")), new, changed, str(tmp_path)).cache()
     full = score_table(prepared_features(new))
     assert got.drop("rescored").exceptAll(full).count() == 0 and got.count() == full.count() > 500
+    # The bars are searched in a stored copy that holds the changed series only.
+    searched = spark.read.parquet(str(tmp_path / "searched_bars"))
+    assert {r.symbol for r in searched.select("symbol").distinct().collect()} == {s for s, _ in changes}
     again = {r.symbol: (r.low, r.high) for r in got.filter("rescored").groupBy("symbol").agg(F.min("timestamp").alias("low"), F.max("timestamp").alias("high")).collect()}
     assert "same" not in again and "new" in again
     assert again["revised"][0] >= 300 * 60_000 and again["revised"][1] < 700 * 60_000
