@@ -80,8 +80,10 @@ WAITING_STATE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("waitin
 
 _MINUTE_MS = 60_000
 
-#: Rows of one micro-batch when a stored table is fed as a stream.
+#: Fewest rows of one micro-batch when a stored table is fed as a stream.
 SLICE_ROWS = 500_000
+#: Fewest rows that a micro-batch should bring to a series on average.
+SLICE_ROWS_PER_SERIES = 128
 
 
 def _ratio(a, b):
@@ -270,16 +272,25 @@ def causal_score_stream(candles: DataFrame, lookback: int = CAUSAL_LOOKBACK, lat
     )
 
 
-def arrival_slices(candles: DataFrame, slice_rows: int = SLICE_ROWS, newer_only: bool = True) -> Iterator[DataFrame]:
+def rows_worth_a_slice(candles: DataFrame) -> int:
+    """Rows of a slice that is large enough for the number of series.
+
+    Each micro-batch loads and stores the state of every series it touches.  With slices of a fixed size, a table of more
+    series would have more micro-batches and more states in each of them.
+    """
+    return max(SLICE_ROWS, SLICE_ROWS_PER_SERIES * candles.select(*SERIES_KEYS).distinct().count())
+
+
+def arrival_slices(candles: DataFrame, slice_rows: int | None = None, newer_only: bool = True) -> Iterator[DataFrame]:
     """``candles`` in slices of arrival time of about ``slice_rows`` rows, oldest first.
 
-    Rows received at the same time share a slice.  Rows without an arrival time come first.
+    By default the size follows the number of series (:func:`rows_worth_a_slice`).  Rows received at the same time share a slice.  Rows without an arrival time come first.
 
     With ``newer_only`` a row that is no newer than an earlier row of its series in the slice is left out, as the scorer
     would drop it unless it waits for late bars.  The cuts are compared with ``received_at`` itself: a table in arrival order is then read about once.
     """
     arrival = F.unix_micros("received_at")
-    slices = max(1, -(-candles.count() // slice_rows))
+    slices = max(1, -(-candles.count() // (slice_rows or rows_worth_a_slice(candles))))
     cuts = candles.agg(F.percentile_approx(arrival, [i / slices for i in range(1, slices)])).first()[0] if slices > 1 else []
     edges = [None, *sorted(set(cuts or [])), None]
     earlier = Window.partitionBy(*SERIES_KEYS).orderBy("received_at", "timestamp").rowsBetween(Window.unboundedPreceding, -1)
@@ -307,7 +318,7 @@ def closing_row(candles: DataFrame, late_minutes: int) -> DataFrame:
 
 
 def replay_candles(
-    candles: DataFrame, folder: str, sink_dir: str, checkpoint: str, slice_rows: int = SLICE_ROWS, late_minutes: int | None = None
+    candles: DataFrame, folder: str, sink_dir: str, checkpoint: str, slice_rows: int | None = None, late_minutes: int | None = None
 ) -> None:
     """Feed a stored table through the scorer as if it arrived now, slice by slice.
 

@@ -154,3 +154,17 @@ def test_long_groups_are_scored_quickly(scorer):
     begin = time.process_time()
     (scored,) = scorer(30)(("v", "S"), iter([rows]), State())
     assert len(scored) == n - 60 and time.process_time() - begin < 2
+
+
+def test_more_series_need_no_more_slices(spark, monkeypatch):
+    """Made-up bars: each series has 256 of them, one a minute."""
+    monkeypatch.setattr(causal_stream, "SLICE_ROWS", 100)
+
+    def slices(series):
+        rows = spark.range(256 * series).selectExpr(
+            "'v' as venue", f"string(id % {series}) as symbol", f"id div {series} * 60000 as timestamp",
+            *[f"1d as {v}" for v in ("open", "high", "low", "close", "volume")], f"timestamp_micros(id div {series} * 60000000 + id) as received_at",
+        )
+        return len(list(causal_stream.arrival_slices(rows)))
+
+    assert slices(3) == slices(30) == 2
