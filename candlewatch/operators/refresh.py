@@ -6,7 +6,6 @@ has been received by then: late and revised bars take their place in time order,
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,6 @@ from candlewatch.operators import series_arrays
 from candlewatch.operators.ranking import with_status
 from candlewatch.schema import BAR_VALUES, METHODS, SERIES_KEYS
 from candlewatch.sources.bars import latest_deliveries
-from candlewatch.streaming import causal_stream
 
 DELIVERY = "delivered_on"
 
@@ -43,9 +41,7 @@ def totals_after_deliveries(changes: DataFrame) -> DataFrame:
     Features and scores look back only.  So a delivery leaves everything before its first bar as it was, and only the rows
     from there on are worked out again.  The thresholds are taken anew from all rows of the series.
     """
-    for module in (series_arrays, causal_stream):
-        # Ship the functions with the task, so executors need not have the package installed.
-        cloudpickle.register_pickle_by_value(module)
+    series_arrays.ship()
     columns = {**dict.fromkeys(SERIES_KEYS, "string"), DELIVERY: "date", **dict.fromkeys(("feature_rows", *METHODS), "long")}
     return changes.groupBy(*SERIES_KEYS).applyInPandas(series_arrays.counting(DELIVERY, list(columns)), ", ".join(map(" ".join, columns.items())))
 

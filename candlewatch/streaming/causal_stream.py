@@ -122,14 +122,22 @@ def _rolling_complete(history, n):
     return (upto[HISTORY:] - upto[:-HISTORY] == HISTORY)[-n:]
 
 
+def neighbours(values, n):
+    """Every ``n`` neighbours in each row of ``values``, as a view whose first axis runs through the neighbours.
+
+    Reducing that axis adds up whole rows, which is far quicker than adding up each window for itself.
+    """
+    return np.moveaxis(sliding_window_view(values, n, axis=1), -1, 0)
+
+
 def _baselines(values, lookback):
     """Mean and sample deviation of every ``lookback`` neighbours in each row of ``values``, but for the last ones.
 
     Both are taken from the distances to the first neighbour, so equal values deviate by exactly zero.
     """
-    neighbours = sliding_window_view(values, lookback, axis=1)[:, :-1]
-    distances = neighbours - neighbours[..., :1]
-    return neighbours[..., 0] + distances.mean(axis=2), distances.std(axis=2, ddof=1)
+    windows = neighbours(values[:, :-1], lookback)
+    distances = windows - windows[:1]
+    return windows[0] + distances.mean(axis=0), distances.std(axis=0, ddof=1)
 
 
 class _SeriesState:

@@ -68,6 +68,12 @@ def test_recall_of_known_shocks(spark, data_dir):
     assert {r.method for r in rows} == set(METHODS) and max(r.recall or 0 for r in rows) > 0.9
 
 
+def test_known_shocks_need_no_windows(spark, data_dir):
+    """Windows over the rows of a series take several times as long as arrays."""
+    bars = current_bars(spark.read.parquet(f"{data_dir}/sf0.001/candles.parquet")).withColumn("is_shock", F.lit(False))
+    assert "Window" not in shock_recall(bars, ("venue", "symbol"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trade_counts(spark):
     # Made-up exports of one series: the second lacks a trades column, the third repeats the first's minutes.
     texts = {
