@@ -23,6 +23,7 @@ from candlewatch.schema import BAR_VALUES, SERIES_KEYS
 from candlewatch.sources.bars import latest_deliveries
 
 MERGED_COLUMNS = (*SERIES_KEYS, "timestamp", *BAR_VALUES, "received_at")
+_DAY_MS = 86_400_000
 
 
 def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -33,14 +34,23 @@ def merge_deliveries(current: DataFrame | None, deliveries: DataFrame, keys: Seq
 
 
 def merge_with_changes(current: DataFrame | None, deliveries: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The merged table with the column ``change``: ``new`` or ``revised`` against ``current``, null for unchanged bars."""
+    """The merged table with the column ``change``: ``new`` or ``revised`` against ``current``, null for unchanged bars.
+
+    Bars of days without a delivery are passed on as they are; only the others are shuffled and merged.
+    """
     cols = [*keys, "timestamp", *BAR_VALUES, "received_at"]
     both = deliveries.select(*cols, F.lit(None).cast("timestamp").alias("_held"))
     if current is not None:
-        both = both.unionByName(current.select(*cols, F.col("received_at").alias("_held")))
+        day = F.floor(F.col("timestamp") / F.lit(_DAY_MS))
+        days = [row[0] for row in deliveries.select(day).distinct().collect()]  # bounded by the calendar
+        is_touched = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(True))
+        both = both.unionByName(current.filter(is_touched).select(*cols, F.col("received_at").alias("_held")))
     merged = latest_deliveries(both, keys, also=[F.max("_held").alias("_held")])
     change = F.when(F.col("_held").isNull(), "new").when(F.col("received_at") > F.col("_held"), "revised")
-    return merged.select(*cols, change.alias("change"))
+    merged = merged.select(*cols, change.alias("change"))
+    if current is None:
+        return merged
+    return merged.unionByName(current.filter(~is_touched).select(*cols, F.lit(None).cast("string").alias("change")))
 
 
 # --- a current-bar table updated in place, one bar date at a time ------------------------------

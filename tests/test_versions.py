@@ -1,11 +1,16 @@
 """Versioned datasets: complete or absent, readable by number, withdrawn when too old."""
 
+from datetime import datetime
+
 import pytest
 
 from candlewatch.plans import jobs
 from candlewatch.sources.text_files import write_text_files
+from candlewatch.sources.upsert import merge_with_changes
 from candlewatch.sources.versions import VersionedDataset
 
+DAY = 86_400_000
+
 
 def test_versions(spark, tmp_path):
     root = tmp_path / "data"
@@ -63,3 +68,14 @@ def test_rewritten_exports_replace_those_of_an_earlier_run(spark, tmp_path):
     newest = VersionedDataset(spark, out).path()
     assert [p.name for p in (tmp_path / newest).glob("*.csv")] == ["kept.csv"]
     assert (tmp_path / newest / "kept.csv").read_text() == "timestamp,datetime_kst,close\n0,1970-01-01 09:00:00+09:00,1\n"
+
+
+def test_bars_of_other_days_are_not_merged_again(spark, tmp_path):
+    """Made-up bars on three days; the delivery revises one of the second day and brings a new one."""
+    columns = "venue string, symbol string, timestamp long, open double, high double, low double, close double, volume double, received_at timestamp"
+    rows = lambda *bars: spark.createDataFrame([("v", "s", t, 1.0, 1.0, 1.0, close, 1.0, datetime(2025, 1, day)) for t, close, day in bars], columns)
+    rows((0, 1.0, 1), (DAY, 1.0, 1), (DAY + 1, 1.0, 1), (2 * DAY, 1.0, 1)).write.parquet(str(tmp_path / "bars"))
+    merged = merge_with_changes(spark.read.parquet(str(tmp_path / "bars")), rows((DAY, 2.0, 2), (DAY + 2, 3.0, 2)))
+    found = {r.timestamp: (r.close, r.change) for r in merged.collect()}
+    assert found == {0: (1.0, None), DAY: (2.0, "revised"), DAY + 1: (1.0, None), DAY + 2: (3.0, "new"), 2 * DAY: (1.0, None)}
+    assert merged._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
