@@ -43,6 +43,7 @@ from candlewatch.operators.selection import series_quantiles, with_selected_quan
 from candlewatch.schema import ROLLING_WINDOWS, SERIES_KEYS
 from candlewatch.session import stored
 
+BARS_A_DAY = 1_440
 #: Days of one piece: at most 43,200 bars.
 PIECE_DAYS = 30
 PIECE = "_piece"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewatch.operators import detectors, features, patterns, pieces, ranking, selection
+from candlewatch.plans import jobs
 from candlewatch.sources.bars import current_bars
 
 MINUTE, DAY = 60_000, 86_400_000
@@ -62,6 +63,18 @@ def test_all_methods(spark, bars, tmp_path):
     same(ranking.flag_totals(pieces.mark_all_methods(stored, str(tmp_path), days=1)), ranking.method_totals(stored))
 
 
+def test_only_long_series_are_cut(spark, bars, tmp_path, monkeypatch):
+    """With pieces of 60 bars some series are longer than a piece and others are not."""
+    bars.withColumn("received_at", F.timestamp_millis("timestamp")).write.parquet(str(tmp_path / "candles.parquet"))
+    monkeypatch.setattr(pieces, "BARS_A_DAY", 60)
+    cut, in_pieces = [], pieces.prepared_features
+    monkeypatch.setattr(pieces, "prepared_features", lambda rows, *args, **options: cut.append(rows) or in_pieces(rows, *args, **options))
+    same(jobs.long_series_counts(spark, str(tmp_path), piece_days=1), jobs.method_counts(spark, str(tmp_path)))
+    sizes = {(r.venue, r.symbol): r["count"] for r in bars.groupBy("venue", "symbol").count().collect()}
+    found = {(r.venue, r.symbol) for r in cut[0].select("venue", "symbol").distinct().collect()}
+    assert found == {series for series, n in sizes.items() if n > 60} and len(found) < len(sizes)
+
+
 def test_quantiles_of_a_long_series(spark, tmp_path):
     """One series of far more values than a sketch keeps, half of them equal, beside short and empty ones."""
     n = 60_000
