@@ -151,10 +151,14 @@ def csv_candle_rows(candle_files: DataFrame, csv_lines: DataFrame, typed: DataFr
     return rows.join(registry, "path").select("path", "line_no", "venue", "symbol", *REQUIRED_COLUMNS)
 
 
+def file_bars(candle_rows: DataFrame) -> DataFrame:
+    """The bars of each file's series (key ``path``; repeated timestamps: first line wins)."""
+    return first_line_bars(candle_rows.select("path", "line_no", *REQUIRED_COLUMNS), FILE_KEY)
+
+
 def file_features(candle_rows: DataFrame) -> DataFrame:
-    """Prepared features of each file's series (key ``path``; repeated timestamps: first line wins)."""
-    bars = first_line_bars(candle_rows.select("path", "line_no", *REQUIRED_COLUMNS), FILE_KEY)
-    return prepared_features(bars, FILE_KEY)
+    """Prepared features of each file's series."""
+    return prepared_features(file_bars(candle_rows), FILE_KEY)
 
 
 def file_status(
@@ -163,23 +167,25 @@ def file_status(
     typed: DataFrame | None = None,
     validity: DataFrame | None = None,
     rows: DataFrame | None = None,
+    feature_rows: DataFrame | None = None,
 ) -> DataFrame:
     """One row per registered file: ``path, venue, symbol, status, data_lines``.
 
     ``missing`` (no lines), ``malformed`` (a required column absent or a required
     field not valid), ``too_short`` (at most 30 feature rows), otherwise ``ok``.
     ``typed``, ``validity`` and ``rows`` may be passed in when already stored, so
-    that the lines are parsed once per job.
+    that the lines are parsed once per job, and so may the number of ``feature_rows`` by ``path``.
     """
     validity = file_validity(csv_lines, typed) if validity is None else validity
-    rows = csv_candle_rows(candle_files, csv_lines, typed, validity) if rows is None else rows
-    feature_rows = file_features(rows).groupBy("path").agg(F.count(F.lit(1)).alias("_feature_rows"))
+    if feature_rows is None:
+        rows = csv_candle_rows(candle_files, csv_lines, typed, validity) if rows is None else rows
+        feature_rows = file_features(rows).groupBy("path").agg(F.count(F.lit(1)).alias("feature_rows"))
     registry = candle_files.select("path", "venue", "symbol")
-    j = registry.join(validity, "path", "left").join(feature_rows, "path", "left")
+    j = registry.join(validity, "path", "left").join(feature_rows.select("path", "feature_rows"), "path", "left")
     status = (
         F.when(F.col("data_lines").isNull(), F.lit("missing"))
         .when(~F.col("fields_ok"), F.lit("malformed"))
-        .when(F.coalesce(F.col("_feature_rows"), F.lit(0)) < MIN_FEATURE_ROWS, F.lit("too_short"))
+        .when(F.coalesce(F.col("feature_rows"), F.lit(0)) < MIN_FEATURE_ROWS, F.lit("too_short"))
         .otherwise(F.lit("ok"))
     )
     return j.select("path", "venue", "symbol", status.alias("status"), F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"))

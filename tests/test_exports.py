@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewatch.plans import jobs
+from candlewatch.sources import csv_lines
 from candlewatch.sources.csv_lines import with_local_time_field
 from candlewatch.sources.text_files import read_text_files, write_text_files
 
@@ -116,3 +117,11 @@ def test_only_changed_exports_are_parsed_again(spark, data_dir, tmp_path, monkey
     again = state(second, results_dir=results)
     assert parsed[-1] == {cut, "new name.csv", doubled}
     assert again == whole(second) and again[gone][3] == "missing"
+
+
+def test_folder_ranking_needs_no_feature_windows(spark, data_dir, tmp_path, monkeypatch):
+    """Windows over whole files hold many times the memory of their arrays."""
+    monkeypatch.setattr(csv_lines, "prepared_features", lambda *args: pytest.fail("features by windows"))
+    files, lines = [spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in ("candle_files", "csv_lines")]
+    write_text_files(lines, str(tmp_path))
+    assert jobs.export_folder_ranking(spark, files, str(tmp_path)).agg(F.max("total")).first()[0] > 0
