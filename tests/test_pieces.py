@@ -64,15 +64,15 @@ def test_all_methods(spark, bars, tmp_path):
 
 
 def test_only_long_series_are_cut(spark, bars, tmp_path, monkeypatch):
-    """With pieces of 60 bars some series are longer than a piece and others are not."""
+    """With pieces of 150 bars some series are longer than a piece and others are not."""
     bars.withColumn("received_at", F.timestamp_millis("timestamp")).write.parquet(str(tmp_path / "candles.parquet"))
-    monkeypatch.setattr(pieces, "BARS_A_DAY", 60)
+    monkeypatch.setattr(pieces, "BARS_A_DAY", 150)
     cut, in_pieces = [], pieces.prepared_features
     monkeypatch.setattr(pieces, "prepared_features", lambda rows, *args, **options: cut.append(rows) or in_pieces(rows, *args, **options))
     same(jobs.long_series_counts(spark, str(tmp_path), piece_days=1), jobs.method_counts(spark, str(tmp_path)))
     sizes = {(r.venue, r.symbol): r["count"] for r in bars.groupBy("venue", "symbol").count().collect()}
     found = {(r.venue, r.symbol) for r in cut[0].select("venue", "symbol").distinct().collect()}
-    assert found == {series for series, n in sizes.items() if n > 60} and len(found) < len(sizes)
+    assert found == {series for series, n in sizes.items() if n > 150} and len(found) < len(sizes)
 
 
 def test_quantiles_of_a_long_series(spark, tmp_path):
