@@ -125,3 +125,9 @@ def test_folder_ranking_needs_no_feature_windows(spark, data_dir, tmp_path, monk
     files, lines = [spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in ("candle_files", "csv_lines")]
     write_text_files(lines, str(tmp_path))
     assert jobs.export_folder_ranking(spark, files, str(tmp_path)).agg(F.max("total")).first()[0] > 0
+
+
+@pytest.mark.parametrize("name", ["symbol_status_counts"])
+def test_counts_need_no_feature_windows(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(csv_lines, "prepared_features", lambda *args: pytest.fail("features by windows"))
+    assert getattr(jobs, name)(spark, f"{data_dir}/sf0.001").filter("status = 'ok'").count() > 0
