@@ -127,7 +127,7 @@ def test_folder_ranking_needs_no_feature_windows(spark, data_dir, tmp_path, monk
     assert jobs.export_folder_ranking(spark, files, str(tmp_path)).agg(F.max("total")).first()[0] > 0
 
 
-@pytest.mark.parametrize("name", ["symbol_status_counts"])
+@pytest.mark.parametrize("name", ["symbol_status_counts", "export_refresh"])
 def test_counts_need_no_feature_windows(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(csv_lines, "prepared_features", lambda *args: pytest.fail("features by windows"))
     assert getattr(jobs, name)(spark, f"{data_dir}/sf0.001").filter("status = 'ok'").count() > 0
