@@ -153,6 +153,14 @@ def count_flags(bars: pa.Table) -> list[tuple]:
         return [(rows.shape[1], *method_counts(rows))] if rows.shape[1] else []
 
 
+def count_flags_of_lines(lines: pa.Table) -> list[tuple]:
+    """:func:`count_flags` for the lines of a file, of which the first with each timestamp counts."""
+    lines = lines.select(["line_no", "timestamp", *BAR_VALUES]).sort_by("line_no")
+    places = pa.table({"timestamp": lines["timestamp"], "place": np.arange(len(lines))})
+    first = places.group_by("timestamp", use_threads=False).aggregate([("place", "min")])
+    return count_flags(lines.take(first["place_min"]))
+
+
 def count_shocks(bars: pa.Table) -> list[tuple]:
     """For each method: its name, the shocks among the feature rows, those of them that it flags, and other flagged rows."""
     rows = _feature_rows(bars)

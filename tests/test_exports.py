@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from candlewatch.operators import ranking
 from candlewatch.plans import jobs
 from candlewatch.sources import csv_lines
 from candlewatch.sources.csv_lines import with_local_time_field
@@ -131,3 +132,21 @@ def test_folder_ranking_needs_no_feature_windows(spark, data_dir, tmp_path, monk
 def test_counts_need_no_feature_windows(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(csv_lines, "prepared_features", lambda *args: pytest.fail("features by windows"))
     assert getattr(jobs, name)(spark, f"{data_dir}/sf0.001").filter("status = 'ok'").count() > 0
+
+
+def test_counts_hold_the_lines_once(spark, data_dir, monkeypatch):
+    """Aggregating the lines by timestamp takes several times the memory of sorting them by file."""
+    monkeypatch.setattr(csv_lines, "first_line_bars", lambda *args: pytest.fail("lines are aggregated"))
+    assert jobs.symbol_status_counts(spark, f"{data_dir}/sf0.001").filter("status = 'ok'").count() > 0
+
+
+def test_first_line_of_a_timestamp_counts(spark):
+    # Made-up lines: every fifth repeats an earlier time with other values, and some have no time.
+    price = "10 + rand(7) + if(id % 40 = 0, 5, 0)"
+    lines = spark.range(600).selectExpr(
+        "concat('f', id % 2) path", "1000 - id line_no", "if(id % 50 = 3, null, 1735689600000 + 60000 * if(id % 5 = 0, id div 2, id)) timestamp",
+        *[f"{price} {c}" for c in ("open", "high", "low", "close")], "if(id % 150 = 4, null, 5 + rand(8)) volume",
+    ).repartition(5).localCheckpoint()
+    got = ranking.totals_of_lines(lines, csv_lines.FILE_KEY).orderBy("path").collect()
+    assert got == ranking.totals_of_bars(csv_lines.file_bars(lines), csv_lines.FILE_KEY).orderBy("path").collect()
+    assert len(got) == 2 and all(r.feature_rows > 30 for r in got)
