@@ -15,6 +15,8 @@ its header names all six required columns and every required field is valid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,27 +170,30 @@ def file_status(
     validity: DataFrame | None = None,
     rows: DataFrame | None = None,
     feature_rows: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per registered file: ``path, venue, symbol, status, data_lines``.
+    """One row per registered file: ``path, venue, symbol, status, data_lines`` and the columns ``carried``.
 
     ``missing`` (no lines), ``malformed`` (a required column absent or a required
     field not valid), ``too_short`` (at most 30 feature rows), otherwise ``ok``.
     ``typed``, ``validity`` and ``rows`` may be passed in when already stored, so
-    that the lines are parsed once per job, and so may the number of ``feature_rows`` by ``path``.
+    that the lines are parsed once per job, and so may the number of ``feature_rows`` by ``path``; ``carried`` names
+    further columns of it.
     """
     validity = file_validity(csv_lines, typed) if validity is None else validity
     if feature_rows is None:
         rows = csv_candle_rows(candle_files, csv_lines, typed, validity) if rows is None else rows
         feature_rows = file_features(rows).groupBy("path").agg(F.count(F.lit(1)).alias("feature_rows"))
     registry = candle_files.select("path", "venue", "symbol")
-    j = registry.join(validity, "path", "left").join(feature_rows.select("path", "feature_rows"), "path", "left")
+    j = registry.join(validity, "path", "left").join(feature_rows.select("path", "feature_rows", *carried), "path", "left")
     status = (
         F.when(F.col("data_lines").isNull(), F.lit("missing"))
         .when(~F.col("fields_ok"), F.lit("malformed"))
         .when(F.coalesce(F.col("feature_rows"), F.lit(0)) < MIN_FEATURE_ROWS, F.lit("too_short"))
         .otherwise(F.lit("ok"))
     )
-    return j.select("path", "venue", "symbol", status.alias("status"), F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"))
+    data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("long")
+    return j.select("path", "venue", "symbol", status.alias("status"), data_lines.alias("data_lines"), *carried)
 
 
 def _local_time_text(field: Column, zone: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +142,20 @@ def test_counts_hold_the_lines_once(spark, data_dir, monkeypatch):
     assert jobs.symbol_status_counts(spark, f"{data_dir}/sf0.001").filter("status = 'ok'").count() > 0
 
 
+def test_totals_of_exports_are_joined_once(spark, data_dir, monkeypatch):
+    """Each join sorts its tables in memory."""
+    plans, count = [], jobs._export_counts
+
+    def counted(*args):
+        counts = count(*args)
+        plans.append(counts._jdf.queryExecution().optimizedPlan().toString())
+        return counts
+
+    monkeypatch.setattr(jobs, "_export_counts", counted)
+    assert jobs.export_refresh(spark, f"{data_dir}/sf0.001").filter("refreshed").count() > 0
+    assert len(re.findall(r"Relation \[[^\]]*feature_rows", plans[0])) == 1
+
+
 def test_first_line_of_a_timestamp_counts(spark):
     # Made-up lines: every fifth repeats an earlier time with other values, and some have no time.
     price = "10 + rand(7) + if(id % 40 = 0, 5, 0)"
